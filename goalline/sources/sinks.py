@@ -84,11 +84,13 @@ def score_records(scores: DataFrame) -> DataFrame:
                          F.col("offset").alias("source_offset"))
 
 
-def fraud_records(frauds: DataFrame) -> DataFrame:
-    """Suspicious bets as alerts: key = bettor, JSON value of the bet and lag."""
+def fraud_records(frauds: DataFrame, keyed_by: str = "bettor") -> DataFrame:
+    """Suspicious bets as alerts: JSON value of the bet and lag, keyed by the
+    bettor or (``keyed_by="bet"``) by match:outcome."""
     value = F.to_json(F.struct("bettor", "match", "outcome", "amount", "odds", "lag"),
                       {"ignoreNullFields": "false"})
-    return frauds.select(_utf8("bettor").alias("key"), _utf8(value).alias("value"))
+    key = F.col("bettor") if keyed_by == "bettor" else bet_key()
+    return frauds.select(_utf8(key).alias("key"), _utf8(value).alias("value"))
 
 
 def total_records(totals: DataFrame, key: str, form: str = "binary") -> DataFrame:
