@@ -81,3 +81,57 @@ def stake_quantiles_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_bettors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bettors placing at least 0.5% of all bets, with their counts."""
     return sketches.heavy_hitters(inputs.bets(spark, data_dir), "bettor", 0.005)
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+BET_GAIN_SQL = f"""
+WITH bets AS ({inputs.VALID_BETS_SQL})
+SELECT partition, "offset", match || ':' || outcome AS key,
+       CAST(floor(amount * odds + 0.5) AS BIGINT) AS gain
+FROM bets"""
+
+BETTOR_AMOUNTS_SQL = f"""
+WITH bets AS ({inputs.VALID_BETS_SQL})
+SELECT bettor, CAST(sum(amount) AS BIGINT) AS total FROM bets GROUP BY bettor"""
+
+TEAM_AMOUNTS_SQL = f"""
+WITH bets AS ({inputs.VALID_BETS_SQL}),
+sides AS (
+  SELECT amount, outcome, string_split(match, '-') AS parts FROM bets
+  WHERE outcome IN ('H', 'A')),
+teams AS (
+  SELECT amount, CASE WHEN outcome = 'H' THEN parts[1] ELSE parts[2] END AS team
+  FROM sides WHERE len(parts) = 2 AND parts[1] <> '' AND parts[2] <> '')
+SELECT team, CAST(sum(amount) AS BIGINT) AS total FROM teams GROUP BY team"""
+
+GAIN_TOTALS_SQL = f"""
+WITH bets AS ({inputs.VALID_BETS_SQL})
+SELECT match, outcome, count(*) AS bets,
+       CAST(sum(CAST(floor(amount * odds + 0.5) AS BIGINT)) AS BIGINT) AS total_gain
+FROM bets GROUP BY match, outcome"""
+
+RUNNING_GAIN_TOTAL_SQL = f"""
+WITH g AS ({BET_GAIN_SQL})
+SELECT partition, "offset", key, gain,
+       CAST(sum(gain) OVER (PARTITION BY key ORDER BY partition, "offset"
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS running_total
+FROM g"""
+
+MATCH_LIABILITY_SQL = f"""
+WITH g AS (
+  SELECT match, outcome, amount, CAST(floor(amount * odds + 0.5) AS BIGINT) AS gain
+  FROM ({inputs.VALID_BETS_SQL})),
+s AS (
+  SELECT match,
+    CAST(coalesce(sum(amount) FILTER (WHERE outcome = 'H'), 0) AS BIGINT) AS stake_h,
+    CAST(coalesce(sum(amount) FILTER (WHERE outcome = 'D'), 0) AS BIGINT) AS stake_d,
+    CAST(coalesce(sum(amount) FILTER (WHERE outcome = 'A'), 0) AS BIGINT) AS stake_a,
+    CAST(coalesce(sum(gain) FILTER (WHERE outcome = 'H'), 0) AS BIGINT) AS payout_h,
+    CAST(coalesce(sum(gain) FILTER (WHERE outcome = 'D'), 0) AS BIGINT) AS payout_d,
+    CAST(coalesce(sum(gain) FILTER (WHERE outcome = 'A'), 0) AS BIGINT) AS payout_a
+  FROM g GROUP BY match)
+SELECT *, stake_h + stake_d + stake_a AS stake,
+  least(stake_h + stake_d + stake_a - payout_h, stake_h + stake_d + stake_a - payout_d,
+        stake_h + stake_d + stake_a - payout_a) AS worst_net
+FROM s"""

@@ -181,3 +181,28 @@ def publish_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_log_folder(spark, recs, "eventscore",
                                   session.work_dir(spark, "published-scores"))\
         .select("key", "value", "source_partition", "source_offset")
+
+
+# Reference SQL (DuckDB) for some jobs above, over views named after the tables.
+COUNT_BY_KEY_SQL = """
+SELECT decode(key) AS key, count(*) AS messages
+FROM (SELECT DISTINCT topic, partition, "offset", key FROM bet_log)
+WHERE key IS NOT NULL GROUP BY key"""
+
+LATEST_COMMITS_SQL = """
+SELECT group_id, topic, partition, committed_offset, commit_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                               ORDER BY commit_time DESC, committed_offset DESC) AS rn
+  FROM offset_commits) WHERE rn = 1"""
+
+CONSUMER_LAG_SQL = f"""
+WITH pos AS ({LATEST_COMMITS_SQL}),
+rec AS (
+  SELECT DISTINCT topic, partition, "offset" FROM bet_log WHERE topic = 'bet'
+  UNION SELECT DISTINCT topic, partition, "offset" FROM score_log WHERE topic = 'eventscore')
+SELECT p.group_id, p.topic, p.partition, p.committed_offset,
+  (SELECT max("offset") FROM rec r WHERE r.topic = p.topic AND r.partition = p.partition)
+    AS end_offset,
+  (SELECT count(*) FROM rec r WHERE r.topic = p.topic AND r.partition = p.partition
+     AND r."offset" >= p.committed_offset) AS lag
+FROM pos p"""

@@ -183,3 +183,35 @@ def settle_bets(spark: SparkSession, data_dir: str) -> DataFrame:
 def bettor_net_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bettor: settled stake, payout and net, and unsettled bets."""
     return betting.bettor_net_result(settle_bets(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+GOAL_EVENTS_SQL = f"""
+WITH s AS ({inputs.VALID_SCORES_SQL}),
+p AS (
+  SELECT *, lag(home, 1, 0) OVER w AS ph, lag(away, 1, 0) OVER w AS pa
+  FROM s WINDOW w AS (PARTITION BY match ORDER BY partition, "offset"))
+SELECT match, 'H' AS outcome, timestamp, partition, "offset" FROM p WHERE home > ph
+UNION ALL
+SELECT match, 'A' AS outcome, timestamp, partition, "offset" FROM p WHERE away > pa"""
+
+POSSIBLE_FRAUDS_SQL = f"""
+WITH b AS ({inputs.VALID_BETS_SQL}), g AS ({GOAL_EVENTS_SQL})
+SELECT b.bettor, b.match, b.outcome, b.amount, b.odds, g.timestamp - b.timestamp AS lag,
+       b.partition AS bet_partition, b."offset" AS bet_offset, g."offset" AS goal_offset
+FROM b JOIN g ON b.match = g.match AND b.outcome = g.outcome
+WHERE b.outcome IN ('H', 'A') AND g.timestamp - b.timestamp BETWEEN 0 AND 1000"""
+
+LATEST_SCORES_SQL = f"""
+WITH valid AS ({inputs.VALID_SCORES_SQL}),
+changes AS (
+  SELECT DISTINCT decode(l.key) AS k, l.partition, l."offset", l.value IS NULL AS del,
+         v.home, v.away, v.timestamp
+  FROM score_log l LEFT JOIN valid v ON l.partition = v.partition AND l."offset" = v."offset"
+  WHERE l.key IS NOT NULL AND (l.value IS NULL OR v."offset" IS NOT NULL)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY partition DESC, "offset" DESC) AS rn
+  FROM changes)
+SELECT k AS match, home, away, home || ':' || away AS score_text,
+       timestamp, "offset"
+FROM ranked WHERE rn = 1 AND NOT del"""
