@@ -38,8 +38,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch scan of a log dump with the declared envelope schema."""
-    return spark.read.schema(schemas.ENVELOPE).parquet(path)
+    """Batch scan of a log dump with the declared envelope schema.
+
+    Decoding JSON is the costly step and runs where the scan's splits run.
+    A large log has many splits; a small one written as a single row group
+    has one, which would leave all but one core idle, so only then are the
+    raw rows spread over the cluster's parallelism first, hashed on the
+    record identity (deterministic on retry, and copies stay together).
+    """
+    log = spark.read.schema(schemas.ENVELOPE).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        log = log.repartition(cores, "partition", "offset")
+    return log
 
 
 def stream_log(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -73,6 +84,18 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _parse_once(log: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """The envelope plus one parsed column, evaluated once per row.
+
+    The parse sits in a one-element ``explode`` (a generator): filters on
+    its fields cannot be pushed below a generator, so the optimiser cannot
+    inline the parse into each condition and run it many times per row.
+    """
+    return log.select("key", "value", "topic", "partition", "offset",
+                      F.col("timestamp").alias("log_time"),
+                      F.explode(F.array(parsed)).alias(name))
+
+
 def _reason(value: Column, parsed_ok: Column, fields_ok: Column) -> Column:
     """First rule a record breaks, or null when it decodes.
 
@@ -99,9 +122,8 @@ def classify_bets(log: DataFrame) -> DataFrame:
     integral number within bigint, odds a number and timestamp an integral
     number.  Missing odds or timestamp read as 0; other fields are ignored.
     """
-    b = F.from_json(_text(F.col("value")), schemas.BET_JSON, _JSON_OPTS)
-    parsed = log.select("key", "value", "topic", "partition", "offset",
-                        F.col("timestamp").alias("log_time"), b.alias("b"))
+    parsed = _parse_once(
+        log, F.from_json(_text(F.col("value")), schemas.BET_JSON, _JSON_OPTS), "b")
     outcome = F.variant_get("b.outcome", "$", "string")
     fields_ok = F.coalesce(
         F.col(f"b.{schemas.CORRUPT}").isNull()
@@ -131,9 +153,8 @@ def classify_scores(log: DataFrame) -> DataFrame:
     is a string, score an object of integral home and away within int, and
     timestamp an integral number; missing home, away or timestamp read as 0.
     """
-    s = F.from_json(_text(F.col("value")), schemas.SCORE_JSON, _JSON_OPTS)
-    parsed = log.select("key", "value", "topic", "partition", "offset",
-                        F.col("timestamp").alias("log_time"), s.alias("s"))
+    parsed = _parse_once(
+        log, F.from_json(_text(F.col("value")), schemas.SCORE_JSON, _JSON_OPTS), "s")
     fields_ok = F.coalesce(
         F.col(f"s.{schemas.CORRUPT}").isNull()
         & _is_json_string(F.col("s.event"))
