@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalline import session
-from goalline.operators import logstats, ordered, sketches, tables
+from goalline.operators import betting, logstats, ordered, sketches, tables
 from goalline.plans import inputs
 from goalline.sources import logs, sinks
 
@@ -63,7 +63,6 @@ def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per record key of the bet log; copies count once."""
     records = logs.distinct_records(inputs.bet_log(spark, data_dir).select(
         "key", "topic", "partition", "offset"))
-    from goalline.operators import betting
     return betting.count_by_key(records)
 
 
