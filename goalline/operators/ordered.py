@@ -70,9 +70,15 @@ def offset_block_width(df: DataFrame, offset: str = "offset",
 
 def running_sum(df: DataFrame, keys: Sequence[str], value: Column, out: str,
                 order: Sequence[str] = ("partition", "offset"),
-                rows_per_block: int = 1_000_000) -> DataFrame:
-    """Running total per key in (partition, offset) order, hot keys split."""
-    width = offset_block_width(df, order[-1], rows_per_block)
+                rows_per_block: int = 1_000_000, width: int | None = None) -> DataFrame:
+    """Running total per key in (partition, offset) order, hot keys split.
+
+    ``width`` is the offset range of a block; by default it is sized from
+    ``df``.  Any width gives the same result, so a caller may size it from a
+    cheaper source, such as the raw log's offset column.
+    """
+    if width is None:
+        width = offset_block_width(df, order[-1], rows_per_block)
     blocked = df.withColumn("_blk_no", F.floor(F.col(order[-1]) / F.lit(width)))
     res = blocked_scan(blocked, keys, [*order[:-1], "_blk_no"], order, value, "sum", out)
     return res.drop("_blk_no")

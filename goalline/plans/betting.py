@@ -47,7 +47,9 @@ def gain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_gain_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bet with its key's payout total so far in (partition, offset) order."""
     g = betting.gains(inputs.bets(spark, data_dir))
-    return ordered.running_sum(g, ["key"], F.col("gain"), "running_total").select(
+    width = ordered.offset_block_width(inputs.bet_log(spark, data_dir).select("offset"))
+    return ordered.running_sum(g, ["key"], F.col("gain"), "running_total",
+                               width=width).select(
         "partition", "offset", "key", "gain", "running_total")
 
 
