@@ -111,7 +111,7 @@ class KeyedTransform(StatefulProcessor):
     grouping key tuple, the record as a dict and the state tuple (None at
     first); returning None emits nothing but may still not change state.
     ``state_schema`` is a DDL string; outputs are (out_key string, out_value
-    bigint).  The user function is per record by contract; keep it small.
+    bigint).  The user function runs once per record; keep it small.
     """
 
     def __init__(self, fn: Callable, state_schema: str, order: list[str],
