@@ -137,3 +137,28 @@ SELECT *, stake_h + stake_d + stake_a AS stake,
   least(stake_h + stake_d + stake_a - payout_h, stake_h + stake_d + stake_a - payout_d,
         stake_h + stake_d + stake_a - payout_a) AS worst_net
 FROM s"""
+
+DROP_DRAWS_SQL = f"""
+SELECT * FROM ({inputs.VALID_BETS_SQL}) WHERE outcome IN ('H', 'A')"""
+
+BACKED_TEAM_SQL = f"""
+WITH b AS (
+  SELECT *, string_split(match, '-') AS parts FROM ({inputs.VALID_BETS_SQL})
+  WHERE outcome IN ('H', 'A'))
+SELECT partition, "offset", bettor, match, outcome, amount,
+  CASE WHEN len(parts) = 2 AND parts[1] <> '' AND parts[2] <> ''
+       THEN CASE WHEN outcome = 'H' THEN parts[1] ELSE parts[2] END END AS team
+FROM b"""
+
+TOP_BETTORS_BY_STAKE_SQL = f"""
+WITH t AS ({BETTOR_AMOUNTS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total DESC, bettor ASC) AS INTEGER)
+         AS rank, bettor, total
+FROM t ORDER BY total DESC, bettor ASC LIMIT 100"""
+
+BETTOR_ACTIVITY_SQL = f"""
+SELECT bettor, count(*) AS bets, count(DISTINCT match) AS matches,
+  make_timestamp(min(timestamp) * 1000) AS first_bet,
+  make_timestamp(max(timestamp) * 1000) AS last_bet,
+  avg(CAST(amount AS DOUBLE)) AS mean_stake, max(amount) AS max_stake
+FROM ({inputs.VALID_BETS_SQL}) GROUP BY bettor"""

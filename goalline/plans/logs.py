@@ -205,3 +205,34 @@ SELECT p.group_id, p.topic, p.partition, p.committed_offset,
   (SELECT count(*) FROM rec r WHERE r.topic = p.topic AND r.partition = p.partition
      AND r."offset" >= p.committed_offset) AS lag
 FROM pos p"""
+
+ASSIGN_EVENT_TIME_SQL = f"""
+SELECT partition, "offset", make_timestamp(timestamp * 1000) AS event_time, log_time,
+  epoch_us(log_time) // 1000 - timestamp AS delay_ms
+FROM ({inputs.VALID_BETS_SQL})"""
+
+LATE_BET_REPORT_SQL = f"""
+SELECT partition, CAST(log_time AT TIME ZONE 'UTC' AS DATE) AS log_date, count(*) AS bets,
+  count(*) FILTER (WHERE delay_ms > 60000) AS late_bets,
+  count(*) FILTER (WHERE delay_ms < 0) AS ahead_bets, max(delay_ms) AS max_delay_ms
+FROM ({ASSIGN_EVENT_TIME_SQL}) GROUP BY ALL"""
+
+DEDUPE_BET_LOG_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") * FROM bet_log"""
+
+PRODUCER_RESENDS_SQL = """
+WITH r AS (
+  SELECT DISTINCT key, value, partition, "offset" FROM bet_log
+  WHERE value IS NOT NULL AND octet_length(value) > 0),
+f AS (
+  SELECT *, first_value(partition) OVER w AS fp, first_value("offset") OVER w AS fo
+  FROM r WINDOW w AS (PARTITION BY key, value ORDER BY partition, "offset"))
+SELECT partition, "offset", fp AS first_partition, fo AS first_offset
+FROM f WHERE NOT (partition = fp AND "offset" = fo)"""
+
+UNREAD_BETS_SQL = f"""
+WITH pos AS (
+  SELECT partition, committed_offset FROM ({LATEST_COMMITS_SQL})
+  WHERE group_id = 'bettor-amounts-app' AND topic = 'bet')
+SELECT b.* FROM ({inputs.VALID_BETS_SQL}) b LEFT JOIN pos USING (partition)
+WHERE pos.committed_offset IS NULL OR b."offset" >= pos.committed_offset"""

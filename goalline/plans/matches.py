@@ -215,3 +215,97 @@ ranked AS (
 SELECT k AS match, home, away, home || ':' || away AS score_text,
        timestamp, "offset"
 FROM ranked WHERE rn = 1 AND NOT del"""
+
+RUNNING_SCORE_SQL = f"""
+WITH g AS ({GOAL_EVENTS_SQL})
+SELECT match, partition, "offset", outcome,
+  CAST(sum(CASE WHEN outcome = 'H' THEN 1 ELSE 0 END) OVER w AS INTEGER) AS home,
+  CAST(sum(CASE WHEN outcome = 'A' THEN 1 ELSE 0 END) OVER w AS INTEGER) AS away
+FROM g WINDOW w AS (PARTITION BY match ORDER BY timestamp, partition, "offset",
+                    CASE WHEN outcome = 'H' THEN 0 ELSE 1 END
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+FRAUD_SUMMARY_BY_BETTOR_SQL = f"""
+WITH f AS ({POSSIBLE_FRAUDS_SQL}),
+per_bet AS (
+  SELECT bettor, bet_partition, bet_offset, count(*) AS n, any_value(amount) AS amount,
+         any_value(match) AS match, min(lag) AS lo, max(lag) AS hi
+  FROM f GROUP BY bettor, bet_partition, bet_offset)
+SELECT bettor, CAST(sum(n) AS BIGINT) AS alerts, count(*) AS flagged_bets,
+  CAST(sum(amount) AS BIGINT) AS flagged_stake, count(DISTINCT match) AS matches,
+  min(lo) AS min_lag, max(hi) AS max_lag
+FROM per_bet GROUP BY bettor"""
+
+FRAUD_RATE_BY_MATCH_SQL = f"""
+WITH b AS ({inputs.VALID_BETS_SQL}), f AS ({POSSIBLE_FRAUDS_SQL}), g AS ({GOAL_EVENTS_SQL}),
+flagged AS (SELECT match, count(DISTINCT (bet_partition, bet_offset)) AS n FROM f GROUP BY match),
+goals AS (SELECT match, count(*) AS n FROM g GROUP BY match),
+per AS (SELECT match, count(*) AS bets FROM b GROUP BY match)
+SELECT per.match, per.bets, coalesce(flagged.n, 0) AS flagged_bets,
+  coalesce(flagged.n, 0) / per.bets AS flagged_share, coalesce(goals.n, 0) AS goals
+FROM per LEFT JOIN flagged USING (match) LEFT JOIN goals USING (match)"""
+
+GAIN_SCORE_LEFT_JOIN_SQL = f"""
+WITH t AS (
+  SELECT match, outcome, CAST(sum(CAST(floor(amount * odds + 0.5) AS BIGINT)) AS BIGINT)
+         AS total_gain
+  FROM ({inputs.VALID_BETS_SQL}) GROUP BY match, outcome),
+l AS ({LATEST_SCORES_SQL})
+SELECT t.match, t.outcome, t.total_gain, l.home, l.away FROM t LEFT JOIN l USING (match)"""
+
+BETS_WITH_FIXTURE_SQL = f"""
+SELECT b.partition, b."offset", b.bettor, b.match, b.outcome, b.amount,
+  f.home_team, f.away_team, f.competition, f.kickoff,
+  CAST(floor((epoch_us(f.kickoff) // 1000 - b.timestamp) / 1000.0) AS BIGINT)
+    AS seconds_to_kickoff
+FROM ({inputs.VALID_BETS_SQL}) b LEFT JOIN match_list f ON b.match = f.match"""
+
+STAKE_BY_COMPETITION_SQL = f"""
+SELECT competition, count(DISTINCT match) AS matches, count(*) AS bets,
+  CAST(sum(amount) AS BIGINT) AS stake
+FROM ({BETS_WITH_FIXTURE_SQL}) GROUP BY competition"""
+
+IN_PLAY_SHARE_BY_MATCH_SQL = f"""
+WITH b AS ({inputs.VALID_BETS_SQL}),
+agg AS (
+  SELECT f.match, count(b.match) AS bets, CAST(coalesce(sum(b.amount), 0) AS BIGINT) AS stake,
+    count(b.match) FILTER (WHERE b.timestamp >= epoch_us(f.kickoff) // 1000) AS in_play_bets,
+    CAST(coalesce(sum(b.amount) FILTER (WHERE b.timestamp >= epoch_us(f.kickoff) // 1000), 0)
+         AS BIGINT) AS in_play_stake
+  FROM match_list f LEFT JOIN b ON b.match = f.match GROUP BY f.match)
+SELECT *, CASE WHEN bets > 0 THEN in_play_bets / bets END AS in_play_share FROM agg"""
+
+BET_SCORE_WINDOW_JOIN_SQL = f"""
+SELECT b.match, b.partition AS bet_partition, b."offset" AS bet_offset,
+  s.partition AS score_partition, s."offset" AS score_offset,
+  s.timestamp - b.timestamp AS delta, s.home, s.away
+FROM ({inputs.VALID_BETS_SQL}) b JOIN ({inputs.VALID_SCORES_SQL}) s ON b.match = s.match
+WHERE s.timestamp - b.timestamp BETWEEN -60000 AND 60000"""
+
+SETTLE_BETS_SQL = f"""
+WITH s AS ({inputs.VALID_SCORES_SQL}),
+final AS (
+  SELECT match, home, away FROM (
+    SELECT *, row_number() OVER (PARTITION BY match
+                                 ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS rn
+    FROM s) WHERE rn = 1),
+b AS (
+  SELECT *, CAST(floor(amount * odds + 0.5) AS BIGINT) AS gain FROM ({inputs.VALID_BETS_SQL})),
+r AS (
+  SELECT b.*, CASE WHEN f.match IS NULL THEN NULL WHEN f.home > f.away THEN 'H'
+                   WHEN f.away > f.home THEN 'A' ELSE 'D' END AS result
+  FROM b LEFT JOIN final f USING (match))
+SELECT partition, "offset", bettor, match, outcome, amount, result,
+  CASE WHEN result IS NULL THEN NULL ELSE outcome = result END AS won,
+  CASE WHEN result IS NULL THEN NULL WHEN outcome = result THEN gain ELSE 0 END AS payout
+FROM r"""
+
+BETTOR_NET_RESULT_SQL = f"""
+WITH s AS ({SETTLE_BETS_SQL})
+SELECT bettor, count(result) AS settled_bets,
+  CAST(coalesce(sum(amount) FILTER (WHERE result IS NOT NULL), 0) AS BIGINT) AS stake,
+  CAST(coalesce(sum(payout) FILTER (WHERE result IS NOT NULL), 0) AS BIGINT) AS payout,
+  CAST(coalesce(sum(payout) FILTER (WHERE result IS NOT NULL), 0)
+       - coalesce(sum(amount) FILTER (WHERE result IS NOT NULL), 0) AS BIGINT) AS net,
+  count(*) FILTER (WHERE result IS NULL) AS unsettled_bets
+FROM s GROUP BY bettor"""

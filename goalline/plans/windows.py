@@ -38,3 +38,26 @@ def late_bets_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_stake_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's bets and stake so far at every whole hour of payload time."""
     return windows.hourly_ticks(inputs.bets(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the window jobs, over views named after the tables.
+STAKE_TUMBLING_TOTALS_SQL = f"""
+WITH b AS (
+  SELECT match, amount, CAST(floor(timestamp / 600000.0) AS BIGINT) * 600000 AS ws
+  FROM ({inputs.VALID_BETS_SQL}))
+SELECT match, make_timestamp(ws * 1000) AS window_start,
+  make_timestamp((ws + 600000) * 1000) AS window_end, count(*) AS bets,
+  CAST(sum(amount) AS BIGINT) AS stake
+FROM b GROUP BY match, ws"""
+
+STAKE_HOPPING_TOTALS_SQL = f"""
+WITH b AS (
+  SELECT match, amount, CAST(floor(timestamp / 900000.0) AS BIGINT) * 900000 AS last_start
+  FROM ({inputs.VALID_BETS_SQL})),
+w AS (
+  SELECT match, amount, last_start - k * 900000 AS ws
+  FROM b, (VALUES (0), (1), (2), (3)) AS ks(k))
+SELECT match, make_timestamp(ws * 1000) AS window_start,
+  make_timestamp((ws + 3600000) * 1000) AS window_end, count(*) AS bets,
+  CAST(sum(amount) AS BIGINT) AS stake
+FROM w GROUP BY match, ws"""

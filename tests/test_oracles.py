@@ -2,7 +2,7 @@
 
 import pytest
 
-from goalline.plans import betting, inputs, logs, matches
+from goalline.plans import betting, inputs, logs, matches, windows
 from tests.helpers import duck_rows, rows
 
 CASES = [
@@ -20,6 +20,27 @@ CASES = [
     (logs.count_by_key, logs.COUNT_BY_KEY_SQL),
     (logs.latest_commits, logs.LATEST_COMMITS_SQL),
     (logs.consumer_lag, logs.CONSUMER_LAG_SQL),
+    (betting.drop_draws, betting.DROP_DRAWS_SQL),
+    (betting.backed_team, betting.BACKED_TEAM_SQL),
+    (betting.top_bettors_by_stake, betting.TOP_BETTORS_BY_STAKE_SQL),
+    (betting.bettor_activity, betting.BETTOR_ACTIVITY_SQL),
+    (matches.running_score, matches.RUNNING_SCORE_SQL),
+    (matches.fraud_summary_by_bettor, matches.FRAUD_SUMMARY_BY_BETTOR_SQL),
+    (matches.fraud_rate_by_match, matches.FRAUD_RATE_BY_MATCH_SQL),
+    (matches.gain_score_left_join, matches.GAIN_SCORE_LEFT_JOIN_SQL),
+    (matches.bets_with_fixture, matches.BETS_WITH_FIXTURE_SQL),
+    (matches.stake_by_competition, matches.STAKE_BY_COMPETITION_SQL),
+    (matches.in_play_share_by_match, matches.IN_PLAY_SHARE_BY_MATCH_SQL),
+    (matches.bet_score_window_join, matches.BET_SCORE_WINDOW_JOIN_SQL),
+    (matches.settle_bets, matches.SETTLE_BETS_SQL),
+    (matches.bettor_net_result, matches.BETTOR_NET_RESULT_SQL),
+    (windows.stake_tumbling_totals, windows.STAKE_TUMBLING_TOTALS_SQL),
+    (windows.stake_hopping_totals, windows.STAKE_HOPPING_TOTALS_SQL),
+    (logs.assign_event_time, logs.ASSIGN_EVENT_TIME_SQL),
+    (logs.late_bet_report, logs.LATE_BET_REPORT_SQL),
+    (logs.dedupe_bet_log, logs.DEDUPE_BET_LOG_SQL),
+    (logs.producer_resends, logs.PRODUCER_RESENDS_SQL),
+    (logs.unread_bets, logs.UNREAD_BETS_SQL),
 ]
 
 
