@@ -282,3 +282,23 @@ def read_state(spark: SparkSession, checkpoint: str, state_name: str) -> DataFra
     """Keyed state of a finished streaming job, read from its checkpoint."""
     return (spark.read.format("statestore").option("path", checkpoint)
             .option("stateVarName", state_name).load())
+
+
+def hourly_ticks_app(log: DataFrame, out: str, checkpoint: str,
+                     lateness: str = "1 hour", once: bool = True):
+    """Each match's bets and stake so far at every whole hour of payload time,
+    reported by event-time timers that re-arm after each firing.
+
+    A tick is reported once the watermark passes it; a bounded stream
+    therefore needs a later record (on any match) to release its last ticks.
+    """
+    use_rocksdb(log.sparkSession)
+    bets = stream_bets(log, "event_time", lateness).select(
+        "match", "amount", "timestamp", "event_time")
+    ticks = bets.groupBy("match").transformWithStateInPandas(
+        statefulProcessor=state.HourlyTicker(), outputStructType=state.TICK_OUT,
+        outputMode="Append", timeMode="EventTime")
+    w = (ticks.select("match", F.timestamp_millis("tick_ms").alias("tick"),
+                      "bets_so_far", "stake_so_far")
+         .writeStream.format("parquet").option("checkpointLocation", checkpoint))
+    return _trigger(w, once).start(out)

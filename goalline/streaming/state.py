@@ -145,3 +145,86 @@ class KeyedTransform(StatefulProcessor):
 
 KEYED_TRANSFORM_OUT = StructType([StructField("out_key", StringType()),
                                   StructField("out_value", LongType())])
+
+
+TICK_OUT = StructType([
+    StructField("match", StringType()), StructField("tick_ms", LongType()),
+    StructField("bets_so_far", LongType()), StructField("stake_so_far", LongType()),
+])
+
+
+class HourlyTicker(StatefulProcessor):
+    """Per key, report bets and stake so far at every whole tick of event
+    time, from the first tick after the key's first bet to the first tick
+    after its last, including ticks with no new bets.
+
+    Bets are folded per tick into a map state (one update per distinct tick
+    in a batch, not per bet).  An event-time timer fires at the next tick to
+    report; it reports every tick the watermark has passed, then re-arms at
+    the following tick.
+    """
+
+    def __init__(self, tick_ms: int = 3_600_000):
+        self.tick_ms = tick_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getMapState("pending-ticks", "tick bigint", "n bigint, s bigint")
+        self.totals = handle.getValueState("totals", "n bigint, s bigint")
+        self.span = handle.getValueState("span", "next_tick bigint, last_tick bigint")
+
+    def _arm(self, at: int) -> None:
+        for t in list(self.handle.listTimers()):
+            if t != at:
+                self.handle.deleteTimer(t)
+        if at not in list(self.handle.listTimers()):
+            self.handle.registerTimer(at)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _concat(rows)
+        df = df[df["timestamp"] > 0]
+        if df.empty:
+            return
+        tick = (df["timestamp"] // self.tick_ms + 1) * self.tick_ms
+        per = df.assign(tick=tick).groupby("tick").agg(n=("amount", "size"), s=("amount", "sum"))
+        for t, r in per.iterrows():
+            t = int(t)
+            n, s = (self.pending.getValue((t,)) if self.pending.containsKey((t,)) else (0, 0))
+            self.pending.updateValue((t,), (int(n) + int(r["n"]), int(s) + int(r["s"])))
+        lo, hi = int(per.index.min()), int(per.index.max())
+        if self.span.exists():
+            nxt, last = self.span.get()
+            nxt, last = min(int(nxt), lo), max(int(last), hi)
+        else:
+            nxt, last = lo, hi
+        self.span.update((nxt, last))
+        self._arm(nxt)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        wm = timerValues.getCurrentWatermarkInMs()
+        nxt, last = (int(x) for x in self.span.get())
+        n, s = self.totals.get() if self.totals.exists() else (0, 0)
+        n, s = int(n), int(s)
+        due = {int(k[0]): v for k, v in self.pending.iterator() if int(k[0]) <= min(last, wm)}
+        ticks, ns, ss = [], [], []
+        t = nxt
+        while t <= last and t <= wm:
+            if t in due:
+                n += int(due[t][0])
+                s += int(due[t][1])
+                self.pending.removeKey((t,))
+            ticks.append(t)
+            ns.append(n)
+            ss.append(s)
+            t += self.tick_ms
+        self.totals.update((n, s))
+        self.span.update((t, last))
+        if t <= last:
+            self._arm(t)
+        if ticks:
+            yield pd.DataFrame({"match": key[0], "tick_ms": ticks,
+                                "bets_so_far": ns, "stake_so_far": ss})
+
+    def close(self) -> None:
+        pass
