@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], blocks: Sequence[str],
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     keys, blocks, order = list(keys), list(blocks), list(order)
-    src = df.withColumn("_v", value)
+    src = materialized(df.withColumn("_v", value))
     per_block = src.groupBy(*keys, *blocks).agg(agg("_v").alias("_blk"))
     before = Window.partitionBy(*keys).orderBy(*blocks).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -54,6 +55,19 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], blocks: Sequence[str],
     return joined.select(*df.columns, result.alias(out))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` cached (memory, spilling to disk) and computed once.
+
+    A blocked scan reads its input twice, for block totals and for the scan
+    within blocks.  The two reads prune different columns, so Spark cannot
+    share their shuffles; caching the (narrow) input computes it once.  Lost
+    cache blocks are recomputed from the lineage.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def offset_block_width(df: DataFrame, offset: str = "offset",
                        rows_per_block: int = 1_000_000) -> int:
     """Offset-range width giving about ``rows_per_block`` rows per block.
