@@ -309,3 +309,12 @@ SELECT bettor, count(result) AS settled_bets,
        - coalesce(sum(amount) FILTER (WHERE result IS NOT NULL), 0) AS BIGINT) AS net,
   count(*) FILTER (WHERE result IS NULL) AS unsettled_bets
 FROM s GROUP BY bettor"""
+
+GOAL_TIMELINE_BY_MATCH_SQL = f"""
+WITH r AS ({RUNNING_SCORE_SQL}), g AS ({GOAL_EVENTS_SQL}),
+j AS (SELECT r.*, g.timestamp FROM r JOIN g USING (match, partition, "offset", outcome))
+SELECT match, count(*) AS goals,
+  list({{'outcome': outcome, 'timestamp': timestamp, 'home': home, 'away': away}}
+       ORDER BY timestamp, partition, "offset", CASE WHEN outcome = 'H' THEN 0 ELSE 1 END)
+    AS timeline
+FROM j GROUP BY match"""

@@ -41,6 +41,7 @@ CASES = [
     (logs.dedupe_bet_log, logs.DEDUPE_BET_LOG_SQL),
     (logs.producer_resends, logs.PRODUCER_RESENDS_SQL),
     (logs.unread_bets, logs.UNREAD_BETS_SQL),
+    (matches.goal_timeline_by_match, matches.GOAL_TIMELINE_BY_MATCH_SQL),
 ]
 
 
