@@ -15,13 +15,14 @@ ENVELOPE = T.StructType([
 
 CORRUPT = "_corrupt"
 
-# JSON layout of a bet.  The three text fields are read as variants so the
+# JSON layout of a bet.  bettor and match are read as variants so the
 # decoder can insist they are JSON strings (a plain string field would turn
-# a number into text silently).
+# a number into text silently).  outcome can be a plain string: no other
+# JSON value renders as exactly H, D or A.
 BET_JSON = T.StructType([
     T.StructField("bettor", T.VariantType()),
     T.StructField("match", T.VariantType()),
-    T.StructField("outcome", T.VariantType()),
+    T.StructField("outcome", T.StringType()),
     T.StructField("amount", T.LongType()),
     T.StructField("odds", T.DoubleType()),
     T.StructField("timestamp", T.LongType()),

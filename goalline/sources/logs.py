@@ -124,12 +124,11 @@ def classify_bets(log: DataFrame) -> DataFrame:
     """
     parsed = _parse_once(
         log, F.from_json(_text(F.col("value")), schemas.BET_JSON, _JSON_OPTS), "b")
-    outcome = F.variant_get("b.outcome", "$", "string")
+    outcome = F.col("b.outcome")
     fields_ok = F.coalesce(
         F.col(f"b.{schemas.CORRUPT}").isNull()
         & _is_json_string(F.col("b.bettor"))
         & _is_json_string(F.col("b.match"))
-        & _is_json_string(F.col("b.outcome"))
         & outcome.isin(*schemas.OUTCOMES)
         & F.col("b.amount").isNotNull(), F.lit(False))
     parsed_ok = F.col("b").isNotNull()
