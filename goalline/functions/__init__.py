@@ -3,5 +3,5 @@
 from goalline.functions.columns import (
     apply_goal, backed_team, bet_gain, bet_key, bytes_to_long, epoch_ms,
     long_to_bytes, match_sides, ms_to_timestamp, score_result, score_text,
-    utf8_text,
+    utc_date, utc_date_of_ms, utf8_text,
 )

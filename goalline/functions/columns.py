@@ -84,3 +84,13 @@ def bytes_to_long(b) -> Column:
 def utf8_text(b) -> Column:
     """Bytes read as UTF-8, each invalid sequence replaced by U+FFFD."""
     return F.make_valid_utf8(_c(b).cast("string"))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_date_of_ms(ms) -> Column:
+    """The UTC calendar date of epoch milliseconds."""
+    return F.date_from_unix_date(F.floor(_c(ms) / F.lit(86_400_000)).cast("int"))

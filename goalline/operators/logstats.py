@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from goalline.functions.columns import utc_date
+
 
 def log_health(classified: DataFrame) -> DataFrame:
     """Per topic and partition: rows, records, copies, null values, invalid
@@ -62,7 +64,7 @@ def delivery_delays(bets: DataFrame) -> DataFrame:
 def late_report(delays: DataFrame, late_ms: int = 60_000) -> DataFrame:
     """Per partition and UTC day of log time: bets, late bets, bets whose
     sender clock ran ahead, and the largest delay."""
-    return delays.groupBy("partition", F.to_date("log_time").alias("log_date")).agg(
+    return delays.groupBy("partition", utc_date("log_time").alias("log_date")).agg(
         F.count(F.lit(1)).alias("bets"),
         F.count(F.when(F.col("delay_ms") > late_ms, 1)).alias("late_bets"),
         F.count(F.when(F.col("delay_ms") < 0, 1)).alias("ahead_bets"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalline import session
+from goalline.functions.columns import utc_date_of_ms
 from goalline.operators import betting, logstats, ordered, sketches, tables
 from goalline.plans import inputs
 from goalline.sources import logs, sinks
@@ -158,8 +159,7 @@ def rekey_bets_by_bettor(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 def bets_by_day_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded bets written to a folder split by UTC date of event time."""
-    b = inputs.bets(spark, data_dir).withColumn(
-        "event_date", F.to_date(F.timestamp_millis("timestamp")))
+    b = inputs.bets(spark, data_dir).withColumn("event_date", utc_date_of_ms("timestamp"))
     path = session.work_dir(spark, "bets-by-day")
     b.write.mode("overwrite").partitionBy("event_date").parquet(path)
     return spark.read.parquet(path).select(
