@@ -37,20 +37,27 @@ def producer_resends(records: DataFrame) -> DataFrame:
     """Later copies of a (key, value) sent more than once, each pointing at
     the first copy in (partition, offset) order.
 
-    Only non-empty values count; null keys compare equal.  Dump copies share
-    key and value, so they are removed inside the same (key, value)
-    partitioning the window already uses, with no second shuffle.
+    Only non-empty values count; null keys compare equal.  The first copy of
+    each group is found by an aggregate, combined map-side, so even a value
+    resent a huge number of times costs one partial row per task; only
+    groups seen more than once are joined back to their records.  Dump
+    copies of a record are removed last, on the record identity.
     """
-    r = records.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-    w = Window.partitionBy("key", "value").orderBy("partition", "offset")
-    first = F.first(F.struct("partition", "offset")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = r.select("key", "value", "partition", "offset", first.alias("f"))
-    later = marked.where((F.col("partition") != F.col("f.partition"))
-                         | (F.col("offset") != F.col("f.offset")))
-    return (later.dropDuplicates(["key", "value", "partition", "offset"])
-            .select("partition", "offset", F.col("f.partition").alias("first_partition"),
-                    F.col("f.offset").alias("first_offset")))
+    r = records.where(F.col("value").isNotNull() & (F.octet_length("value") > 0)) \
+        .select("key", "value", "partition", "offset")
+    groups = (r.groupBy("key", "value")
+              .agg(F.min(F.struct("partition", "offset")).alias("f"),
+                   F.max(F.struct("partition", "offset")).alias("l"))
+              .where(F.col("f") != F.col("l"))
+              .select(F.col("key").alias("g_key"), F.col("value").alias("g_value"), "f"))
+    cond = r["key"].eqNullSafe(groups["g_key"]) & (r["value"] == groups["g_value"])
+    later = (r.join(groups, cond, "inner")
+             .where((F.col("partition") != F.col("f.partition"))
+                    | (F.col("offset") != F.col("f.offset"))))
+    return (later.select("partition", "offset",
+                         F.col("f.partition").alias("first_partition"),
+                         F.col("f.offset").alias("first_offset"))
+            .dropDuplicates(["partition", "offset"]))
 
 
 def delivery_delays(bets: DataFrame) -> DataFrame:

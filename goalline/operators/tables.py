@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalline.functions.columns import score_text
+from goalline.operators.joins import bounded_broadcast
 
 
 def latest_scores(changes: DataFrame) -> DataFrame:
@@ -39,11 +40,13 @@ def consumer_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Records at or after each group's position, per topic partition.
 
     ``records`` holds distinct (topic, partition, offset).  Positions are few
-    (groups x partitions) and broadcast; each record meets only its own
-    partition's positions and counts are combined map-side.
+    (groups x partitions) and, once their count is checked, broadcast; each
+    record meets only its own partition's positions and counts are combined
+    map-side.
     """
     ends = records.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-    pos = F.broadcast(positions.select("group_id", "topic", "partition", "committed_offset"))
+    pos, _ = bounded_broadcast(positions.select("group_id", "topic", "partition",
+                                                "committed_offset"))
     behind = (records.join(pos, on=["topic", "partition"])
               .where(F.col("offset") >= F.col("committed_offset"))
               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("lag")))
@@ -56,7 +59,8 @@ def consumer_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
 def unread_from(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Rows at or after their partition's position; all rows of a partition
     without a position."""
-    pos = F.broadcast(positions.select("partition", F.col("committed_offset").alias("_from")))
+    pos, _ = bounded_broadcast(
+        positions.select("partition", F.col("committed_offset").alias("_from")))
     return (rows.join(pos, on="partition", how="left")
             .where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from")))
             .drop("_from"))
