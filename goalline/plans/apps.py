@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from goalline import session
 from goalline.operators import betting
+from goalline.plans import betting as betting_sql
 from goalline.plans import inputs
+from goalline.plans import matches as matches_sql
 from goalline.sources import logs, sinks
 from goalline.streaming import apps, state
 
@@ -158,3 +160,26 @@ def read_back_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     both = (sinks.decode_totals(spark.read.parquet(f"{work}/binary"), "binary")
             .unionByName(sinks.decode_totals(spark.read.parquet(f"{work}/json"), "json")))
     return both.select(F.col("name").alias("bettor"), "form", "total")
+
+
+# Reference SQL (DuckDB): what the read-back job returns, bettor totals in
+# both encodings.
+READ_BACK_TOTALS_SQL = f"""
+WITH t AS ({betting_sql.BETTOR_AMOUNTS_SQL})
+SELECT bettor, 'binary' AS form, total FROM t
+UNION ALL SELECT bettor, 'json' AS form, total FROM t"""
+
+# What the streaming apps end with, stated over the tables.
+TOTALLING_STATE_SNAPSHOT_SQL = f"""
+SELECT match || ':' || outcome AS key, total_gain AS total
+FROM ({betting_sql.GAIN_TOTALS_SQL})"""
+
+WINDOWS_APP_SQL = f"""
+SELECT match || ':' || outcome AS key, bettor, match, outcome, amount, odds, lag
+FROM ({matches_sql.POSSIBLE_FRAUDS_SQL})"""
+
+TABLES_APP_SQL = f"""
+SELECT * FROM ({matches_sql.GAIN_SCORE_LEFT_JOIN_SQL}) WHERE home IS NOT NULL"""
+
+UPSERT_LATEST_SCORES_SQL = f"""
+SELECT match, home, away, timestamp, "offset" FROM ({matches_sql.LATEST_SCORES_SQL})"""

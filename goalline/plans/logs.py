@@ -236,3 +236,52 @@ WITH pos AS (
   WHERE group_id = 'bettor-amounts-app' AND topic = 'bet')
 SELECT b.* FROM ({inputs.VALID_BETS_SQL}) b LEFT JOIN pos USING (partition)
 WHERE pos.committed_offset IS NULL OR b."offset" >= pos.committed_offset"""
+
+_REASON_SQL = """
+  CASE WHEN r.value IS NULL THEN 'null_value'
+       WHEN octet_length(r.value) = 0 THEN 'empty'
+       WHEN try(decode(r.value)) IS NULL THEN 'not_utf8'
+       WHEN v."offset" IS NOT NULL THEN NULL
+       WHEN NOT json_valid(decode(r.value)) THEN 'bad_json'
+       WHEN json_type(decode(r.value)) <> 'OBJECT' THEN 'bad_json'
+       ELSE 'bad_field' END"""
+
+QUARANTINE_BETS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM bet_log),
+v AS ({inputs.VALID_BETS_SQL}),
+c AS (
+  SELECT r.partition, r."offset", r."timestamp" AS log_time, decode(r.key) AS key, r.value,
+         {_REASON_SQL} AS reason
+  FROM r LEFT JOIN v ON r.partition = v.partition AND r."offset" = v."offset")
+SELECT * FROM c WHERE reason IS NOT NULL"""
+
+QUARANTINE_SCORES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM score_log),
+v AS ({inputs.VALID_SCORES_SQL}),
+c AS (
+  SELECT r.partition, r."offset", r."timestamp" AS log_time, decode(r.key) AS key, r.value,
+         {_REASON_SQL} AS reason
+  FROM r LEFT JOIN v ON r.partition = v.partition AND r."offset" = v."offset")
+SELECT * FROM c WHERE reason IS NOT NULL AND reason <> 'null_value'"""
+
+LOG_HEALTH_REPORT_SQL = f"""
+WITH raw AS (
+  SELECT topic, partition, "offset", key, value, "timestamp" FROM bet_log
+  UNION ALL SELECT topic, partition, "offset", key, value, "timestamp" FROM score_log),
+valid AS (
+  SELECT 'bet' AS kind, partition, "offset" FROM ({inputs.VALID_BETS_SQL})
+  UNION ALL SELECT 'eventscore', partition, "offset" FROM ({inputs.VALID_SCORES_SQL})),
+rec AS (
+  SELECT topic, partition, "offset", count(*) AS n, any_value(value IS NULL) AS null_value,
+         any_value(key IS NULL) AS null_key, min("timestamp") AS t
+  FROM raw GROUP BY ALL),
+flag AS (
+  SELECT rec.*, (NOT null_value AND valid."offset" IS NULL) AS invalid
+  FROM rec LEFT JOIN valid ON valid.kind = rec.topic AND valid.partition = rec.partition
+                          AND valid."offset" = rec."offset")
+SELECT topic, partition, CAST(sum(n) AS BIGINT) AS rows, count(*) AS records,
+  CAST(sum(n) - count(*) AS BIGINT) AS copies, count(*) FILTER (WHERE null_value) AS null_values,
+  count(*) FILTER (WHERE invalid) AS invalid, count(*) FILTER (WHERE null_key) AS null_keys,
+  min("offset") AS min_offset, max("offset") AS max_offset, min(t) AS first_time,
+  max(t) AS last_time
+FROM flag GROUP BY topic, partition"""

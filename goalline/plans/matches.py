@@ -318,3 +318,20 @@ SELECT match, count(*) AS goals,
        ORDER BY timestamp, partition, "offset", CASE WHEN outcome = 'H' THEN 0 ELSE 1 END)
     AS timeline
 FROM j GROUP BY match"""
+
+BETS_WITH_SCORE_ASOF_SQL = f"""
+WITH ev AS (
+  SELECT match, timestamp AS t, partition, "offset", home, away
+  FROM ({inputs.VALID_SCORES_SQL})
+  UNION ALL
+  SELECT DISTINCT decode(key) AS match, epoch_us("timestamp") // 1000 AS t, partition,
+         "offset", NULL::INTEGER AS home, NULL::INTEGER AS away
+  FROM score_log WHERE value IS NULL AND key IS NOT NULL),
+last_at AS (
+  SELECT match, t, arg_max(home, (partition, "offset")) AS home,
+         arg_max(away, (partition, "offset")) AS away
+  FROM ev GROUP BY match, t),
+b AS ({inputs.VALID_BETS_SQL})
+SELECT b.partition, b."offset", b.bettor, b.match, b.outcome, b.amount, b.timestamp,
+       e.home, e.away
+FROM b ASOF LEFT JOIN last_at e ON b.match = e.match AND b.timestamp >= e.t"""

@@ -61,3 +61,46 @@ SELECT match, make_timestamp(ws * 1000) AS window_start,
   make_timestamp((ws + 3600000) * 1000) AS window_end, count(*) AS bets,
   CAST(sum(amount) AS BIGINT) AS stake
 FROM w GROUP BY match, ws"""
+
+BETTOR_SESSIONS_SQL = f"""
+WITH b AS (
+  SELECT bettor, timestamp, amount,
+    CASE WHEN timestamp - lag(timestamp) OVER w > 1800000 OR lag(timestamp) OVER w IS NULL
+         THEN 1 ELSE 0 END AS starts
+  FROM ({inputs.VALID_BETS_SQL})
+  WINDOW w AS (PARTITION BY bettor ORDER BY timestamp, partition, "offset")),
+s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY bettor ORDER BY timestamp
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM b)
+SELECT bettor, make_timestamp(min(timestamp) * 1000) AS session_start,
+  make_timestamp(max(timestamp) * 1000) AS session_end, count(*) AS bets,
+  CAST(sum(amount) AS BIGINT) AS stake
+FROM s GROUP BY bettor, sid"""
+
+LATE_BETS_DROPPED_SQL = f"""
+WITH b AS (
+  SELECT match, amount, CAST(floor(timestamp / 600000.0) AS BIGINT) * 600000 AS ws,
+    max(timestamp) OVER (ORDER BY log_time, partition, "offset"
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+  FROM ({inputs.VALID_BETS_SQL})),
+f AS (SELECT *, coalesce(ws + 600000 + 3600000 <= stream_time, false) AS dropped FROM b)
+SELECT match, make_timestamp(ws * 1000) AS window_start,
+  make_timestamp((ws + 600000) * 1000) AS window_end,
+  count(*) FILTER (WHERE NOT dropped) AS bets,
+  CAST(coalesce(sum(amount) FILTER (WHERE NOT dropped), 0) AS BIGINT) AS stake,
+  count(*) FILTER (WHERE dropped) AS dropped
+FROM f GROUP BY match, ws"""
+
+HOURLY_STAKE_TICKS_SQL = f"""
+WITH b AS (
+  SELECT match, amount, (timestamp // 3600000 + 1) * 3600000 AS nt
+  FROM ({inputs.VALID_BETS_SQL}) WHERE timestamp > 0),
+span AS (SELECT match, min(nt) AS lo, max(nt) AS hi FROM b GROUP BY match),
+ticks AS (
+  SELECT match, unnest(generate_series(lo, hi, 3600000)) AS t FROM span)
+SELECT t.match, make_timestamp(t.t * 1000) AS tick,
+  (SELECT count(*) FROM b WHERE b.match = t.match AND b.nt <= t.t) AS bets_so_far,
+  (SELECT CAST(coalesce(sum(amount), 0) AS BIGINT) FROM b
+    WHERE b.match = t.match AND b.nt <= t.t) AS stake_so_far
+FROM ticks t"""

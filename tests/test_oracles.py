@@ -42,6 +42,13 @@ CASES = [
     (logs.producer_resends, logs.PRODUCER_RESENDS_SQL),
     (logs.unread_bets, logs.UNREAD_BETS_SQL),
     (matches.goal_timeline_by_match, matches.GOAL_TIMELINE_BY_MATCH_SQL),
+    (matches.bets_with_score_asof, matches.BETS_WITH_SCORE_ASOF_SQL),
+    (windows.bettor_sessions, windows.BETTOR_SESSIONS_SQL),
+    (windows.late_bets_dropped, windows.LATE_BETS_DROPPED_SQL),
+    (windows.hourly_stake_ticks, windows.HOURLY_STAKE_TICKS_SQL),
+    (logs.quarantine_bets, logs.QUARANTINE_BETS_SQL),
+    (logs.quarantine_scores, logs.QUARANTINE_SCORES_SQL),
+    (logs.log_health_report, logs.LOG_HEALTH_REPORT_SQL),
 ]
 
 
