@@ -60,3 +60,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python processes of a local session.
+
+    Keyed-state processors run in Python workers (and a driver-side helper
+    process of transformWithState), which import the package.  On a cluster
+    it is installed on the nodes or passed with ``--py-files``; a local
+    session adds the package's folder to the Python path its workers start
+    with, so they find it whatever their working directory.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    parts = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in parts:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([root, *parts])

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalline import schemas
+from goalline.session import ship_package
 from goalline.functions.columns import bet_gain, bet_key, long_to_bytes
 from goalline.operators import betting
 from goalline.sources import logs, sinks
@@ -34,7 +35,9 @@ FRAUD_LATENESS = "7 days"
 
 
 def use_rocksdb(spark: SparkSession) -> None:
-    """transformWithState needs the RocksDB state store."""
+    """Prepare a session for keyed-state processors: transformWithState
+    needs the RocksDB state store, and the workers need this package."""
+    ship_package(spark)
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) != ROCKSDB:
         spark.conf.set(key, ROCKSDB)
