@@ -95,3 +95,16 @@ def test_top_bettors(spark, data_dir):
     got = [(r.bettor, r.total) for r in betting.top_bettors_by_stake(spark, data_dir)
            .orderBy("rank").collect()]
     assert got == want
+
+
+def test_inspect_bet_log_matches_python_decoding(spark, data_dir):
+    import pyarrow.parquet as pq
+    t = pq.read_table(f"{data_dir}/bet_log.parquet").to_pydict()
+    want = {}
+    for k, v, p, o in zip(t["key"], t["value"], t["partition"], t["offset"]):
+        want[(p, o)] = (None if k is None else k.decode("utf-8", "replace"),
+                        None if v is None else v.decode("utf-8", "replace"),
+                        None if v is None else len(v))
+    got = {(r.partition, r.offset): (r.key_text, r.value_text, r.value_bytes)
+           for r in logs.inspect_bet_log(spark, data_dir).collect()}
+    assert got == want
