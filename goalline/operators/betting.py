@@ -123,3 +123,17 @@ def bettor_net_result(settled: DataFrame) -> DataFrame:
         F.count(F.when(~is_settled, F.lit(1))).alias("unsettled_bets"))
     return agg.select("bettor", "settled_bets", "stake", "payout",
                       (F.col("payout") - F.col("stake")).alias("net"), "unsettled_bets")
+
+
+def odds_movement(bets: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Per match, outcome and hour of payload time: bets, least and greatest
+    odds, and the first and last odds taken (by payload time, then partition
+    and offset).  All parts combine map-side."""
+    order = F.struct("timestamp", "partition", "offset")
+    hour = F.floor(F.col("timestamp") / F.lit(bucket_ms)) * F.lit(bucket_ms)
+    agg = bets.groupBy("match", "outcome", hour.alias("_h")).agg(
+        F.count(F.lit(1)).alias("bets"), F.min("odds").alias("min_odds"),
+        F.max("odds").alias("max_odds"), F.min_by("odds", order).alias("first_odds"),
+        F.max_by("odds", order).alias("last_odds"))
+    return agg.select("match", "outcome", F.timestamp_millis("_h").alias("hour"), "bets",
+                      "min_odds", "max_odds", "first_odds", "last_odds")

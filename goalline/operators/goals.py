@@ -65,3 +65,25 @@ def goal_timeline(scored: DataFrame) -> DataFrame:
         x["outcome"].alias("outcome"), x["t"].alias("timestamp"),
         x["home"].alias("home"), x["away"].alias("away")))
     return agg.select("match", "goals", timeline.alias("timeline"))
+
+
+def goal_corrections(scores: DataFrame) -> DataFrame:
+    """Score updates that take goals back: a side's count lower than in the
+    match's previous score, in (partition, offset) order.  One row per side
+    lowered: match, outcome, timestamp, partition, offset, the count before
+    and after."""
+    w = Window.partitionBy("match").orderBy("partition", "offset")
+    prev_home = F.lag("home", 1, 0).over(w)
+    prev_away = F.lag("away", 1, 0).over(w)
+    sides = F.array(
+        F.when(F.col("home") < prev_home, F.struct(F.lit("H").alias("outcome"),
+                                                   prev_home.alias("before"),
+                                                   F.col("home").alias("after"))),
+        F.when(F.col("away") < prev_away, F.struct(F.lit("A").alias("outcome"),
+                                                   prev_away.alias("before"),
+                                                   F.col("away").alias("after"))))
+    fell = scores.select("match", "timestamp", "partition", "offset",
+                         F.filter(sides, lambda s: s.isNotNull()).alias("sides"))
+    return fell.select("match", F.explode("sides").alias("s"), "timestamp", "partition",
+                       "offset").select("match", "s.outcome", "timestamp", "partition",
+                                        "offset", "s.before", "s.after")

@@ -85,6 +85,12 @@ def heavy_hitter_bettors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(inputs.bets(spark, data_dir), "bettor", 0.005)
 
 
+def odds_movement_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match, outcome and hour: how the odds taken moved (least, greatest,
+    first, last), to watch prices before and during play."""
+    return betting.odds_movement(inputs.bets(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 BET_GAIN_SQL = f"""
 WITH bets AS ({inputs.VALID_BETS_SQL})
@@ -162,3 +168,12 @@ SELECT bettor, count(*) AS bets, count(DISTINCT match) AS matches,
   make_timestamp(max(timestamp) * 1000) AS last_bet,
   avg(CAST(amount AS DOUBLE)) AS mean_stake, max(amount) AS max_stake
 FROM ({inputs.VALID_BETS_SQL}) GROUP BY bettor"""
+
+ODDS_MOVEMENT_BY_MATCH_SQL = f"""
+SELECT match, outcome, make_timestamp(h * 1000) AS hour, count(*) AS bets,
+  min(odds) AS min_odds, max(odds) AS max_odds,
+  arg_min(odds, (timestamp, partition, "offset")) AS first_odds,
+  arg_max(odds, (timestamp, partition, "offset")) AS last_odds
+FROM (SELECT *, CAST(floor(timestamp / 3600000.0) AS BIGINT) * 3600000 AS h
+      FROM ({inputs.VALID_BETS_SQL}))
+GROUP BY match, outcome, h"""

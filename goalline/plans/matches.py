@@ -32,6 +32,11 @@ def goal_timeline_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.goal_timeline(goals.running_score(g))
 
 
+def goal_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score updates that take goals back, per side lowered."""
+    return goals.goal_corrections(inputs.scores(spark, data_dir))
+
+
 def find_frauds(bets: DataFrame, goal_rows: DataFrame,
                 window_ms: int = FRAUD_WINDOW_MS) -> DataFrame:
     """Pairs of a bet on a team and a goal of that team in the same match
@@ -335,3 +340,14 @@ b AS ({inputs.VALID_BETS_SQL})
 SELECT b.partition, b."offset", b.bettor, b.match, b.outcome, b.amount, b.timestamp,
        e.home, e.away
 FROM b ASOF LEFT JOIN last_at e ON b.match = e.match AND b.timestamp >= e.t"""
+
+GOAL_CORRECTIONS_SQL = f"""
+WITH s AS ({inputs.VALID_SCORES_SQL}),
+p AS (
+  SELECT *, lag(home, 1, 0) OVER w AS ph, lag(away, 1, 0) OVER w AS pa
+  FROM s WINDOW w AS (PARTITION BY match ORDER BY partition, "offset"))
+SELECT match, 'H' AS outcome, timestamp, partition, "offset", ph AS before, home AS after
+FROM p WHERE home < ph
+UNION ALL
+SELECT match, 'A' AS outcome, timestamp, partition, "offset", pa AS before, away AS after
+FROM p WHERE away < pa"""

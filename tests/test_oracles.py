@@ -49,6 +49,8 @@ CASES = [
     (logs.quarantine_bets, logs.QUARANTINE_BETS_SQL),
     (logs.quarantine_scores, logs.QUARANTINE_SCORES_SQL),
     (logs.log_health_report, logs.LOG_HEALTH_REPORT_SQL),
+    (matches.goal_corrections, matches.GOAL_CORRECTIONS_SQL),
+    (betting.odds_movement_by_match, betting.ODDS_MOVEMENT_BY_MATCH_SQL),
 ]
 
 

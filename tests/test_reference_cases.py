@@ -122,3 +122,11 @@ def test_long_encoding_round_trip(spark):
     assert bytes(enc.where("x = 110").first().b) == bytes.fromhex("000000000000006E")
     back = [r.y for r in enc.select(bytes_to_long("b").alias("y")).collect()]
     assert back == vals
+
+
+def test_goal_corrections(spark):
+    seq = [(0, 0), (1, 0), (0, 0), (2, 1), (1, 0)]
+    s = logs.decode_scores(score_log(spark, [score("P-Q", h, a, T + i) for i, (h, a) in enumerate(seq)]))
+    got = sorted((r.offset, r.outcome, r.before, r.after)
+                 for r in goals.goal_corrections(s).collect())
+    assert got == [(2, "H", 1, 0), (4, "A", 1, 0), (4, "H", 2, 1)]
