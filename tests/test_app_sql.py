@@ -22,3 +22,16 @@ def test_app_matches_sql(spark, data_root, job, sql):
     data_dir = f"{data_root}/sf0.001"
     df = job(spark, data_dir)
     assert rows(df) == duck_rows(data_dir, sql, df.columns)
+
+
+def test_keyed_state_transform_equals_batch_lag(spark, data_root):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from goalline.plans import logs
+    data_dir = f"{data_root}/sf0.001"
+    got = apps.keyed_state_transform(spark, data_dir)
+    w = Window.partitionBy("bettor").orderBy("partition", "offset")
+    want = logs.read_bets(spark, data_dir).select(
+        "match", (F.col("amount") - F.lag("amount").over(w)).alias("stake_change"))
+    assert rows(got) == rows(want)
