@@ -1,14 +1,28 @@
 """Goal detection from cumulative scores, and its inverse.
 
-Scores are the small input (a handful of updates per match), so ordering
-them per match with an analytic window costs one task per match at most.
+Each needs the scores of a match in order.  Real matches have a handful of
+updates, but nothing bounds one key, so the ordered steps measure the
+largest match first and switch to blocked scans
+(:mod:`goalline.operators.ordered`) when it is too large for one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goalline.operators.ordered import offset_blocks, ordered_lag, ordered_scan
+
+
+def _with_previous(scores: DataFrame) -> DataFrame:
+    """Scores with the match's previous home and away (0:0 before the first)."""
+    blocked, blocks = offset_blocks(scores.select("match", "home", "away", "timestamp",
+                                                  "partition", "offset"))
+    prev = ordered_lag(blocked, ["match"], blocks, ["partition", "offset"], ["home", "away"])
+    return prev.select("match", "home", "away", "timestamp", "partition", "offset",
+                       F.coalesce("prev_home", F.lit(0)).alias("prev_home"),
+                       F.coalesce("prev_away", F.lit(0)).alias("prev_away"))
+
 
 def goal_events(scores: DataFrame) -> DataFrame:
     """One row per score update and side whose count rose over the match's
@@ -18,34 +32,34 @@ def goal_events(scores: DataFrame) -> DataFrame:
     becomes the previous score.  Columns: match, outcome, timestamp,
     partition, offset.
     """
-    w = Window.partitionBy("match").orderBy("partition", "offset")
-    prev_home = F.lag("home", 1, 0).over(w)
-    prev_away = F.lag("away", 1, 0).over(w)
+    s = _with_previous(scores)
+    prev_home, prev_away = F.col("prev_home"), F.col("prev_away")
     sides = F.array(F.when(F.col("home") > prev_home, F.lit("H")),
                     F.when(F.col("away") > prev_away, F.lit("A")))
-    rose = scores.select("match", "timestamp", "partition", "offset",
+    rose = s.select("match", "timestamp", "partition", "offset",
                          F.filter(sides, lambda s: s.isNotNull()).alias("sides"))
     return rose.select("match", F.explode("sides").alias("outcome"), "timestamp",
                        "partition", "offset")
 
 
-def _goal_order():
-    return Window.partitionBy("match").orderBy(
-        "timestamp", "partition", "offset",
-        F.when(F.col("outcome") == "H", 0).otherwise(1))
-
-
 def running_score(goals: DataFrame) -> DataFrame:
     """Fold goals back into the score after each goal, per match.
 
     Goals are ordered by (timestamp, partition, offset), H before A on a tie;
-    the score starts at 0:0.
+    the score starts at 0:0.  Two blocked running sums over hour blocks of
+    goal time.
     """
-    w = _goal_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    home = F.sum(F.when(F.col("outcome") == "H", 1).otherwise(0)).over(w).cast("int")
-    away = F.sum(F.when(F.col("outcome") == "A", 1).otherwise(0)).over(w).cast("int")
-    return goals.select("match", "partition", "offset", "outcome", "timestamp",
-                        home.alias("home"), away.alias("away"))
+    g = goals.select("match", "partition", "offset", "outcome", "timestamp",
+                     F.when(F.col("outcome") == "H", 0).otherwise(1).alias("_side"),
+                     F.floor(F.col("timestamp") / F.lit(3_600_000)).alias("_hour"))
+    order = ["timestamp", "partition", "offset", "_side"]
+    g = ordered_scan(g, ["match"], ["_hour"], order,
+                     F.when(F.col("_side") == 0, 1).otherwise(0), "sum", "home")
+    g = ordered_scan(g, ["match"], ["_hour"], order,
+                     F.when(F.col("_side") == 1, 1).otherwise(0), "sum", "away")
+    return g.select("match", "partition", "offset", "outcome", "timestamp",
+                    F.col("home").cast("int").alias("home"),
+                    F.col("away").cast("int").alias("away"))
 
 
 def goal_timeline(scored: DataFrame) -> DataFrame:
@@ -72,9 +86,8 @@ def goal_corrections(scores: DataFrame) -> DataFrame:
     match's previous score, in (partition, offset) order.  One row per side
     lowered: match, outcome, timestamp, partition, offset, the count before
     and after."""
-    w = Window.partitionBy("match").orderBy("partition", "offset")
-    prev_home = F.lag("home", 1, 0).over(w)
-    prev_away = F.lag("away", 1, 0).over(w)
+    s = _with_previous(scores)
+    prev_home, prev_away = F.col("prev_home"), F.col("prev_away")
     sides = F.array(
         F.when(F.col("home") < prev_home, F.struct(F.lit("H").alias("outcome"),
                                                    prev_home.alias("before"),
@@ -82,7 +95,7 @@ def goal_corrections(scores: DataFrame) -> DataFrame:
         F.when(F.col("away") < prev_away, F.struct(F.lit("A").alias("outcome"),
                                                    prev_away.alias("before"),
                                                    F.col("away").alias("after"))))
-    fell = scores.select("match", "timestamp", "partition", "offset",
+    fell = s.select("match", "timestamp", "partition", "offset",
                          F.filter(sides, lambda s: s.isNotNull()).alias("sides"))
     return fell.select("match", F.explode("sides").alias("s"), "timestamp", "partition",
                        "offset").select("match", "s.outcome", "timestamp", "partition",

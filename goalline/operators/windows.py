@@ -2,9 +2,9 @@
 
 Window aggregates group by (key, window), which Spark combines map-side, so
 a hot match costs one partial row per task and window.  Sessions and stream
-time need an order per key or overall; they use the blocked scans of
-:mod:`goalline.operators.ordered` so a hot bettor or the whole log is split
-into hour or minute blocks.
+time need an order per key or overall; they use the ordered scans of
+:mod:`goalline.operators.ordered`, which split a bettor (or the whole log)
+too large for one task into hour or minute blocks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalline.operators.ordered import blocked_scan, minute_block
+from goalline.operators.ordered import minute_block, ordered_scan
 
 HOUR_MS = 3_600_000
 
@@ -38,17 +38,18 @@ def sessions(bets: DataFrame, gap_ms: int, key: str = "bettor") -> DataFrame:
 
     A bet starts a session when the previous bet of its key is more than the
     gap before it; each bet's session start is the latest start so far.  Both
-    steps are blocked scans over hour blocks of payload time.
+    steps are ordered scans, blocked by hour of payload time for a bettor too
+    large for one task.
     """
     order = ["timestamp", "partition", "offset"]
     b = bets.select(key, "timestamp", "partition", "offset", "amount",
                     F.floor(F.col("timestamp") / F.lit(HOUR_MS)).alias("_hour"))
-    b = blocked_scan(b, [key], ["_hour"], order, F.col("timestamp"), "max", "_prev",
+    b = ordered_scan(b, [key], ["_hour"], order, F.col("timestamp"), "max", "_prev",
                      inclusive=False)
     starts = F.when(F.col("_prev").isNull()
                     | (F.col("timestamp") - F.col("_prev") > F.lit(gap_ms)),
                     F.col("timestamp"))
-    b = blocked_scan(b, [key], ["_hour"], order, starts, "max", "_start")
+    b = ordered_scan(b, [key], ["_hour"], order, starts, "max", "_start")
     return (b.groupBy(key, "_start").agg(
         F.max("timestamp").alias("_end"), F.count(F.lit(1)).alias("bets"),
         F.sum("amount").alias("stake"))
@@ -60,10 +61,11 @@ def with_stream_time(bets: DataFrame) -> DataFrame:
     """Add ``stream_time``: the greatest payload time of all bets before this
     one in arrival order (log_time, partition, offset); null for the first.
 
-    A global running maximum, computed over minute blocks of log time.
+    A global running maximum; over minute blocks of log time when the log is
+    too large for one task.
     """
     b = bets.withColumn("_minute", minute_block("log_time"))
-    b = blocked_scan(b, [], ["_minute"], ["log_time", "partition", "offset"],
+    b = ordered_scan(b, [], ["_minute"], ["log_time", "partition", "offset"],
                      F.col("timestamp"), "max", "stream_time", inclusive=False)
     return b.drop("_minute")
 

@@ -147,7 +147,7 @@ def rekey_bets_by_bettor(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         ordered.minute_block("log_time").alias("_minute"))
     order = ["log_time", "source_partition", "source_offset"]
-    numbered = ordered.blocked_scan(rekeyed, ["new_partition"], ["_minute"], order,
+    numbered = ordered.ordered_scan(rekeyed, ["new_partition"], ["_minute"], order,
                                     F.lit(1), "sum", "new_offset", inclusive=False)
     out = numbered.select("key", "value", F.col("new_partition").alias("partition"),
                           F.col("new_offset").cast("bigint").alias("offset"),

@@ -89,7 +89,8 @@ def test_running_total_follows_offsets(spark):
     df = spark.createDataFrame([(0, 2, "k", -2), (0, 0, "k", 5), (0, 1, "k", 7), (1, 0, "j", 3)],
                                "partition int, offset bigint, key string, gain bigint")
     for rows_per_block in (1, 2, 1_000_000):
-        r = ordered.running_sum(df, ["key"], F.col("gain"), "t", rows_per_block=rows_per_block)
+        r = ordered.running_sum(df, ["key"], F.col("gain"), "t", rows_per_block=rows_per_block,
+                                rows_per_task=0)
         assert sorted((x.key, x.offset, x.t) for x in r.collect()) == \
             [("j", 0, 3), ("k", 0, 5), ("k", 1, 12), ("k", 2, 10)]
 
