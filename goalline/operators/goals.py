@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalline.operators.ordered import offset_blocks, ordered_lag, ordered_scan
+from goalline.operators.ordered import ordered_scan, previous_by_offset
 
 
 def _with_previous(scores: DataFrame) -> DataFrame:
     """Scores with the match's previous home and away (0:0 before the first)."""
-    blocked, blocks = offset_blocks(scores.select("match", "home", "away", "timestamp",
-                                                  "partition", "offset"))
-    prev = ordered_lag(blocked, ["match"], blocks, ["partition", "offset"], ["home", "away"])
+    prev = previous_by_offset(scores.select("match", "home", "away", "timestamp",
+                                            "partition", "offset"), ["match"], ["home", "away"])
     return prev.select("match", "home", "away", "timestamp", "partition", "offset",
                        F.coalesce("prev_home", F.lit(0)).alias("prev_home"),
                        F.coalesce("prev_away", F.lit(0)).alias("prev_away"))

@@ -88,20 +88,40 @@ def running_sum(df: DataFrame, keys: Sequence[str], value: Column, out: str,
                 order: Sequence[str] = ("partition", "offset"),
                 rows_per_block: int = 1_000_000, width: int | None = None,
                 rows_per_task: int = 2_000_000) -> DataFrame:
-    """Running total per key in (partition, offset) order, hot keys split.
+    """Running total per key in (partition, offset) order.
 
-    ``width`` is the offset range of a block; by default it is sized from
-    ``df``.  Any width gives the same result, so a caller may size it from a
-    cheaper source, such as the raw log's offset column.
+    A key too large for one task is split into offset blocks of ``width``
+    (sized from the data when not given); any width gives the same result.
     """
+    src = materialized(df)
+    if largest_group(src, keys) <= rows_per_task:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        return src.select(*df.columns, F.coalesce(F.sum(value).over(w), F.lit(0)).alias(out))
     if width is None:
-        width = offset_block_width(df, order[-1], rows_per_block)
-    blocked = df.withColumn("_blk_no", F.floor(F.col(order[-1]) / F.lit(width)))
-    res = ordered_scan(blocked, keys, [*order[:-1], "_blk_no"], order, value, "sum", out,
-                       rows_per_task=rows_per_task)
+        width = offset_block_width(src, order[-1], rows_per_block)
+    blocked = src.withColumn("_blk_no", F.floor(F.col(order[-1]) / F.lit(width)))
+    res = blocked_scan(blocked, keys, [*order[:-1], "_blk_no"], order, value, "sum", out,
+                       materialize=False)
     return res.drop("_blk_no")
 
 
+def previous_by_offset(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
+                       prefix: str = "prev_", rows_per_block: int = 1_000_000,
+                       rows_per_task: int = 2_000_000) -> DataFrame:
+    """Add ``prev_<col>``: the values of the row just before, per key, in
+    (partition, offset) order; split into offset blocks only for a key too
+    large for one task."""
+    src = materialized(df)
+    order = ["partition", "offset"]
+    if largest_group(src, keys) <= rows_per_task:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return src.select(*df.columns, *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols])
+    blocked, blocks = offset_blocks(src, rows_per_block=rows_per_block)
+    return blocked_lag(blocked, keys, blocks, order, cols, prefix,
+                       materialize=False).drop("_blk_no")
+
+
 def minute_block(ts: str) -> Column:
     """Minute of a timestamp, a block that is monotone in time."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(60_000_000))

@@ -33,3 +33,11 @@ def test_blocked_lag_equals_window(spark, data_dir):
     plain = ordered.ordered_lag(s, *args)
     blocked = ordered.ordered_lag(s, *args, rows_per_task=0)
     assert rows(blocked) == rows(plain)
+
+
+def test_blocked_previous_equals_window(spark, data_dir):
+    s = inputs.bets(spark, data_dir).select("match", "partition", "offset", "amount")
+    plain = ordered.previous_by_offset(s, ["match"], ["amount"])
+    blocked = ordered.previous_by_offset(s, ["match"], ["amount"], rows_per_block=3,
+                                         rows_per_task=0)
+    assert rows(blocked) == rows(plain)
