@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalline import schemas
 from goalline.sources import logs
 
 IDENTITY = ["partition", "offset"]
@@ -65,5 +64,3 @@ def visible_scores(table: DataFrame) -> DataFrame:
     return table.where(~F.col("is_delete")).select(
         "match", "home", "away", "timestamp", "offset")
 
-
-BET_TABLE_COLUMNS = schemas.BET_COLUMNS

@@ -5,9 +5,10 @@ offset, timestamp``: a topic dump in Parquet, or Spark's Kafka source.  A
 record is one (topic, partition, offset); an at-least-once dump may hold
 identical copies of a record, which count once.
 
-Decoding is a single projection (``from_json`` with a declared schema plus
-validity checks), so it stays inside whole-stage code generation and the
-scan reads only the envelope columns a job needs.
+Decoding parses each value once (``from_json`` with a declared schema,
+placed so the optimiser cannot copy the parse into filters) and checks the
+fields with built-in expressions; no Python runs, and the scan reads only
+the envelope columns a job needs.
 """
 
 from __future__ import annotations
