@@ -18,18 +18,16 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_app_matches_sql(spark, data_root, job, sql):
-    data_dir = f"{data_root}/sf0.001"
+def test_app_matches_sql(spark, data_dir, job, sql):
     df = job(spark, data_dir)
     assert rows(df) == duck_rows(data_dir, sql, df.columns)
 
 
-def test_keyed_state_transform_equals_batch_lag(spark, data_root):
+def test_keyed_state_transform_equals_batch_lag(spark, data_dir):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     from goalline.plans import logs
-    data_dir = f"{data_root}/sf0.001"
     got = apps.keyed_state_transform(spark, data_dir)
     w = Window.partitionBy("bettor").orderBy("partition", "offset")
     want = logs.read_bets(spark, data_dir).select(
