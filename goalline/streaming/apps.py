@@ -273,15 +273,21 @@ def tables_app(bet_log: DataFrame, score_log: DataFrame, folder: str, checkpoint
     return _start(bet_log.sparkSession, _trigger(w, once))
 
 
-def read_tables_app(spark: SparkSession, folder: str) -> DataFrame:
-    """The joined table from the tables app's changelog."""
+def read_tables_app(spark: SparkSession, folder: str, how: str = "inner") -> DataFrame:
+    """The joined table from the tables app's changelog: ``inner`` keeps
+    totals whose match has a current score, ``left`` keeps every total with
+    null scores where the match has none (or was deleted)."""
     cols = [f"{k}_{o}" for o in ("H", "D", "A") for k in ("gain", "bets")] + ["score"]
     last = latest_by_batch(spark.read.parquet(folder), "match", cols)
     rows = F.explode(F.array(*[
         F.struct(F.lit(o).alias("outcome"), F.col(f"gain_{o}").alias("total_gain"),
                  F.col(f"bets_{o}").alias("bets")) for o in ("H", "D", "A")]))
-    out = last.where(F.col("score").isNotNull() & ~F.col("score.is_delete")).select(
-        "match", rows.alias("r"), "score")
+    current = F.col("score").isNotNull() & ~F.coalesce(F.col("score.is_delete"), F.lit(False))
+    if how == "inner":
+        last = last.where(current)
+    elif how != "left":
+        raise ValueError(f"unknown join {how!r}")
+    out = last.select("match", rows.alias("r"), F.when(current, F.col("score")).alias("score"))
     return out.where(F.col("r.bets") > 0).select(
         "match", F.col("r.outcome").alias("outcome"),
         F.col("r.total_gain").cast("bigint").alias("total_gain"),
@@ -327,3 +333,21 @@ def hourly_ticks_app(log: DataFrame, out: str, checkpoint: str,
                       "bets_so_far", "stake_so_far")
          .writeStream.format("parquet").option("checkpointLocation", checkpoint))
     return _start(log.sparkSession, _trigger(w, once), out)
+
+
+
+def retained_windows_app(log: DataFrame, out: str, checkpoint: str, size: str = "10 minutes",
+                         retention: str = "1 hour", once: bool = True):
+    """Stake windows per match that accept late bets while the watermark
+    (greatest payload time seen, minus ``retention``) has not passed the
+    window end; later bets are dropped.  Windows are emitted once final
+    (append mode).  Spark moves the watermark between micro-batches, so
+    lateness is judged per batch; the query's progress reports the rows
+    dropped (``numRowsDroppedByWatermark``)."""
+    bets = stream_bets(log, "event_time", retention)
+    totals = (bets.groupBy("match", F.window("event_time", size).alias("w"))
+              .agg(F.count(F.lit(1)).alias("bets"), F.sum("amount").alias("stake"))
+              .select("match", F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"), "bets", "stake"))
+    w = totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _start(log.sparkSession, _trigger(w, once), out)

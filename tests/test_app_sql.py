@@ -33,3 +33,15 @@ def test_keyed_state_transform_equals_batch_lag(spark, data_dir):
     want = logs.read_bets(spark, data_dir).select(
         "match", (F.col("amount") - F.lag("amount").over(w)).alias("stake_change"))
     assert rows(got) == rows(want)
+
+
+def test_tables_app_left_form(spark, data_dir):
+    from goalline import session
+    from goalline.sources import logs as logsrc
+    from goalline.streaming import apps as streams
+    work = session.work_dir(spark, "tables-left")
+    bets = logsrc.stream_table(spark, data_dir, "bet_log")
+    scores = logsrc.stream_table(spark, data_dir, "score_log")
+    streams.run(streams.tables_app(bets, scores, f"{work}/changelog", f"{work}/ck"))
+    got = streams.read_tables_app(spark, f"{work}/changelog", how="left")
+    assert rows(got) == duck_rows(data_dir, matches.GAIN_SCORE_LEFT_JOIN_SQL, got.columns)

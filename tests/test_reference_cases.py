@@ -131,3 +131,12 @@ def test_goal_corrections(spark):
     got = sorted((r.offset, r.outcome, r.before, r.after)
                  for r in goals.goal_corrections(s).collect())
     assert got == [(2, "H", 1, 0), (4, "A", 1, 0), (4, "H", 2, 1)]
+
+
+def test_apply_goal_and_score_text(spark):
+    from goalline.functions.columns import apply_goal, score_text
+    df = spark.createDataFrame([(None, "H"), ((1, 2), "A"), ((3, 0), "H"), ((0, 0), None)],
+                               "s struct<home:int,away:int>, side string")
+    after = df.select(apply_goal(F.col("s"), F.col("side")).alias("n")).select(
+        score_text("n.home", "n.away").alias("t"))
+    assert [r.t for r in after.collect()] == ["1:0", "1:3", "4:0", "0:0"]

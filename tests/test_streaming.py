@@ -105,3 +105,20 @@ def test_table_topic_final_state(spark):
            for r in final.collect()}
     want = {r.bettor: r.total for r in betting.bettor_amounts(logs.decode_bets(log)).collect()}
     assert got == want
+
+
+def test_watermark_drops_late_bets_per_batch(spark):
+    # 10-minute windows kept 1 hour: after a batch at T + 3 h, a bet at T is
+    # accepted in the next batch (the watermark moves after it) and another
+    # at T in the batch after that is dropped.
+    work = tempfile.mkdtemp(prefix="retain-", dir=spark.conf.get("spark.checkpoint.dir"))
+    pieces = [[bet("a", "A-B", "H", 1, 2.0, T + 3 * 3_600_000)], [bet("b", "A-B", "H", 2, 2.0, T)],
+              [bet("c", "A-B", "H", 4, 2.0, T + 1)], [bet("d", "A-B", "H", 8, 2.0, T + 6 * 3_600_000)]]
+    for i, p in enumerate(pieces):
+        bet_log(spark, p, start=10 * i).coalesce(1).write.mode("append").parquet(f"{work}/in")
+    src = logs.stream_log(spark, f"{work}/in", "*.parquet", max_files_per_trigger=1)
+    q = apps.retained_windows_app(src, f"{work}/out", f"{work}/ck")
+    apps.run(q)
+    got = {(r.bets, r.stake) for r in spark.read.parquet(f"{work}/out").collect()}
+    assert (1, 2) in got and (1, 1) in got
+    assert all(stake != 4 for _, stake in got)
