@@ -92,7 +92,10 @@ def stream_bets(log: DataFrame, watermark: str = "log_time",
     bets = logs.classify_bets(log).where(F.col("reason").isNull()).select(
         "topic", *schemas.BET_COLUMNS)
     if watermark == "event_time":
-        bets = bets.withColumn("event_time", F.timestamp_millis("timestamp"))
+        # Spark's first watermark counts rows at the epoch as late; a bet
+        # without payload time (0) is kept by clamping only this column.
+        bets = bets.withColumn("event_time",
+                               F.timestamp_millis(F.greatest("timestamp", F.lit(1).cast("bigint"))))
     return (bets.withWatermark(watermark, delay)
             .dropDuplicatesWithinWatermark(logs.RECORD_ID).drop("topic"))
 
@@ -351,3 +354,33 @@ def retained_windows_app(log: DataFrame, out: str, checkpoint: str, size: str =
                       F.col("w.end").alias("window_end"), "bets", "stake"))
     w = totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return _start(log.sparkSession, _trigger(w, once), out)
+
+
+def asof_app(bet_log: DataFrame, score_log: DataFrame, out: str, checkpoint: str,
+             lateness: str = "1 hour", once: bool = True):
+    """Every bet enriched with the score of its match current at its time, as
+    both streams arrive; later score changes never alter an emitted bet.
+
+    Bets and score events (valid scores at payload time, deletes at record
+    time) are unioned and folded per match by :class:`AsOfEnricher`; a bet
+    is emitted once the watermark passes it.
+    """
+    use_rocksdb(bet_log.sparkSession)
+    bets = stream_bets(bet_log, "event_time", lateness).select(
+        "match", F.lit(0).alias("kind"), F.col("timestamp").alias("t"), "partition", "offset",
+        F.lit(None).cast("int").alias("home"), F.lit(None).cast("int").alias("away"),
+        F.lit(False).alias("is_delete"), "bettor", "outcome", "amount", "event_time")
+    ch = logs.score_changes(score_log)
+    t = F.when(F.col("is_delete"), F.unix_millis("log_time")).otherwise(F.col("timestamp"))
+    scores = (ch.select(
+        "match", F.lit(1).alias("kind"), t.alias("t"), "partition", "offset", "home", "away",
+        "is_delete", F.lit(None).cast("string").alias("bettor"),
+        F.lit(None).cast("string").alias("outcome"), F.lit(None).cast("bigint").alias("amount"),
+        F.timestamp_millis(F.greatest(t, F.lit(1).cast("bigint"))).alias("event_time"))
+        .withWatermark("event_time", lateness))
+    both = bets.unionByName(scores)
+    res = both.groupBy("match").transformWithStateInPandas(
+        statefulProcessor=state.AsOfEnricher(), outputStructType=state.ASOF_OUT,
+        outputMode="Append", timeMode="EventTime")
+    w = res.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _start(bet_log.sparkSession, _trigger(w, once), out)

@@ -228,3 +228,101 @@ class HourlyTicker(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+ASOF_OUT = StructType([
+    StructField("partition", IntegerType()), StructField("offset", LongType()),
+    StructField("bettor", StringType()), StructField("match", StringType()),
+    StructField("outcome", StringType()), StructField("amount", LongType()),
+    StructField("timestamp", LongType()), StructField("home", IntegerType()),
+    StructField("away", IntegerType()),
+])
+
+_EVENT_SCHEMA = "t bigint, partition int, offset bigint, home int, away int, is_delete boolean"
+_BET_SCHEMA = ("partition int, offset bigint, bettor string, outcome string, amount bigint, "
+               "timestamp bigint")
+
+
+class AsOfEnricher(StatefulProcessor):
+    """Per match, enrich each bet with the score current at its time.
+
+    Input rows are bets (``kind`` 0) and score events (``kind`` 1: a score at
+    its payload time, or a delete).  Both are appended to list state in bulk;
+    a bet waits until the watermark passes its time, so every event at or
+    before it has arrived, and is then matched to the latest such event (on
+    equal times the greater partition and offset).  Events the watermark has
+    passed, except the latest of them, are dropped from state.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.events = handle.getListState("score-events", _EVENT_SCHEMA)
+        self.pending = handle.getListState("pending-bets", _BET_SCHEMA)
+
+    def _arm(self, at: int) -> None:
+        for t in list(self.handle.listTimers()):
+            self.handle.deleteTimer(t)
+        self.handle.registerTimer(at)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _concat(rows)
+        ev = df[df["kind"] == 1]
+        bets = df[df["kind"] == 0]
+        if len(ev):
+            self.events.appendList([
+                (int(r.t), int(r.partition), int(r.offset),
+                 None if pd.isna(r.home) else int(r.home),
+                 None if pd.isna(r.away) else int(r.away), bool(r.is_delete))
+                for r in ev.itertuples()])
+        if len(bets):
+            self.pending.appendList([
+                (int(r.partition), int(r.offset), r.bettor, r.outcome, int(r.amount),
+                 int(r.t)) for r in bets.itertuples()])
+            waiting = [int(b[5]) for b in self.pending.get()]
+            self._arm(min(waiting))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        wm = timerValues.getCurrentWatermarkInMs()
+        bets = pd.DataFrame(list(self.pending.get()), columns=[
+            "partition", "offset", "bettor", "outcome", "amount", "timestamp"])
+        due, rest = bets[bets["timestamp"] <= wm], bets[bets["timestamp"] > wm]
+        ev = pd.DataFrame(list(self.events.get()) if self.events.exists() else [],
+                          columns=["t", "partition", "offset", "home", "away", "is_delete"])
+        ev = ev.sort_values(["t", "partition", "offset"]).drop_duplicates("t", keep="last")
+        self.pending.clear()
+        if len(rest):
+            self.pending.put(list(rest.itertuples(index=False, name=None)))
+            self._arm(int(rest["timestamp"].min()))
+        if len(ev):
+            passed = ev[ev["t"] <= wm]
+            keep = pd.concat([passed.tail(1), ev[ev["t"] > wm]])
+            self.events.clear()
+            self.events.put([(int(r.t), int(r.partition), int(r.offset),
+                              None if pd.isna(r.home) else int(r.home),
+                              None if pd.isna(r.away) else int(r.away), bool(r.is_delete))
+                             for r in keep.itertuples()])
+        if due.empty:
+            return
+        due = due.sort_values("timestamp")
+        if len(ev):
+            m = pd.merge_asof(due, ev[["t", "home", "away", "is_delete"]],
+                              left_on="timestamp", right_on="t", direction="backward")
+            live = ~m["is_delete"].fillna(True).astype(bool)
+            home = m["home"].where(live)
+            away = m["away"].where(live)
+        else:
+            m = due
+            home = away = pd.Series([None] * len(due))
+        yield pd.DataFrame({
+            "partition": m["partition"].astype("int32").to_numpy(),
+            "offset": m["offset"].astype("int64").to_numpy(),
+            "bettor": m["bettor"].to_numpy(), "match": key[0],
+            "outcome": m["outcome"].to_numpy(),
+            "amount": m["amount"].astype("int64").to_numpy(),
+            "timestamp": m["timestamp"].astype("int64").to_numpy(),
+            "home": pd.array(home.to_numpy(), dtype="Int32"),
+            "away": pd.array(away.to_numpy(), dtype="Int32")})
+
+    def close(self) -> None:
+        pass

@@ -122,3 +122,52 @@ def test_watermark_drops_late_bets_per_batch(spark):
     got = {(r.bets, r.stake) for r in spark.read.parquet(f"{work}/out").collect()}
     assert (1, 2) in got and (1, 1) in got
     assert all(stake != 4 for _, stake in got)
+
+
+def test_asof_stream(spark):
+    # Made-up scores of one match (two goals, then a delete) and bets around them;
+    # far-future markers on both streams move the watermark past every bet.
+    work = tempfile.mkdtemp(prefix="asof-", dir=spark.conf.get("spark.checkpoint.dir"))
+    sl = score_log(spark, [score("A-B", 1, 0, T), score("A-B", 2, 0, T + 100)], log_ms=T)
+    delete = score_log(spark, [None], start=5, log_ms=T + 300).withColumn(
+        "key", F.lit(b"A-B"))
+    bets = [bet("p", "A-B", "H", 1, 2.0, T - 5), bet("q", "A-B", "H", 1, 2.0, T),
+            bet("r", "A-B", "A", 1, 2.0, T + 50), bet("s", "A-B", "H", 1, 2.0, T + 100),
+            bet("t", "A-B", "H", 1, 2.0, T + 400), bet("u", "C-D", "H", 1, 2.0, T + 10)]
+    bl = bet_log(spark, bets, log_ms=T)
+    marker = bet_log(spark, [bet("z", "Y-Z", "H", 1, 2.0, T + 10 ** 8)], start=100,
+                     log_ms=T + 10 ** 8)
+    score_marker = score_log(spark, [score("Y-Z", 0, 0, T + 10 ** 8)], start=100,
+                             log_ms=T + 10 ** 8)
+    sl.unionByName(delete).unionByName(score_marker).coalesce(1).write.parquet(f"{work}/scores")
+    bl.coalesce(1).write.parquet(f"{work}/bets")
+    marker.coalesce(1).write.mode("append").parquet(f"{work}/bets")
+    b = logs.stream_log(spark, f"{work}/bets", "*.parquet", max_files_per_trigger=1)
+    s = logs.stream_log(spark, f"{work}/scores", "*.parquet")
+    apps.run(apps.asof_app(b, s, f"{work}/out", f"{work}/ck"))
+    got = {r.bettor: (r.home, r.away) for r in spark.read.parquet(f"{work}/out").collect()
+           if r.match != "Y-Z"}
+    assert got == {"p": (None, None), "q": (1, 0), "r": (1, 0), "s": (2, 0),
+                   "t": (None, None), "u": (None, None)}
+
+
+def test_asof_stream_equals_batch_on_table(spark, data_root):
+    from goalline.plans import inputs, matches
+    data_dir = f"{data_root}/odd"
+    work = tempfile.mkdtemp(prefix="asof-table-", dir=spark.conf.get("spark.checkpoint.dir"))
+    inputs.bet_log(spark, data_dir).coalesce(1).write.parquet(f"{work}/bets")
+    inputs.score_log(spark, data_dir).coalesce(1).write.parquet(f"{work}/scores")
+    # Markers far in the future on both streams release every pending bet.
+    far = T + 10 ** 11
+    bet_log(spark, [bet("z", "Y-Z", "H", 1, 2.0, far)], start=0, log_ms=far) \
+        .coalesce(1).write.mode("append").parquet(f"{work}/bets")
+    score_log(spark, [score("Y-Z", 0, 0, far)], start=0, log_ms=far) \
+        .coalesce(1).write.mode("append").parquet(f"{work}/scores")
+    b = logs.stream_log(spark, f"{work}/bets", "*.parquet", max_files_per_trigger=1)
+    s = logs.stream_log(spark, f"{work}/scores", "*.parquet", max_files_per_trigger=1)
+    apps.run(apps.asof_app(b, s, f"{work}/out", f"{work}/ck", lateness="30 days"))
+    got = spark.read.parquet(f"{work}/out").where(F.col("match") != "Y-Z")
+    want = matches.bets_with_score_asof(spark, data_dir)
+    cols = ["partition", "offset", "home", "away"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == \
+        sorted(map(tuple, want.select(*cols).collect()))
