@@ -171,3 +171,16 @@ def test_asof_stream_equals_batch_on_table(spark, data_root):
     cols = ["partition", "offset", "home", "away"]
     assert sorted(map(tuple, got.select(*cols).collect())) == \
         sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_changelog_retry_leaves_replay_unchanged(spark):
+    work = tempfile.mkdtemp(prefix="changelog-", dir=spark.conf.get("spark.checkpoint.dir"))
+    write = apps.changelog_writer(f"{work}/updates", "bettor", lambda b: b)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "bettor string, total bigint")
+    second = spark.createDataFrame([("a", 5)], "bettor string, total bigint")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)  # the same batch handed over again after a failure
+    replay = apps.latest_by_batch(spark.read.parquet(f"{work}/updates"), "bettor", ["total"])
+    assert sorted(map(tuple, replay.collect())) == [("a", 5), ("b", 2)]
+    assert spark.read.parquet(f"{work}/updates").count() == 3
