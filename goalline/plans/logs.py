@@ -98,12 +98,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unread_bets(spark: SparkSession, data_dir: str,
-                group: str = "bettor-amounts-app") -> DataFrame:
+                group: str = "bettor-amounts-app", commits_dir: str | None = None) -> DataFrame:
     """Bets a consumer group has not read yet, resuming at its committed
     position per partition (from the start where it never committed).
 
-    The new positions (one past the last offset read) are recorded as
-    commits of the group in a commits folder under the work folder.
+    The new positions (one past the last offset read) are appended as
+    commits of the group to ``commits_dir`` (a new folder under the
+    checkpoint root by default).
     """
     positions = (tables.latest_commits(inputs.commits(spark, data_dir))
                  .where((F.col("group_id") == group) & (F.col("topic") == "bet")))
@@ -114,7 +115,8 @@ def unread_bets(spark: SparkSession, data_dir: str,
         F.lit(group).alias("group_id"), F.lit("bet").alias("topic"), "partition",
         "committed_offset", F.current_timestamp().alias("commit_time"),
         F.lit(None).cast("string").alias("member"))
-    new_positions.write.mode("append").parquet(session.work_dir(spark, f"commits-{group}"))
+    new_positions.write.mode("append").parquet(
+        commits_dir or session.work_dir(spark, f"commits-{group}"))
     return out
 
 

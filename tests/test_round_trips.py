@@ -74,3 +74,14 @@ def test_delivery_delay_quantiles_bounds(spark, data_dir):
         for q, v in ((0.5, r.p50_ms), (0.99, r.p99_ms)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_unread_bets_records_new_positions(spark, data_dir):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="commits-", dir=spark.conf.get("spark.checkpoint.dir"))
+    out = logs.unread_bets(spark, data_dir, commits_dir=f"{folder}/c")
+    ends = {r.partition: r.m + 1 for r in out.groupBy("partition").agg(F.max("offset").alias("m"))
+            .collect()}
+    commits = spark.read.parquet(f"{folder}/c").collect()
+    assert {r.partition: r.committed_offset for r in commits} == ends
+    assert {(r.group_id, r.topic) for r in commits} == {("bettor-amounts-app", "bet")}
