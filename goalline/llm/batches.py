@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` reads it inside a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def prepare(spark: SparkSession) -> None:
     """Check the shared folder and make this package importable in Python workers."""
     checkpoint_root(spark)
@@ -50,23 +55,25 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def append_columns(df: DataFrame, text: str, added: list[T.StructField],
-                   make: Callable[[], Callable[[list[str]], list[pa.Array]]]) -> DataFrame:
+                   make: Callable[[], Callable[..., list[pa.Array]]], beside: str | None = None) -> DataFrame:
     """``df`` with columns computed from the texts of one column, one row per row.
 
     ``make`` runs once in each task and gives the function from a list of texts
-    (null reads as empty) to the added columns.  An input column that has the
+    (null reads as empty) to the added columns.  With ``beside``, it also gets that
+    column's values, and the column itself is dropped.  An input column that has the
     name of an added one is replaced by it.
     """
-    names = {f.name.lower() for f in added}
+    names = {f.name.lower() for f in added} | {beside}
     kept = [c for c in df.columns if c.lower() not in names]
     schema = T.StructType([*df.select(*[F.col(f"`{c}`") for c in kept]).schema.fields, *added])
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("__text"))
+    source = df.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("__text"),
+                       *[F.col(beside).alias("__beside")] * bool(beside))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
             for part in slices(batch, "__text"):
-                columns = compute(part.column("__text").to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=[*kept, *(f.name for f in added)])
+                columns = compute(*[c.to_pylist() for c in part.columns[len(kept):]])
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *columns], names=[*kept, *(f.name for f in added)])
 
     return source.mapInArrow(run, schema)

@@ -1,0 +1,34 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from goalline.session import checkpoint_root
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of the edges ``a, b``; the component is its smallest node.
+
+    Alternates two steps until nothing changes: every node ties its larger
+    neighbours, then its smaller ones, to the smallest node it knows.  Minima
+    are combined before they are exchanged, so a node with very many neighbours
+    costs one row a task.  Each round is checkpointed.  Edges with a null end and
+    loops are ignored.
+    """
+    checkpoint_root(edges.sparkSession)
+    now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
+        "a <> b").distinct().checkpoint()
+    before = None
+    while (mark := now.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
+        before = mark
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        now = small.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+    roots = now.select(F.col("b").alias("node")).distinct()
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component")))

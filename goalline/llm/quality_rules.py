@@ -7,12 +7,10 @@ table, and a document's verdict compares its own shares with them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalline.llm.batches import prepare, read_table, stored
+from goalline.llm.batches import bound, prepare, read_table, stored
 
 #: Frequent function words of English, French, German and Spanish, counted where they stand between blanks.
 COMMON_WORDS = ["the", "of", "and", "to", "de", "la", "les", "et", "der", "die", "und", "das", "que", "el", "en"]
@@ -21,11 +19,6 @@ CHARACTER_CLASSES = [r"\p{Lu}", r"\p{Nd}", r"[#*$%&|<>]", r"[\p{P}&&[^#*$%&|<>]]
 WINDOW = 5
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, also where ``use`` reads it inside a lambda."""
-    return F.transform(F.array(value), use)[0]
-
-
 def words_of(text: Column) -> Column:
     """Runs of characters other than ASCII white space."""
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
