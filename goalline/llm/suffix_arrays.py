@@ -30,9 +30,9 @@ from goalline.llm.batches import append_columns, bound, prepare, read_table, sli
 #: Bytes of an anchor.
 ANCHOR = 48
 #: Contexts of one anchor in a shard; further ones go to shards of their own.
-SHARD_CONTEXTS = 4000
+SHARD_CONTEXTS = 2000
 #: Bytes of contexts that a shard gathers from many anchors.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 #: String starts that one pass over a text handles.
 PASS = 1 << 21
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -84,42 +84,46 @@ class Anchors:
         return np.column_stack([first + offset, size, hashed[anchor[first]].view(np.int64), whole.view(np.int64)])
 
 
-def suffix_array(text: np.ndarray, length: int) -> np.ndarray:
-    """Places of all suffixes in the order of their first ``length`` bytes or more."""
-    n = len(text)
+def words_at(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place as one number that sorts like them; zeros follow the end."""
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key = (key << np.uint64(8)) | padded[k:k + n]
-    order = np.argsort(key)
-    start = np.concatenate([[True], key[order[1:]] != key[order[:-1]]])
+    return np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(text)].copy().view(">u8").ravel().astype(np.uint64)
+
+
+def suffix_array(words: np.ndarray) -> np.ndarray:
+    """Places of all suffixes in their order."""
+    n = len(words)
+    order = np.argsort(words)
+    ranked = words[order]
+    start = np.concatenate([[True], ranked[1:] != ranked[:-1]])
     rank = np.zeros(n + 1, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(start, np.arange(n), 0))
     rank[n] = -1
+    tied = np.flatnonzero(~(start & np.append(start[1:], True)))
     known = 8
-    while True:
-        group = np.maximum.accumulate(np.where(start, np.arange(n), 0))
-        rank[order] = group
-        tied = np.flatnonzero(~(start & np.append(start[1:], True)))
-        if known >= length or not len(tied):
-            return order
+    while len(tied):
         suffixes = order[tied]
-        # Ranks are below 2**32, so a group and the rank of what follows fit one number.
-        pair = (group[tied] << 32) + rank[np.minimum(suffixes + known, n)] + 1
+        # Ranks are below 2**31, so the rank of a group and that of what follows fit one number.
+        pair = (rank[suffixes] << 32) + rank[np.minimum(suffixes + known, n)] + 1
         again = np.argsort(pair)
-        order[tied] = suffixes[again]
-        pair = pair[again]
-        start[tied[1:]] |= pair[1:] != pair[:-1]
+        suffixes, pair = suffixes[again], pair[again]
+        order[tied] = suffixes
+        new = np.concatenate([[True], pair[1:] != pair[:-1]])
+        rank[suffixes] = np.maximum.accumulate(np.where(new, tied, 0))
+        tied = tied[~(new & np.append(new[1:], True))]
         known *= 2
+    return order
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, length: int, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each place in ``order``, the prefix shared with the one before it, up to ``length``.
+def common_prefixes(words: np.ndarray, order: np.ndarray, length: int, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each place in ``order``, the prefix shared with the one before it, up to ``length`` and a word more.
 
     Follows each context from left to right, all contexts side by side: moving on
     by one byte shortens a common prefix by one at most.
     """
-    n = len(text)
-    padded = np.concatenate([text, np.zeros(length + 8, np.uint8)])
+    n = len(words)
+    padded = np.concatenate([words, np.zeros(length + 8, np.uint64)])
+    limits = np.array([1 << (8 * k) for k in range(8)], np.uint64)
     before = np.full(n, -1, np.int64)
     before[order[1:]] = order[:-1]
     shared = np.zeros(n, np.int64)
@@ -134,11 +138,10 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, length: int, starts: np
         h[other < 0] = 0
         going = np.flatnonzero((other >= 0) & (h < length))
         while len(going):
-            a, b = at[going] + h[going], other[going] + h[going]
-            same = (padded[a] == padded[b]) & (np.maximum(a, b) < n)
-            going = going[same]
-            h[going] += 1
-            going = going[h[going] < length]
+            differ = padded[at[going] + h[going]] ^ padded[other[going] + h[going]]
+            h[going] += 8 - np.searchsorted(limits, differ, "right")
+            going = going[(differ == 0) & (h[going] < length)]
+        h = np.minimum(h, n - np.maximum(at, other))
         shared[at] = h
         held[:live] = h
     return shared[order]
@@ -151,8 +154,9 @@ class Shard:
         self.sizes = np.fromiter(map(len, contexts), np.int64, len(contexts))
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.text, self.length = np.frombuffer(b"".join(contexts), np.uint8), length
-        order = suffix_array(self.text, length)
-        prefix = common_prefixes(self.text, order, length, self.starts, self.sizes)
+        words = words_at(self.text)
+        order = suffix_array(words)
+        prefix = common_prefixes(words, order, length, self.starts, self.sizes)
         # Strings belong to the context in which they start and end; the other suffixes only help to sort.
         own = np.zeros(len(self.text), np.int64)
         strings = self.sizes - length + 1
