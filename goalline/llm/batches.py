@@ -67,7 +67,7 @@ def append_columns(df: DataFrame, text: str, added: list[T.StructField],
     kept = [c for c in df.columns if c.lower() not in names]
     schema = T.StructType([*df.select(*[F.col(f"`{c}`") for c in kept]).schema.fields, *added])
     source = df.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("__text"),
-                       *[F.col(beside).alias("__beside")] * bool(beside))
+                       *([F.col(beside).alias("__beside")] if beside else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
