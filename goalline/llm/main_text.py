@@ -26,8 +26,9 @@ def features(block: Block) -> set[str]:
     """Names of what holds for a block."""
     n = len(block.text)
     words = block.text.count(" ") + 1
-    own = [p for p in block.path if p[0] != "."]
-    return {"any", *block.path, f"in {own[-1] if own else ''}", f"words {min(words.bit_length(), 7)}",
+    path = [p for p in block.path if p not in ("html", "body")]  # some pages leave them out
+    own = [p for p in path if p[0] != "."]
+    return {"any", *path, f"in {own[-1] if own else ''}", f"words {min(words.bit_length(), 7)}",
             f"linked {4 * min(block.linked, n) // n}", f"ends {block.text[-1] in '.!?:;'}"}
 
 
@@ -80,14 +81,14 @@ class Chain:
                 self.follows[a][b] += rate * moves[a][b]
 
 
-def train(pages: list[tuple[str, list[int]]], rounds: int = 6) -> Chain:
+def train(pages: list[tuple[str, list[int]]], rounds: int = 10) -> Chain:
     """Learn from pages and the labels of their blocks."""
     chain = Chain()
     known = [([features(b) for b in leaf_blocks(page)], labels) for page, labels in pages]
     for k in range(rounds):
         for blocks, labels in known:
             if blocks:
-                chain.learn(blocks, labels, 0.1 / (1 + k))
+                chain.learn(blocks, labels, 0.2 / (1 + k / 2))
     chain.weight = dict(chain.weight)
     return chain
 

@@ -42,6 +42,10 @@ def share_out(budget: float, weights: list[float], limits: list[float]) -> list[
     return shares
 
 
+def _has_weight(path: tuple, weights: dict[tuple, float]) -> bool:
+    return all(weights.get(path[:k], 1) > 0 for k in range(1, len(path) + 1))
+
+
 def leaf_budgets(leaves: dict[tuple, float], weights: dict[tuple, float], budget: float, epochs: float) -> dict[tuple, float]:
     """Tokens that each leaf gives, from the tokens it holds.
 
@@ -51,7 +55,7 @@ def leaf_budgets(leaves: dict[tuple, float], weights: dict[tuple, float], budget
     limits: dict[tuple, float] = defaultdict(float)
     children: dict[tuple, set] = defaultdict(set)
     for path, tokens in leaves.items():
-        if all(weights.get(path[:k], 1) > 0 for k in range(1, len(path) + 1)):
+        if _has_weight(path, weights):
             for k in range(len(path) + 1):
                 limits[path[:k]] += tokens * epochs
                 if k:
@@ -94,8 +98,14 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple, float],
                        F.xxhash64(whole).alias("key"), tokens.cast("long").alias("tokens"))
     held = {tuple(r["leaf"]): r["tokens"] for r in rows.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).collect()}
     wanted = leaf_budgets(held, weights, sum(held.values()) * budget_share, epochs)
-    plan = [(*path, e, wanted[path] - e * held[path]) for path in held for e in range(epochs)
-            if wanted[path] - e * held[path] > 0]
+    plan = []
+    for path, tokens_held in held.items():
+        for e in range(epochs):
+            left = wanted[path] - e * tokens_held
+            if left >= tokens_held * (1 - 1e-9) and (tokens_held or not e and _has_weight(path, weights)):
+                plan.append((*path, e, float("inf")))  # a whole epoch, with the documents that hold no token
+            elif left > 0:
+                plan.append((*path, e, left))
     fields = ", ".join([f"`{n}` string" for n in levels])
     budgets = spark.createDataFrame(pd.DataFrame(plan).astype(object).values.tolist() if plan else [],
                                     f"{fields}, mix_epoch int, budget double").select(
