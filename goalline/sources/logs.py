@@ -25,6 +25,7 @@ _JSON_OPTS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": schemas.CORRUPT,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 
@@ -85,6 +86,19 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _nothing_follows(text: Column) -> Column:
+    """Whether a text that begins with a JSON object holds nothing else.
+
+    Parsers stop at the end of the object.  If its only closing brace ends the
+    text, nothing can follow; else the text must parse both as the one item of an
+    array and as a member of an object, which no trailing text allows.
+    """
+    trimmed = F.rtrim(text)
+    return F.when(F.instr(trimmed, "}") == F.length(trimmed), True).otherwise(F.coalesce(
+        (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"o":'), text, F.lit("}"))).isNotNull(), F.lit(False)))
+
+
 def _parse_once(log: DataFrame, parsed: Column, name: str) -> DataFrame:
     """The envelope plus one parsed column, evaluated once per row.
 
@@ -110,8 +124,8 @@ def _reason(value: Column, parsed_ok: Column, fields_ok: Column) -> Column:
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(F.octet_length(value) == 0, F.lit("empty"))
             .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-            .when(parsed_ok & fields_ok, F.lit(None).cast("string"))
-            .when(~is_object, F.lit("bad_json"))
+            .when(parsed_ok & fields_ok & _nothing_follows(text), F.lit(None).cast("string"))
+            .when(~is_object | ~_nothing_follows(text), F.lit("bad_json"))
             .otherwise(F.lit("bad_field")))
 
 

@@ -45,15 +45,17 @@ def write_log_folder(spark: SparkSession, records: DataFrame, topic: str,
     """Write records as a keyed log folder split by partition.
 
     ``records`` has key, value, partition, offset, and optionally timestamp
-    (or log_time) and other columns kept beside the envelope.  Rows are
-    sorted by offset within each partition folder.
+    (or log_time) and other columns kept beside the envelope.  Ranges of
+    offsets are written by tasks of their own, so a large partition has several
+    files, each sorted by offset.
     """
     ts = "timestamp" if "timestamp" in records.columns else "log_time"
     extra = [c for c in records.columns
              if c not in ("key", "value", "partition", "offset", "timestamp", "log_time")]
     out = records.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
                          F.col(ts).cast("timestamp").alias("timestamp"), *extra)
-    (out.repartition("partition").sortWithinPartitions("partition", "offset")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (out.repartitionByRange(tasks, "partition", "offset").sortWithinPartitions("partition", "offset")
      .write.mode("overwrite").partitionBy("partition").parquet(path))
     return spark.read.parquet(path)
 

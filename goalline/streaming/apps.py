@@ -6,9 +6,9 @@ and writes a topic: per-record outputs through the exactly-once file sink,
 tables as changelogs written batch by batch with ``foreachBatch``.  A rerun
 with the same checkpoint resumes where the last one stopped.
 
-Dump copies are removed with ``dropDuplicatesWithinWatermark`` on the record
-identity; copies share their timestamps, so the watermark bounds that state
-without letting a copy through.
+Dump copies are removed by record identity, however far apart they arrive: the
+identities seen stay in the query's state store on disk, and no record counts
+as late.
 """
 
 from __future__ import annotations
@@ -21,17 +21,12 @@ from pyspark.sql import functions as F
 
 from goalline import schemas
 from goalline.session import ship_package
-from goalline.functions.columns import bet_gain, bet_key, long_to_bytes
+from goalline.functions.columns import bet_gain, bet_key
 from goalline.operators import betting
 from goalline.sources import logs, sinks
 from goalline.streaming import state
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# How far log time may run out of order across partitions before a record
-# counts as late for copy removal.
-COPY_DELAY = "1 hour"
-# Payload-time lateness the fraud join accepts.
-FRAUD_LATENESS = "7 days"
 
 
 def use_rocksdb(spark: SparkSession) -> None:
@@ -81,23 +76,21 @@ def _start(spark: SparkSession, writer, path: str | None = None):
 
 # ---------------------------------------------------------------- decoding
 
-def stream_bets(log: DataFrame, watermark: str = "log_time",
-                delay: str = COPY_DELAY) -> DataFrame:
-    """Valid bets of a streaming log, copies removed.
+def stream_bets(log: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Valid bets of a streaming log, copies removed, with ``event_time``.
 
-    ``watermark`` is ``log_time`` (record time) or ``event_time`` (payload
-    time, added as a column); the same column then serves later stateful
-    steps such as a time-range join.
+    With ``lateness``, payload time carries a watermark for later steps that
+    need one, such as timers or windows; removing copies needs none.
     """
     bets = logs.classify_bets(log).where(F.col("reason").isNull()).select(
         "topic", *schemas.BET_COLUMNS)
-    if watermark == "event_time":
-        # Spark's first watermark counts rows at the epoch as late; a bet
-        # without payload time (0) is kept by clamping only this column.
-        bets = bets.withColumn("event_time",
-                               F.timestamp_millis(F.greatest("timestamp", F.lit(1).cast("bigint"))))
-    return (bets.withWatermark(watermark, delay)
-            .dropDuplicatesWithinWatermark(logs.RECORD_ID).drop("topic"))
+    # Spark's first watermark counts rows at the epoch as late; a bet without
+    # payload time (0) is kept by clamping only this column.
+    bets = bets.withColumn("event_time",
+                           F.timestamp_millis(F.greatest("timestamp", F.lit(1).cast("bigint"))))
+    if lateness:
+        bets = bets.withWatermark("event_time", lateness)
+    return bets.dropDuplicates(logs.RECORD_ID).drop("topic")
 
 
 def stream_scores(log: DataFrame) -> DataFrame:
@@ -115,8 +108,7 @@ def gain_app(log: DataFrame, out: str, checkpoint: str, once: bool = True):
     c = logs.classify_bets(log).select(
         "key", "topic", "partition", "offset", "log_time", "amount", "odds", "reason")
     checked = logs.fail_on_invalid(c)
-    rows = (checked.withWatermark("log_time", COPY_DELAY)
-            .dropDuplicatesWithinWatermark(logs.RECORD_ID)
+    rows = (checked.dropDuplicates(logs.RECORD_ID)
             .select("key", F.encode(bet_gain().cast("string"), "UTF-8").alias("value"),
                     F.col("partition").alias("input_partition"),
                     F.col("offset").alias("input_offset")))
@@ -205,22 +197,24 @@ def goal_events_app(score_log: DataFrame, out: str, checkpoint: str, once: bool
 
 
 def fraud_stream(bet_log: DataFrame, score_log: DataFrame, window_ms: int = 1000,
-                 lateness: str = FRAUD_LATENESS) -> DataFrame:
+                 lateness: str | None = None) -> DataFrame:
     """Stream-stream join of bets on a team with goals of that team scored
     0..window_ms after the bet (payload times), in any arrival order.
 
-    Both sides are watermarked on payload time, so join state is evicted
-    once the watermark passes; bets without a payload time are late.
+    Without ``lateness`` both sides stay in the join's state and every pair is
+    found.  With it, payload time is watermarked and state behind it is dropped;
+    bets without a payload time are then late.
     """
-    bets = betting.drop_draws(stream_bets(bet_log, "event_time", lateness)).select(
+    bets = betting.drop_draws(stream_bets(bet_log, lateness)).select(
         "bettor", "match", "outcome", "amount", "odds", "partition", "offset",
         F.col("timestamp").alias("bet_ms"), F.col("event_time").alias("bet_time"))
     goals = (goal_stream(stream_scores(score_log))
              .select(F.col("match").alias("g_match"), F.col("outcome").alias("g_outcome"),
                      F.col("timestamp").alias("goal_ms"),
                      F.timestamp_millis("timestamp").alias("goal_time"),
-                     F.col("offset").alias("goal_offset"))
-             .withWatermark("goal_time", lateness))
+                     F.col("offset").alias("goal_offset")))
+    if lateness:
+        goals = goals.withWatermark("goal_time", lateness)
     cond = ((F.col("match") == F.col("g_match")) & (F.col("outcome") == F.col("g_outcome"))
             & (F.col("goal_time") >= F.col("bet_time"))
             & (F.col("goal_time") <= F.col("bet_time") + F.expr(f"INTERVAL {window_ms} MILLISECONDS")))
@@ -233,10 +227,10 @@ def fraud_stream(bet_log: DataFrame, score_log: DataFrame, window_ms: int = 1000
 
 
 def fraud_topic_app(bet_log: DataFrame, score_log: DataFrame, out: str, checkpoint: str,
-                    keyed_by: str = "bettor", once: bool = True):
+                    keyed_by: str = "bettor", once: bool = True, lateness: str | None = None):
     """Suspicious bets as a topic of JSON alerts keyed by bettor (the betting
     app) or by match:outcome (the windowed-join app)."""
-    f = fraud_stream(bet_log, score_log)
+    f = fraud_stream(bet_log, score_log, lateness=lateness)
     recs = sinks.fraud_records(f, keyed_by)
     w = recs.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return _start(bet_log.sparkSession, _trigger(w, once), out)
@@ -327,7 +321,7 @@ def hourly_ticks_app(log: DataFrame, out: str, checkpoint: str,
     therefore needs a later record (on any match) to release its last ticks.
     """
     use_rocksdb(log.sparkSession)
-    bets = stream_bets(log, "event_time", lateness).select(
+    bets = stream_bets(log, lateness).select(
         "match", "amount", "timestamp", "event_time")
     ticks = bets.groupBy("match").transformWithStateInPandas(
         statefulProcessor=state.HourlyTicker(), outputStructType=state.TICK_OUT,
@@ -347,7 +341,7 @@ def retained_windows_app(log: DataFrame, out: str, checkpoint: str, size: str =
     (append mode).  Spark moves the watermark between micro-batches, so
     lateness is judged per batch; the query's progress reports the rows
     dropped (``numRowsDroppedByWatermark``)."""
-    bets = stream_bets(log, "event_time", retention)
+    bets = stream_bets(log, retention)
     totals = (bets.groupBy("match", F.window("event_time", size).alias("w"))
               .agg(F.count(F.lit(1)).alias("bets"), F.sum("amount").alias("stake"))
               .select("match", F.col("w.start").alias("window_start"),
@@ -366,7 +360,7 @@ def asof_app(bet_log: DataFrame, score_log: DataFrame, out: str, checkpoint: str
     is emitted once the watermark passes it.
     """
     use_rocksdb(bet_log.sparkSession)
-    bets = stream_bets(bet_log, "event_time", lateness).select(
+    bets = stream_bets(bet_log, lateness).select(
         "match", F.lit(0).alias("kind"), F.col("timestamp").alias("t"), "partition", "offset",
         F.lit(None).cast("int").alias("home"), F.lit(None).cast("int").alias("away"),
         F.lit(False).alias("is_delete"), "bettor", "outcome", "amount", "event_time")
