@@ -3,9 +3,11 @@
 N-grams are ordered by their hash, and that order is cut into fragments.
 
 1. Documents with the same set of n-grams become one.
-2. Two sets that are similar enough differ in few n-grams.  With more fragments
-   than that, at least one fragment is equal in both, so documents are grouped
-   by the content of their fragments.  No similar pair is lost.
+2. Two sets that are similar enough differ in few n-grams, and so in few
+   fragments.  If each document keeps one fragment more than that, the rarest it
+   has, two similar ones keep at least one in common.  Documents are grouped by
+   the fragments they keep: no similar pair is lost, and passages that many
+   documents share seldom bring them together.
 3. Groups that touch form families.  Families are compared in blocks: overlaps
    are counted fragment by fragment and summed for each pair, and a block
    returns the edges that keep its linked documents together, not all its pairs.
@@ -14,6 +16,7 @@ N-grams are ordered by their hash, and that order is cut into fragments.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +38,11 @@ BLOCK = 256
 FRAGMENTS = 8
 #: Sizes of sets are handled in bands, each this much wider than the one before.
 BAND = 1.5
+#: Fragments of a set for each one that it must keep; the others, the most frequent ones, go.
+SPARE = 1.4
+#: Counters for the frequency of fragments, and the slices in which they are summed.
+COUNTERS, COUNTER_SLICES = 1 << 24, 64
+COUNTER_SHIFT = np.uint64(64 - 24)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,32 +76,84 @@ class Grams:
         return np.unique(_mixed(gram + np.uint64(n)))
 
 
-def fragment_keys(grams: np.ndarray, same: int, of: int) -> np.ndarray:
-    """Hashes of the fragments by which a set meets every other set of similarity ``same / of`` or more.
+def bands(n: int, same: int, of: int) -> list[tuple[int, int, int]]:
+    """For a set of ``n``: each band it takes part in, the band's number of fragments, and how many of them to keep.
 
-    A set is cut for the band of its own size and, if a similar smaller set may
-    lie in the band below, for that band too.
+    A pair belongs to the band of its smaller set, so a set takes part in its own
+    band and in those where a similar smaller set may lie.  It keeps one fragment
+    more than any partner there can differ in.
     """
-    n, keys = len(grams), []
     if not n:
-        return np.zeros(0, np.uint64)
-    top = int(np.log(n + 0.5) / np.log(BAND))
-    low = int(np.log(max(1, -(-n * same // of)) + 0.5) / np.log(BAND))
+        return []
+    own, low = (int(np.log(m + 0.5) / np.log(BAND)) for m in (n, max(1, -(-n * same // of))))
+    result = []
+    for band in range(low, own + 1):
+        top = int(BAND ** (band + 1))
+        most = top * (of - same) // same
+        differ = n * (of - same) // same if band == own else (n + top) * (of - same) // (of + same)
+        if most:  # otherwise only equal sets are similar
+            result.append((band, int((most + 1) * SPARE) + 1, differ + 1))
+    return result
+
+
+def fragment_keys(grams: np.ndarray, same: int, of: int) -> np.ndarray:
+    """Hashes of all fragments of a set, band after band."""
+    keys = [np.zeros(0, np.uint64)]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(grams + ODD))])
-    for band in range(low, top + 1):
-        differ = int(BAND ** (band + 1)) * (of - same) // same
-        if not differ:
-            continue
-        spare = -(-(differ + 1) // 8)
-        count = differ + 1 + spare
+    for band, count, _ in bands(len(grams), same, of):
         cuts = np.array([(i << 64) // count for i in range(1, count)], np.uint64)
-        edges = np.concatenate([[0], np.searchsorted(grams, cuts), [n]])
-        filled = np.diff(edges) > 0
-        if count - filled.sum() > spare:  # all equal fragments might be empty ones
-            filled[:] = True
-        place = np.flatnonzero(filled)
-        keys.append(_mixed(sums[edges[place + 1]] - sums[edges[place]] + _mixed(place.astype(np.uint64) + np.uint64(band << 32))))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        edges = np.concatenate([[0], np.searchsorted(grams, cuts), [len(grams)]])
+        place = np.arange(count, dtype=np.uint64) + np.uint64(band << 32)
+        keys.append(_mixed(sums[edges[1:]] - sums[edges[:-1]] + _mixed(place)))
+    return np.concatenate(keys)
+
+
+def rarest(keys: np.ndarray, n: int, same: int, of: int, seen: np.ndarray) -> np.ndarray:
+    """The fragments to keep of a set of ``n``: in each band those that the fewest documents have.
+
+    All documents rank fragments alike, so two similar sets keep at least one
+    fragment in common.
+    """
+    kept, start = [np.zeros(0, np.uint64)], 0
+    for _, count, keep in bands(n, same, of):
+        part = keys[start:start + count]
+        kept.append(part[np.lexsort((part, seen[part >> COUNTER_SHIFT]))[:keep]])
+        start += count
+    return np.concatenate(kept)
+
+
+def fragment_counts(profiles: DataFrame) -> np.ndarray:
+    """How often fragments occur in all documents, in a table of counters of fixed size.
+
+    Fragments that share a counter look more frequent than they are, which only costs time.
+    """
+    width = COUNTERS // COUNTER_SLICES
+    most = np.iinfo(np.uint16).max
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(COUNTERS, np.uint16)
+        for batch in batches:
+            keys = batch.column(0).flatten().to_numpy().view(np.uint64)
+            at, times = np.unique(keys >> COUNTER_SHIFT, return_counts=True)
+            seen[at] = np.minimum(seen[at] + times, most)
+        for i, part in enumerate(seen.reshape(COUNTER_SLICES, width)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "seen": [zlib.compress(part.tobytes(), 1)]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, part in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                more = np.frombuffer(zlib.decompress(part), np.uint16)
+                total[i] = np.minimum(total.get(i, np.zeros(width, np.int64)) + more, most)
+        for i, part in total.items():
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "seen": [part.astype(np.uint16).tobytes()]})
+
+    fields = "slice int, seen binary"
+    result = np.zeros((COUNTER_SLICES, width), np.uint16)
+    for row in profiles.select("keys").mapInArrow(tally, fields).repartition("slice").mapInArrow(add, fields).collect():
+        result[row["slice"]] = np.frombuffer(row["seen"], np.uint16)
+    return result.ravel()
 
 
 def overlaps(grams: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -163,7 +223,16 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
     fields.append(T.StructField("keys", T.ArrayType(T.LongType())))
     profiles = stored(append_columns(source, "text", fields, profile).drop("text"), "ngram-profiles")
     content = ["n_shingles", "set_a", "set_b"]
-    one_each = profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*content).agg(
+    shared = spark.sparkContext.broadcast(fragment_counts(profiles))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [rarest(k.values.to_numpy().view(np.uint64), size, same, of, shared.value).view(np.int64)
+                    for k, size in zip(batch.column("keys"), batch.column("n_shingles").to_pylist(), strict=True)]
+            at = batch.schema.get_field_index("keys")
+            yield batch.set_column(at, "keys", pa.array(keys, pa.list_(pa.int64())))
+
+    one_each = profiles.mapInArrow(keep, profiles.schema).where("n_shingles > 0 and doc_id is not null").groupBy(*content).agg(
         F.min("doc_id").alias("first_id"), F.min_by("keys", "doc_id").alias("keys"))
     meeting = one_each.select("first_id", F.explode("keys").alias("key"))
     leader = F.min("first_id").over(Window.partitionBy("key").orderBy("first_id"))

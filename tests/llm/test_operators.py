@@ -94,6 +94,21 @@ def test_similar_documents(docs, empty, texts, n, same, of):
     assert ngram_join.ngram_components(empty, n, same, of).count() == 0
 
 
+@pytest.mark.parametrize("same, of", [(90, 100), (8, 10)])
+def test_similar_sets_keep_a_common_fragment(same, of):
+    random = np.random.default_rng(3)
+    seen = random.integers(0, 5, ngram_join.COUNTERS).astype(np.uint16)
+    for n in [*range(1, 60), 200, 1000, 5000]:
+        for _ in range(10):
+            both = random.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2)
+            spare = n * (of - same) // same  # as many other n-grams as two similar sets may have
+            left = random.integers(0, spare + 1)
+            more = random.integers(0, 1 << 63, spare).astype(np.uint64) * np.uint64(2)
+            sets = [np.unique(np.concatenate([both, m])) for m in (more[:left], more[left:])]
+            kept = [ngram_join.rarest(ngram_join.fragment_keys(s, same, of), len(s), same, of, seen) for s in sets]
+            assert np.array_equal(*sets) or np.intersect1d(*kept).size
+
+
 def test_a_family_of_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 4)
     words = _prose(5, 200).split()
