@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,11 +58,14 @@ def consumer_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
                     F.coalesce(F.col("lag"), F.lit(0)).cast("bigint").alias("lag")))
 
 
-def unread_from(rows: DataFrame, positions: DataFrame) -> DataFrame:
-    """Rows at or after their partition's position; all rows of a partition
-    without a position."""
-    pos, _ = bounded_broadcast(
-        positions.select("partition", F.col("committed_offset").alias("_from")))
-    return (rows.join(pos, on="partition", how="left")
-            .where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from")))
-            .drop("_from"))
+def unread_from(log: DataFrame, positions: Mapping[int, int]) -> DataFrame:
+    """Records of a log at or after their partition's position; all records of a
+    partition without one.
+
+    Positions are one number a partition, so they become a plain filter, which
+    reaches the scan.
+    """
+    unread = ~F.col("partition").isin(list(positions))
+    for partition, start in sorted(positions.items()):
+        unread |= (F.col("partition") == partition) & (F.col("offset") >= start)
+    return log.where(unread)

@@ -43,14 +43,13 @@ def _totalling(spark, data_dir):
     work = session.work_dir(spark, "totalling-app")
     bets, _ = _logs(spark, data_dir)
     apps.run(apps.totalling_app(bets, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out"), f"{work}/checkpoint"
+    return apps.read_running_totals(spark, f"{work}/out"), f"{work}/checkpoint"
 
 
 def totalling_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totalling app's keyed state, read from its checkpoint after a full run."""
     _, checkpoint = _totalling(spark, data_dir)
-    st = apps.read_state(spark, checkpoint, state.TOTALLING_STORE)
-    return st.select(F.col("key.key").alias("key"), F.col("value.total").alias("total"))
+    return apps.read_stored_totals(spark, checkpoint)
 
 
 def _table_topic(spark, data_dir, by):

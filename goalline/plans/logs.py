@@ -9,7 +9,9 @@ from goalline import session
 from goalline.functions.columns import utc_date_of_ms
 from goalline.operators import betting, logstats, ordered, sketches, tables
 from goalline.plans import inputs
-from goalline.sources import logs, sinks
+from goalline.sources import landing, logs, sinks
+
+COMMIT_COLUMNS = ["group_id", "topic", "partition", "committed_offset", "commit_time"]
 
 
 def read_bets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,20 +104,21 @@ def unread_bets(spark: SparkSession, data_dir: str,
     """Bets a consumer group has not read yet, resuming at its committed
     position per partition (from the start where it never committed).
 
-    The new positions (one past the last offset read) are appended as
-    commits of the group to ``commits_dir`` (a new folder under the
-    checkpoint root by default).
+    The new positions (one past the last record read, valid or not) are
+    appended as commits of the group to ``commits_dir``, a new folder under the
+    checkpoint root by default.  A later run given that folder starts there.
     """
-    positions = (tables.latest_commits(inputs.commits(spark, data_dir))
-                 .where((F.col("group_id") == group) & (F.col("topic") == "bet")))
-    unread = tables.unread_from(inputs.bets(spark, data_dir), positions)
-    out = sinks.write_table(spark, unread, session.work_dir(spark, f"unread-{group}"))
-    new_positions = out.groupBy("partition").agg(
-        (F.max("offset") + 1).alias("committed_offset")).select(
+    commits = inputs.commits(spark, data_dir).select(*COMMIT_COLUMNS)
+    if commits_dir and landing.table_exists(spark, commits_dir):
+        commits = commits.unionByName(spark.read.parquet(commits_dir).select(*COMMIT_COLUMNS))
+    positions = tables.latest_commits(
+        commits.where((F.col("group_id") == group) & (F.col("topic") == "bet")))
+    log = tables.unread_from(inputs.bet_log(spark, data_dir),
+                             {r.partition: r.committed_offset for r in positions.collect()})
+    out = sinks.write_table(spark, logs.decode_bets(log), session.work_dir(spark, f"unread-{group}"))
+    log.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
         F.lit(group).alias("group_id"), F.lit("bet").alias("topic"), "partition",
-        "committed_offset", F.current_timestamp().alias("commit_time"),
-        F.lit(None).cast("string").alias("member"))
-    new_positions.write.mode("append").parquet(
+        "committed_offset", F.current_timestamp().alias("commit_time")).write.mode("append").parquet(
         commits_dir or session.work_dir(spark, f"commits-{group}"))
     return out
 

@@ -17,7 +17,8 @@ from goalline.sources import logs
 IDENTITY = ["partition", "offset"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds a table; any other failure to read it is raised."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -36,7 +37,7 @@ def merge_bets(spark: SparkSession, log_slice: DataFrame, bets_path: str,
     new_bets = logs.decode_bets(log_slice)
     new_bad = logs.rejected_records(classified)
     for rows, path in ((new_bets, bets_path), (new_bad, quarantine_path)):
-        if _exists(spark, path):
+        if table_exists(spark, path):
             have = spark.read.parquet(path).select(*IDENTITY)
             rows = rows.join(have, on=IDENTITY, how="left_anti")
         rows.write.mode("append").parquet(path)

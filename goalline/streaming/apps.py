@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goalline import schemas
@@ -117,18 +117,43 @@ def gain_app(log: DataFrame, out: str, checkpoint: str, once: bool = True):
 
 
 def totalling_app(log: DataFrame, out: str, checkpoint: str, once: bool = True):
-    """Counting app: each bet's key total of payout so far, the totals kept in
-    the keyed state ``totalling-store``."""
+    """Counting app: each bet's total of payout so far per key and log
+    partition, kept in the keyed state ``totalling-store``.
+
+    :func:`read_running_totals` reads the totals per key from its output.
+    """
     use_rocksdb(log.sparkSession)
     g = stream_bets(log).select("partition", "offset", bet_key().alias("key"),
                                 bet_gain().alias("gain"))
-    totals = g.groupBy("key").transformWithStateInPandas(
+    totals = g.groupBy("key", "partition").transformWithStateInPandas(
         statefulProcessor=state.RunningTotal(), outputStructType=state.RUNNING_TOTAL_OUT,
         outputMode="Append", timeMode="None")
     w = totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return _start(log.sparkSession, _trigger(w, once), out)
 
 
+def read_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The counting app's output with ``running_total``: the key's total up to
+    each bet in (partition, offset) order.
+
+    A key that occurs in several partitions adds what its lower ones hold, so
+    the totals do not depend on the batches in which partitions arrived.
+    """
+    rows = spark.read.parquet(folder)
+    below = Window.partitionBy("key").orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    held = (rows.groupBy("key", "partition").agg(F.sum("gain").alias("_held"))
+            .select("key", "partition", F.sum("_held").over(below).alias("_below")).where("_below is not null"))
+    return rows.join(held, ["key", "partition"], "left").select(
+        "partition", "offset", "key", "gain",
+        (F.col("partition_total") + F.coalesce("_below", F.lit(0))).alias("running_total"))
+
+
+def read_stored_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The total of each key in the counting app's state."""
+    stored = read_state(spark, checkpoint, state.TOTALLING_STORE)
+    return stored.groupBy(F.col("key.key").alias("key")).agg(F.sum("value.total").alias("total"))
+
+
 def changelog_writer(path: str, key_col: str, value: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function writing each batch's changed rows to
     ``path/batch_id=N``.  Overwriting its own folder makes a retried batch

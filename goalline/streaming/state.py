@@ -20,7 +20,7 @@ TOTALLING_STORE = "totalling-store"
 RUNNING_TOTAL_OUT = StructType([
     StructField("partition", IntegerType()), StructField("offset", LongType()),
     StructField("key", StringType()), StructField("gain", LongType()),
-    StructField("running_total", LongType()),
+    StructField("partition_total", LongType()),
 ])
 
 GOAL_OUT = StructType([
@@ -36,23 +36,24 @@ def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 
 class RunningTotal(StatefulProcessor):
-    """Per key, emit each record's total so far in (partition, offset) order.
+    """Per key and log partition, emit each record's total so far in offset order.
 
-    The total is kept in a value state named ``totalling-store``.
+    The total is kept in a value state named ``totalling-store``.  A log only
+    orders records within a partition, so partitions are totalled apart.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.total = handle.getValueState(TOTALLING_STORE, "total bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _concat(rows).sort_values(["partition", "offset"], kind="stable")
+        df = _concat(rows).sort_values("offset", kind="stable")
         base = int(self.total.get()[0]) if self.total.exists() else 0
         running = df["gain"].astype("int64").cumsum() + base
         self.total.update((int(running.iloc[-1]),))
         yield pd.DataFrame({"partition": df["partition"].astype("int32"),
                             "offset": df["offset"].astype("int64"),
                             "key": key[0], "gain": df["gain"].astype("int64"),
-                            "running_total": running.astype("int64")})
+                            "partition_total": running.astype("int64")})
 
     def close(self) -> None:
         pass

@@ -4,6 +4,7 @@ decoders accept one JSON object and nothing more."""
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from goalline import session
@@ -48,6 +49,21 @@ def test_fraud_app_is_complete(spark, by_partition):
     assert rows(spark.read.parquet(f"{work}/frauds").select("key", "value")) == rows(want)
 
 
+@pytest.mark.parametrize("batches", [1, 4])
+def test_running_totals_do_not_depend_on_batches(spark, data_root, batches):
+    data = os.path.join(data_root, "odd")
+    work = session.work_dir(spark, "log-time")
+    log = spark.read.parquet(f"{data}/bet_log.parquet").withColumn(
+        "_batch", F.ntile(batches).over(Window.orderBy("timestamp", "partition", "offset")))
+    for i in range(1, batches + 1):
+        log.where(F.col("_batch") == i).drop("_batch").coalesce(1).write.mode("append").parquet(f"{work}/bet_log")
+    apps.run(apps.totalling_app(_stream(spark, work, "bet_log"), f"{work}/out", f"{work}/ck"))
+    want = betting.running_gain_total(spark, data)
+    assert rows(apps.read_running_totals(spark, f"{work}/out")) == rows(want)
+    stored = apps.read_stored_totals(spark, f"{work}/ck")
+    assert rows(stored) == rows(want.groupBy("key").agg(F.sum("gain")))
+
+
 @pytest.mark.parametrize("change, reason", [
     ("{}", None), ("{}  ", None), ("{} xyz", "bad_json"), ("{}{}", "bad_json"), ("{}] [{}", "bad_json"),
     ("{}, \"x\": {}", "bad_json"), ("{}}} x", "bad_json"), ("{}\0", "bad_json"), ("single", "bad_json")])

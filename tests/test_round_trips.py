@@ -4,9 +4,12 @@ re-keyed log keeps each bettor's order, totals survive encoding."""
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from goalline.plans import apps, betting, logs
+from goalline import session
+from goalline.operators import tables
+from goalline.plans import apps, betting, inputs, logs
 from goalline.sources import logs as logsrc
 from tests.helpers import rows
+from tests.logs_builder import bet, bet_log
 
 FIELDS = ["bettor", "match", "outcome", "amount", "odds", "timestamp"]
 
@@ -76,12 +79,26 @@ def test_delivery_delay_quantiles_bounds(spark, data_dir):
             assert ranks and any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
 
 
-def test_unread_bets_records_new_positions(spark, data_dir):
-    import tempfile
-    folder = tempfile.mkdtemp(prefix="commits-", dir=spark.conf.get("spark.checkpoint.dir"))
-    out = logs.unread_bets(spark, data_dir, commits_dir=f"{folder}/c")
-    ends = {r.partition: r.m + 1 for r in out.groupBy("partition").agg(F.max("offset").alias("m"))
-            .collect()}
-    commits = spark.read.parquet(f"{folder}/c").collect()
-    assert {r.partition: r.committed_offset for r in commits} == ends
-    assert {(r.group_id, r.topic) for r in commits} == {("bettor-amounts-app", "bet")}
+def test_unread_bets_continues_where_it_stopped(spark, data_dir):
+    folder = session.work_dir(spark, "commits")
+    first = logs.unread_bets(spark, data_dir, commits_dir=folder)
+    assert first.count()
+    ends = inputs.bet_log(spark, data_dir).groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+    assert rows(spark.read.parquet(folder).select("partition", "committed_offset")) == rows(ends)
+    assert not logs.unread_bets(spark, data_dir, commits_dir=folder).count()
+
+
+def test_unread_bets_passes_bad_records_at_the_end(spark):
+    # Made-up log whose last records cannot be decoded.
+    folder = session.work_dir(spark, "bad-end")
+    bet_log(spark, [bet("x", "A-B", "H", 1), None, None]).write.parquet(f"{folder}/bet_log.parquet")
+    spark.createDataFrame([], "group_id string, topic string, partition int, committed_offset long, "
+                          "commit_time timestamp").write.parquet(f"{folder}/offset_commits.parquet")
+    assert logs.unread_bets(spark, folder, commits_dir=f"{folder}/commits").count() == 1
+    assert [r.committed_offset for r in spark.read.parquet(f"{folder}/commits").collect()] == [3]
+
+
+def test_unread_positions_reach_the_scan(spark, data_dir, capsys):
+    tables.unread_from(inputs.bet_log(spark, data_dir), {0: 5, 1: 7}).explain()
+    pushed = capsys.readouterr().out.split("PushedFilters:")[1]
+    assert "GreaterThanOrEqual(offset,5)" in pushed.splitlines()[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from goalline.operators import betting, goals, ordered
 from goalline.plans.matches import find_frauds
 from goalline.sources import logs
-from goalline.streaming import apps, state
+from goalline.streaming import apps
 from tests.logs_builder import T, bet, bet_log, score, score_log
 
 
@@ -47,13 +47,12 @@ def test_totalling_survives_restart(spark):
                   f"{work}/in", 1)
     apps.run(start())
     got = {(r.partition, r.offset): r.running_total
-           for r in spark.read.parquet(f"{work}/out").collect()}
+           for r in apps.read_running_totals(spark, f"{work}/out").collect()}
     allbets = logs.decode_bets(log.unionByName(
         bet_log(spark, [bet("u9", "A-B", "H", 7, 2.0, T)], start=100)))
     want = ordered.running_sum(betting.gains(allbets), ["key"], F.col("gain"), "t")
     assert got == {(r.partition, r.offset): r.t for r in want.collect()}
-    snap = apps.read_state(spark, f"{work}/ck", state.TOTALLING_STORE)
-    totals = {r["key"]["key"]: r["value"]["total"] for r in snap.collect()}
+    totals = {r.key: r.total for r in apps.read_stored_totals(spark, f"{work}/ck").collect()}
     gt = betting.gain_totals(allbets).select(
         F.concat("match", F.lit(":"), "outcome").alias("k"), "total_gain")
     assert totals == {r.k: r.total_gain for r in gt.collect()}
