@@ -1,26 +1,21 @@
 """Goal detection from cumulative scores, and its inverse.
 
-Each needs the scores of a match in order.  Real matches have a handful of
-updates, but nothing bounds one key, so the ordered steps measure the
-largest match first and switch to blocked scans
-(:mod:`goalline.operators.ordered`) when it is too large for one task.
+Each needs the scores of a match in order.  A match has a handful of updates
+however large the log is, so plain windows per match are enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalline.operators.ordered import ordered_scan, previous_by_offset
-
 
 def _with_previous(scores: DataFrame) -> DataFrame:
     """Scores with the match's previous home and away (0:0 before the first)."""
-    prev = previous_by_offset(scores.select("match", "home", "away", "timestamp",
-                                            "partition", "offset"), ["match"], ["home", "away"])
-    return prev.select("match", "home", "away", "timestamp", "partition", "offset",
-                       F.coalesce("prev_home", F.lit(0)).alias("prev_home"),
-                       F.coalesce("prev_away", F.lit(0)).alias("prev_away"))
+    w = Window.partitionBy("match").orderBy("partition", "offset")
+    return scores.select("match", "home", "away", "timestamp", "partition", "offset",
+                         F.lag("home", 1, 0).over(w).alias("prev_home"),
+                         F.lag("away", 1, 0).over(w).alias("prev_away"))
 
 
 def goal_events(scores: DataFrame) -> DataFrame:
@@ -45,20 +40,14 @@ def running_score(goals: DataFrame) -> DataFrame:
     """Fold goals back into the score after each goal, per match.
 
     Goals are ordered by (timestamp, partition, offset), H before A on a tie;
-    the score starts at 0:0.  Two blocked running sums over hour blocks of
-    goal time.
+    the score starts at 0:0.
     """
-    g = goals.select("match", "partition", "offset", "outcome", "timestamp",
-                     F.when(F.col("outcome") == "H", 0).otherwise(1).alias("_side"),
-                     F.floor(F.col("timestamp") / F.lit(3_600_000)).alias("_hour"))
-    order = ["timestamp", "partition", "offset", "_side"]
-    g = ordered_scan(g, ["match"], ["_hour"], order,
-                     F.when(F.col("_side") == 0, 1).otherwise(0), "sum", "home")
-    g = ordered_scan(g, ["match"], ["_hour"], order,
-                     F.when(F.col("_side") == 1, 1).otherwise(0), "sum", "away")
-    return g.select("match", "partition", "offset", "outcome", "timestamp",
-                    F.col("home").cast("int").alias("home"),
-                    F.col("away").cast("int").alias("away"))
+    side = F.when(F.col("outcome") == "H", 0).otherwise(1)
+    w = Window.partitionBy("match").orderBy("timestamp", "partition", "offset", side).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return goals.select("match", "partition", "offset", "outcome", "timestamp",
+                        F.sum(1 - side).over(w).cast("int").alias("home"),
+                        F.sum(side).over(w).cast("int").alias("away"))
 
 
 def goal_timeline(scored: DataFrame) -> DataFrame:

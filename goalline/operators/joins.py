@@ -1,38 +1,24 @@
 """Joins of the betting model: interval, as-of, lookup and table joins.
 
-The small side of each join (goals, score events, fixtures) is broadcast
-only after its row count is measured against a bound; beyond the bound the
-join shuffles on keys that spread a hot match over many tasks (time buckets
-for interval joins) or relies on adaptive skew splitting (as-of, lookup).
+The small side of each join (goals, score events, fixtures) is a written table,
+so Spark knows its size in bytes and broadcasts it below
+``spark.sql.autoBroadcastJoinThreshold``.  Beyond that the join shuffles on keys
+that spread a hot match over many tasks (time buckets for interval joins) or
+relies on adaptive skew splitting (as-of, lookup).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest small side, in rows, that a join broadcasts.  Rows here are a few
-# narrow columns, so the bound keeps a broadcast well under 1 GB.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
-    """``(df, True)`` with a broadcast hint if ``df`` has at most ``max_rows``
-    rows, else ``(df, False)``.  The side is cached so measuring it does not
-    compute it twice."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
+from goalline.session import landed
 
 
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                  left_time: str, right_time: str, lower: int, upper: int,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  left_time: str, right_time: str, lower: int, upper: int) -> DataFrame:
     """Inner join on ``keys`` where ``lower <= right_time - left_time <= upper``.
 
     Both sides carry a time bucket of width ``upper - lower``; each right row
@@ -47,15 +33,14 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     lo = F.floor((rt - F.lit(upper)) / F.lit(width))
     hi = F.floor((rt - F.lit(lower)) / F.lit(width))
     r = right.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
-    r, _ = bounded_broadcast(r, max_broadcast_rows)
+    r = landed(r, "interval-join")
     delta = F.col(right_time) - F.col(left_time)
     joined = l.join(r, on=[*keys, "_bucket"], how="inner")
     return joined.where((delta >= F.lit(lower)) & (delta <= F.lit(upper))).drop("_bucket")
 
 
 def asof_join(left: DataFrame, events: DataFrame, key: str, left_time: str,
-              event_time: str, tiebreak: Sequence[str], value_cols: Sequence[str],
-              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+              event_time: str, tiebreak: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """Left join each left row to the event of its key current at its time.
 
     The current event has the greatest time at or before ``left_time``; on
@@ -70,7 +55,7 @@ def asof_join(left: DataFrame, events: DataFrame, key: str, left_time: str,
         F.lead(event_time).over(w).alias("_ev_until"),
         *[F.col(c).alias(f"_ev_{c}") for c in value_cols])
     ev = ev.where(F.col("_ev_until").isNull() | (F.col("_ev_until") > F.col("_ev_from")))
-    ev, _ = bounded_broadcast(ev, max_broadcast_rows)
+    ev = landed(ev, "asof-events")
     t = F.col(left_time)
     cond = ((left[key] == ev["_ev_key"]) & (ev["_ev_from"] <= t)
             & (ev["_ev_until"].isNull() | (t < ev["_ev_until"])))
@@ -78,12 +63,10 @@ def asof_join(left: DataFrame, events: DataFrame, key: str, left_time: str,
     return joined.select(*left.columns, *[F.col(f"_ev_{c}").alias(c) for c in value_cols])
 
 
-def lookup_join(left: DataFrame, table: DataFrame, key: str, how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(left: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Enrich ``left`` from a table with one row per ``key``.
 
-    A table within the bound is broadcast, so the large side is never
-    shuffled; a larger one is shuffle-joined with adaptive skew splitting.
+    A small table is broadcast, so the large side is never shuffled; a larger
+    one is shuffle-joined with adaptive skew splitting.
     """
-    t, _ = bounded_broadcast(table, max_broadcast_rows)
-    return left.join(t, on=key, how=how)
+    return left.join(landed(table, "lookup"), on=key, how=how)

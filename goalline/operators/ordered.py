@@ -10,35 +10,36 @@ time), and run in three distributed steps:
 2. prefix-aggregate the small per-block table per key;
 3. scan rows within their block and add the prefix of earlier blocks.
 
-Blocks must be monotone in the order: a row in an earlier block must come
-earlier in the order.  Results are exact whatever the block size.
+The input is written once and read by steps 1 and 3.  Blocks must be monotone
+in the order: a row in an earlier block must come earlier in the order.
+Results are exact whatever the block size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _cols(xs):
-    return [F.col(x) if isinstance(x, str) else x for x in xs]
+from goalline.session import landed
 
 
 def blocked_scan(df: DataFrame, keys: Sequence[str], blocks: Sequence[str],
                  order: Sequence[str], value: Column, how: str, out: str,
-                 inclusive: bool = True, materialize: bool = True) -> DataFrame:
+                 inclusive: bool = True) -> DataFrame:
     """Add ``out``: the ``how`` ('sum' or 'max') of ``value`` over the rows of
     the same ``keys`` up to this row in ``order`` (this row included when
     ``inclusive``).  A sum over no rows is 0; a max over no rows is null.
     """
+    return _scan(landed(df.withColumn("_v", value), "ordered-scan"), df.columns, keys, blocks,
+                 order, how, out, inclusive)
+
+
+def _scan(src: DataFrame, columns: Sequence[str], keys: Sequence[str], blocks: Sequence[str],
+          order: Sequence[str], how: str, out: str, inclusive: bool = True) -> DataFrame:
     agg = {"sum": F.sum, "max": F.max}[how]
     keys, blocks, order = list(keys), list(blocks), list(order)
-    src = df.withColumn("_v", value)
-    if materialize:
-        src = materialized(src)
     per_block = src.groupBy(*keys, *blocks).agg(agg("_v").alias("_blk"))
     before = Window.partitionBy(*keys).orderBy(*blocks).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -54,20 +55,7 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], blocks: Sequence[str],
         result = F.coalesce(F.col("_base"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
     else:
         result = F.greatest(F.col("_base"), F.col("_local"))
-    return joined.select(*df.columns, result.alias(out))
-
-
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` cached (memory, spilling to disk) and computed once.
-
-    A blocked scan reads its input twice, for block totals and for the scan
-    within blocks.  The two reads prune different columns, so Spark cannot
-    share their shuffles; caching the (narrow) input computes it once.  Lost
-    cache blocks are recomputed from the lineage.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
+    return joined.select(*columns, result.alias(out))
 
 
 def offset_block_width(df: DataFrame, offset: str = "offset",
@@ -86,125 +74,16 @@ def offset_block_width(df: DataFrame, offset: str = "offset",
 
 def running_sum(df: DataFrame, keys: Sequence[str], value: Column, out: str,
                 order: Sequence[str] = ("partition", "offset"),
-                rows_per_block: int = 1_000_000, width: int | None = None,
-                rows_per_task: int = 2_000_000) -> DataFrame:
-    """Running total per key in (partition, offset) order.
-
-    A key too large for one task is split into offset blocks of ``width``
-    (sized from the data when not given); any width gives the same result.
-    """
-    src = materialized(df)
-    if largest_group(src, keys) <= rows_per_task:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        return src.select(*df.columns, F.coalesce(F.sum(value).over(w), F.lit(0)).alias(out))
-    if width is None:
-        width = offset_block_width(src, order[-1], rows_per_block)
+                rows_per_block: int = 1_000_000) -> DataFrame:
+    """Running total per key in (partition, offset) order, scanned in offset
+    blocks of about ``rows_per_block`` rows; any size gives the same result."""
+    src = landed(df, "running-sum")
+    width = offset_block_width(src, order[-1], rows_per_block)
     blocked = src.withColumn("_blk_no", F.floor(F.col(order[-1]) / F.lit(width)))
-    res = blocked_scan(blocked, keys, [*order[:-1], "_blk_no"], order, value, "sum", out,
-                       materialize=False)
-    return res.drop("_blk_no")
-
-
-def previous_by_offset(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
-                       prefix: str = "prev_", rows_per_block: int = 1_000_000,
-                       rows_per_task: int = 2_000_000) -> DataFrame:
-    """Add ``prev_<col>``: the values of the row just before, per key, in
-    (partition, offset) order; split into offset blocks only for a key too
-    large for one task."""
-    src = materialized(df)
-    order = ["partition", "offset"]
-    if largest_group(src, keys) <= rows_per_task:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return src.select(*df.columns, *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols])
-    blocked, blocks = offset_blocks(src, rows_per_block=rows_per_block)
-    return blocked_lag(blocked, keys, blocks, order, cols, prefix,
-                       materialize=False).drop("_blk_no")
+    return _scan(blocked.withColumn("_v", value), df.columns, keys, [*order[:-1], "_blk_no"],
+                 order, "sum", out)
 
 
 def minute_block(ts: str) -> Column:
     """Minute of a timestamp, a block that is monotone in time."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(60_000_000))
-
-
-def blocked_lag(df: DataFrame, keys: Sequence[str], blocks: Sequence[str],
-                order: Sequence[str], cols: Sequence[str], prefix: str = "prev_",
-                materialize: bool = True) -> DataFrame:
-    """Add ``prev_<col>`` for each of ``cols``: the value in the row just
-    before this one of the same ``keys`` in ``order`` (null for the first).
-
-    Within a block it is an analytic ``lag``; for a block's first row it is
-    the last row of the nearest earlier block, taken from a small per-block
-    table, so a hot key is spread over its blocks.
-    """
-    keys, blocks, order, cols = list(keys), list(blocks), list(order), list(cols)
-    src = materialized(df) if materialize else df
-    last = F.max_by(F.struct(*cols), F.struct(*order))
-    per_block = src.groupBy(*keys, *blocks).agg(last.alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy(*blocks)
-    per_block = per_block.select(*[F.col(k).alias(f"_k_{k}") for k in keys + blocks],
-                                 F.lag("_last").over(wb).alias("_before"))
-    wl = Window.partitionBy(*keys, *blocks).orderBy(*order)
-    local = src.select("*", *[F.lag(c).over(wl).alias(f"_l_{c}") for c in cols],
-                       F.row_number().over(wl).alias("_rn"))
-    cond = [local[k].eqNullSafe(per_block[f"_k_{k}"]) for k in keys + blocks]
-    joined = local.join(per_block, on=cond, how="inner")
-    prev = [F.when(F.col("_rn") == 1, F.col(f"_before.{c}")).otherwise(F.col(f"_l_{c}"))
-            .alias(f"{prefix}{c}") for c in cols]
-    return joined.select(*df.columns, *prev)
-
-
-def offset_blocks(df: DataFrame, width: int | None = None,
-                  rows_per_block: int = 1_000_000) -> tuple[DataFrame, list[str]]:
-    """``df`` with an offset-range block column; the blocks are (partition,
-    block), monotone in (partition, offset) order."""
-    if width is None:
-        width = offset_block_width(df, "offset", rows_per_block)
-    return df.withColumn("_blk_no", F.floor(F.col("offset") / F.lit(width))), \
-        ["partition", "_blk_no"]
-
-
-
-# Rows one task may order by itself.  Keys at or under this size use a plain
-# analytic window; a larger key is split into blocks.
-ROWS_PER_TASK = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest group of ``keys`` (all rows when no keys)."""
-    keys = list(keys)
-    if not keys:
-        return df.count()
-    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def ordered_scan(df: DataFrame, keys: Sequence[str], blocks: Sequence[str],
-                 order: Sequence[str], value: Column, how: str, out: str,
-                 inclusive: bool = True, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """:func:`blocked_scan` when some key is too large for one task, a plain
-    window otherwise.  The input is cached and its largest key measured
-    first; both plans give the same rows."""
-    src = materialized(df)
-    if largest_group(src, keys) > rows_per_task:
-        return blocked_scan(src, keys, blocks, order, value, how, out, inclusive,
-                            materialize=False)
-    agg = {"sum": F.sum, "max": F.max}[how]
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1)
-    res = agg(value).over(w)
-    if how == "sum":
-        res = F.coalesce(res, F.lit(0))
-    return src.select(*df.columns, res.alias(out))
-
-
-def ordered_lag(df: DataFrame, keys: Sequence[str], blocks: Sequence[str],
-                order: Sequence[str], cols: Sequence[str], prefix: str = "prev_",
-                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """:func:`blocked_lag` when some key is too large for one task, a plain
-    ``lag`` otherwise."""
-    src = materialized(df)
-    if largest_group(src, keys) > rows_per_task:
-        return blocked_lag(src, keys, blocks, order, cols, prefix, materialize=False)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return src.select(*df.columns, *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols])

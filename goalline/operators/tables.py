@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalline.functions.columns import score_text
-from goalline.operators.joins import bounded_broadcast
+from goalline.session import landed
 
 
 def latest_scores(changes: DataFrame) -> DataFrame:
@@ -42,14 +42,12 @@ def consumer_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Records at or after each group's position, per topic partition.
 
     ``records`` holds distinct (topic, partition, offset).  Positions are few
-    (groups x partitions) and, once their count is checked, broadcast; each
-    record meets only its own partition's positions and counts are combined
+    (groups x partitions), which lets Spark broadcast them; each record meets only its own partition's positions and counts are combined
     map-side.
     """
     ends = records.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-    pos, _ = bounded_broadcast(positions.select("group_id", "topic", "partition",
-                                                "committed_offset"))
-    behind = (records.join(pos, on=["topic", "partition"])
+    positions = landed(positions.select("group_id", "topic", "partition", "committed_offset"), "positions")
+    behind = (records.join(positions, on=["topic", "partition"])
               .where(F.col("offset") >= F.col("committed_offset"))
               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("lag")))
     return (positions.join(ends, on=["topic", "partition"], how="left")

@@ -1,10 +1,9 @@
 """Event-time windows: tumbling, hopping, sessions, lateness and hourly ticks.
 
 Window aggregates group by (key, window), which Spark combines map-side, so
-a hot match costs one partial row per task and window.  Sessions and stream
-time need an order per key or overall; they use the ordered scans of
-:mod:`goalline.operators.ordered`, which split a bettor (or the whole log)
-too large for one task into hour or minute blocks.
+a hot match costs one partial row per task and window.  Stream time needs an
+order over the whole log; it uses the ordered scans of
+:mod:`goalline.operators.ordered`, in minute blocks.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalline.operators.ordered import minute_block, ordered_scan
+from goalline.operators.ordered import blocked_scan, minute_block
 
 HOUR_MS = 3_600_000
 
@@ -36,36 +35,25 @@ def sessions(bets: DataFrame, gap_ms: int, key: str = "bettor") -> DataFrame:
     """Bursts of activity per key: consecutive bets at most ``gap_ms`` apart
     share a session.  Columns: key, session_start, session_end, bets, stake.
 
-    A bet starts a session when the previous bet of its key is more than the
-    gap before it; each bet's session start is the latest start so far.  Both
-    steps are ordered scans, blocked by hour of payload time for a bettor too
-    large for one task.
+    One session-window aggregate.  With the session's local merging of
+    windows turned on, a busy bettor's bets are merged before they are exchanged.
     """
-    order = ["timestamp", "partition", "offset"]
-    b = bets.select(key, "timestamp", "partition", "offset", "amount",
-                    F.floor(F.col("timestamp") / F.lit(HOUR_MS)).alias("_hour"))
-    b = ordered_scan(b, [key], ["_hour"], order, F.col("timestamp"), "max", "_prev",
-                     inclusive=False)
-    starts = F.when(F.col("_prev").isNull()
-                    | (F.col("timestamp") - F.col("_prev") > F.lit(gap_ms)),
-                    F.col("timestamp"))
-    b = ordered_scan(b, [key], ["_hour"], order, starts, "max", "_start")
-    return (b.groupBy(key, "_start").agg(
-        F.max("timestamp").alias("_end"), F.count(F.lit(1)).alias("bets"),
-        F.sum("amount").alias("stake"))
-        .select(key, F.timestamp_millis("_start").alias("session_start"),
-                F.timestamp_millis("_end").alias("session_end"), "bets", "stake"))
+    gap = F.expr(f"INTERVAL {gap_ms} MILLISECONDS")
+    w = F.session_window(event_time(), f"{gap_ms} milliseconds")
+    return (bets.groupBy(key, w.alias("w"))
+            .agg(F.count(F.lit(1)).alias("bets"), F.sum("amount").alias("stake"))
+            .select(key, F.col("w.start").alias("session_start"),
+                    (F.col("w.end") - gap).alias("session_end"), "bets", "stake"))
 
 
 def with_stream_time(bets: DataFrame) -> DataFrame:
     """Add ``stream_time``: the greatest payload time of all bets before this
     one in arrival order (log_time, partition, offset); null for the first.
 
-    A global running maximum; over minute blocks of log time when the log is
-    too large for one task.
+    A global running maximum, over minute blocks of log time.
     """
     b = bets.withColumn("_minute", minute_block("log_time"))
-    b = ordered_scan(b, [], ["_minute"], ["log_time", "partition", "offset"],
+    b = blocked_scan(b, [], ["_minute"], ["log_time", "partition", "offset"],
                      F.col("timestamp"), "max", "stream_time", inclusive=False)
     return b.drop("_minute")
 

@@ -25,6 +25,7 @@ def stake_hopping_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bettor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bettor's bets grouped into bursts split by 30 quiet minutes."""
+    spark.conf.set("spark.sql.sessionWindow.merge.sessions.in.local.partition", "true")
     return windows.sessions(inputs.bets(spark, data_dir), SESSION_GAP_MS)
 
 

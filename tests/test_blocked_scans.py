@@ -1,6 +1,6 @@
-"""The blocked forms of the ordered scans, forced on real rows, give the
-same results as plain windows."""
+"""Ordered scans in small blocks, on real rows, equal plain windows."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from goalline.operators import betting, ordered
@@ -10,34 +10,19 @@ from tests.helpers import rows
 
 def test_blocked_running_sum_equals_window(spark, data_dir):
     g = betting.gains(inputs.bets(spark, data_dir))
-    plain = ordered.running_sum(g, ["key"], F.col("gain"), "t")
-    blocked = ordered.running_sum(g, ["key"], F.col("gain"), "t", rows_per_block=50,
-                                  rows_per_task=0)
-    assert rows(blocked) == rows(plain)
+    w = Window.partitionBy("key").orderBy("partition", "offset").rowsBetween(Window.unboundedPreceding, 0)
+    plain = g.withColumn("t", F.sum("gain").over(w))
+    for rows_per_block in (50, 1_000_000):
+        blocked = ordered.running_sum(g, ["key"], F.col("gain"), "t", rows_per_block=rows_per_block)
+        assert rows(blocked) == rows(plain)
 
 
 def test_blocked_global_max_equals_window(spark, data_dir):
     b = inputs.bets(spark, data_dir).select(
         "partition", "offset", "log_time", "timestamp",
         ordered.minute_block("log_time").alias("_m"))
-    args = ([], ["_m"], ["log_time", "partition", "offset"], F.col("timestamp"), "max", "st")
-    plain = ordered.ordered_scan(b, *args, inclusive=False)
-    blocked = ordered.ordered_scan(b, *args, inclusive=False, rows_per_task=0)
-    assert rows(blocked) == rows(plain)
-
-
-def test_blocked_lag_equals_window(spark, data_dir):
-    s, blocks = ordered.offset_blocks(inputs.bets(spark, data_dir).select(
-        "match", "partition", "offset", "amount", "timestamp"), width=10 ** 9)
-    args = (["match"], blocks, ["partition", "offset"], ["amount", "timestamp"])
-    plain = ordered.ordered_lag(s, *args)
-    blocked = ordered.ordered_lag(s, *args, rows_per_task=0)
-    assert rows(blocked) == rows(plain)
-
-
-def test_blocked_previous_equals_window(spark, data_dir):
-    s = inputs.bets(spark, data_dir).select("match", "partition", "offset", "amount")
-    plain = ordered.previous_by_offset(s, ["match"], ["amount"])
-    blocked = ordered.previous_by_offset(s, ["match"], ["amount"], rows_per_block=3,
-                                         rows_per_task=0)
+    order = ["log_time", "partition", "offset"]
+    plain = b.withColumn("st", F.max("timestamp").over(
+        Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)))
+    blocked = ordered.blocked_scan(b, [], ["_m"], order, F.col("timestamp"), "max", "st", inclusive=False)
     assert rows(blocked) == rows(plain)
