@@ -15,10 +15,10 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,10 @@ from pyspark.sql import types as T
 from goalline.llm.batches import append_columns, prepare, read_table
 
 #: Chunks a task keeps encoded before it starts afresh.
-CACHE_CHUNKS = 400_000
+CACHE_CHUNKS = 1_000_000
 #: Words with more parts are merged with a heap, whose cost does not grow with the square of the length.
 SHORT_WORD = 64
 NO_RANK = np.iinfo(np.int32).max
-BLANKS = " \t\n\r"
 
 
 def byte_symbols() -> list[str]:
@@ -75,8 +74,8 @@ class ChunkIds:
         self.clear()
 
     def clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.ids = Runs(np.zeros(0, np.int32), np.zeros(0, np.int64))
+        self.index: dict[str, int] = {"": 0}  # between two blanks; it has no ids
+        self.ids = Runs(np.zeros(0, np.int32), np.zeros(1, np.int64))
 
     def _add(self, chunks: list[str]) -> None:
         """Encode chunks that are not cached, sharing the work of equal stems.
@@ -103,16 +102,14 @@ class ChunkIds:
         """The ids of each text."""
         if len(self.index) > CACHE_CHUNKS:
             self.clear()
-        words = [_chunks(t) for t in texts]
-        if new := list(set(chain.from_iterable(words)).difference(self.index)):
+        blank = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ") for t in texts]
+        chunks = pc.split_pattern(pa.array(blank, pa.large_string()), " ")
+        coded = chunks.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if new := [c for c in distinct if c not in self.index]:
             self._add(new)
-        counts = list(map(len, words))
-        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(words)), np.int64, sum(counts))
-        return self.ids.take(at).joined(counts)
-
-
-def _chunks(text: str) -> list[str]:
-    return [w for w in text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") if w]
+        at = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))
+        return self.ids.take(at[coded.indices.to_numpy()]).joined(pc.list_value_length(chunks).to_pylist())
 
 
 class Vocabulary:

@@ -2,11 +2,12 @@
 
 A data set is a folder of pairs of files, in ascending document order:
 
-* ``part-N-*.ids``: token ids end to end, little-endian unsigned 32-bit integers;
+* ``part-N-*.ids``: token ids end to end, little-endian unsigned integers of 16 bits
+  where the vocabulary allows it, else of 32;
 * ``part-N-*.docs``: one record a document: its id, whether it has one, and the
   64-bit offset of its first token in the whole data set;
 * ``manifest``: a Parquet table that names the parts with their document and
-  token counts and the number of tokens before each.
+  token counts, the bytes of an id and the number of tokens before each.
 
 Readers map a file into memory where the folder is on a file system that can be
 mounted, and read it through its own file system elsewhere.
@@ -68,6 +69,8 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, end_id: int,
     source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
                          F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    largest = max([end_id, *Tokenizer.from_str(definition).get_vocab().values()])
+    width = 2 if largest < 1 << 16 else 4
     parts = max(size // PART_BYTES + 1, spark.sparkContext.defaultParallelism)
     ordered = source.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
 
@@ -81,7 +84,7 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, end_id: int,
             for batch in (s for b in batches for s in slices(b, "text")):
                 ids = chunk_ids(batch.column("text").to_pylist())
                 ends = np.cumsum(ids.length)
-                ids_file.write(np.insert(ids.flat, ends, end_id).astype("<u4").tobytes())
+                ids_file.write(np.insert(ids.flat, ends, end_id).astype(f"<u{width}").tobytes())
                 rows = np.zeros(batch.num_rows, DOCUMENT)
                 rows["has_id"] = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
                 rows["doc_id"] = batch.column("doc_id").fill_null(0).to_numpy()
@@ -93,9 +96,9 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, end_id: int,
                 documents += batch.num_rows
         if documents:
             yield pa.RecordBatch.from_pydict({"part": [name], "least": pa.array([least], pa.int64()),
-                                              "documents": [documents], "tokens": [tokens]})
+                                              "documents": [documents], "tokens": [tokens], "width": pa.array([width], pa.int32())})
 
-    written = ordered.mapInArrow(write, "part string, least long, documents long, tokens long")
+    written = ordered.mapInArrow(write, "part string, least long, documents long, tokens long, width int")
     written.write.parquet(f"{folder}/parts")
     before = Window.orderBy(F.col("least").asc_nulls_first(), "part").rowsBetween(Window.unboundedPreceding, -1)
     manifest = spark.read.parquet(f"{folder}/parts").withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
@@ -104,9 +107,10 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, end_id: int,
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of a data set: doc_id, start, n_tokens and token_ids (binary, as in the file).
+    """The documents of a data set: doc_id, start, n_tokens and token_ids.
 
-    ``start`` counts the tokens of all documents before it.
+    ``start`` counts the tokens of all documents before it.  ``token_ids`` is binary,
+    four little-endian bytes an id whatever the files hold.
     """
     prepare(spark)
     manifest = spark.read.parquet(f"{folder}/manifest")
@@ -125,10 +129,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     if not len(rows):
                         continue
                     first, end = edges[rows[0]], edges[rows[-1] + 1]
-                    ids_file.seek(int(first) * 4)
-                    data = ids_file.read(int(end - first) * 4)
+                    ids_file.seek(int(first) * part["width"])
+                    data = ids_file.read(int(end - first) * part["width"])
                     cuts = ((edges[rows[0]:rows[-1] + 2] - first) * 4).tolist()
-                    data = memoryview(data)
+                    data = memoryview(np.frombuffer(data, f"<u{part['width']}").astype("<u4").tobytes())
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": pa.array(docs["doc_id"][rows], mask=docs["has_id"][rows] == 0),
                         "start": part["base"] + docs["start"][rows],
