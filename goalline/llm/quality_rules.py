@@ -98,16 +98,21 @@ def jensen_shannon(p: Column, q: Column) -> Column:
         F.zip_with(p, q, lambda a, b: (part(a, b) + part(b, a)) / 2), F.lit(0.0), lambda x, y: x + y)))
 
 
-def quality_verdicts(docs: DataFrame, min_words: int = 100, min_reference_words: int = 2000,
-                     max_character_distance: float = 0.25, max_word_distance: float = 0.35,
+def quality_verdicts(docs: DataFrame, min_words: int = 50, min_reference_words: int = 2000,
+                     max_character_distance: float = 0.25, max_word_distance: float = 0.8, min_common_share: float = 0.05,
                      text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> DataFrame:
     """A row per document: its counts, distances from its language and whether it is kept.
 
     A document fails the base rule with under 10 words, or where over a fifth of
     its words lie in repeated runs of five.  The others are kept unless their
     character classes or common words diverge from those of all documents in
-    their language that pass the base rule.  Texts under ``min_words`` words, and
-    languages with under ``min_reference_words``, are too short to judge and pass.
+    their language that pass the base rule.  ``max_word_distance`` is a share of the
+    distance that a text without any common word has from its language: as most
+    words are not common ones, that distance is far below 1 and differs by language.
+    Texts under ``min_words`` words, and languages with under ``min_reference_words``,
+    are too short to judge and pass.  Where common words make less than
+    ``min_common_share`` of a language, good texts lack them too, and only the
+    character classes count.
     Null texts count as empty, documents without a language form one of their
     own, and repeated rows are judged alike.
     """
@@ -120,10 +125,16 @@ def quality_verdicts(docs: DataFrame, min_words: int = 100, min_reference_words:
         sums("characters", len(CHARACTER_CLASSES) + 1), sums("words", len(COMMON_WORDS) + 1))
     distance = lambda name: F.coalesce(
         jensen_shannon(_shares(F.col(name)), _shares(F.col(f"all_{name}"))), F.lit(0.0))
+    without_common = F.array(*[F.lit(0.0)] * len(COMMON_WORDS), F.lit(1.0))
+    languages = languages.withColumns({
+        "common_share": 1 - F.element_at(_shares(F.col("all_words")), -1),
+        "farthest": jensen_shannon(without_common, _shares(F.col("all_words")))})
     judged = counts.join(languages, "lang", "left").withColumns(
         {"character_distance": distance("characters"), "word_distance": distance("words")})
     long_enough = (F.col("n_words") >= min_words) & (F.coalesce("reference_words", F.lit(0)) >= min_reference_words)
-    diverges = (F.col("character_distance") > max_character_distance) | (F.col("word_distance") > max_word_distance)
+    lacks_common = (F.coalesce("common_share", F.lit(0.0)) >= min_common_share) & (
+        F.col("word_distance") > max_word_distance * F.col("farthest"))
+    diverges = (F.col("character_distance") > max_character_distance) | lacks_common
     return judged.withColumn("kept", ~F.col("base_failed") & ~(long_enough & diverges)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "character_distance", "word_distance")

@@ -151,6 +151,19 @@ def test_divergent_text_is_rejected(spark):
     assert [r.doc_id for r in kept.where("not kept").collect()] == [40]
 
 
+def test_text_without_common_words_is_rejected(spark):
+    r = random.Random(4)
+    plain = ["house", "river", "stone", "walks", "blue", "seven", "tree", "cold"]
+    text = lambda words, n: " ".join(r.choice(words) + ("" if i % 8 else " " + r.choice(["the", "of", "and"])) for i in range(n))
+    without = lambda n: " ".join(r.choice(plain) + r.choice("abcdefgh") for _ in range(n))
+    rows = [(i, text([w + c for w in plain for c in "abcdefgh"], 150), "en") for i in range(40)]
+    rows += [(40, without(150), "en"), (41, without(60), "en"), (42, without(20), "en")]
+    # In a language that hardly uses the common words, texts without them are usual.
+    rows += [(100 + i, without(150) + (" the" if i == 0 else ""), "xx") for i in range(40)]
+    kept = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.where("not kept").collect()) == [40, 41]
+
+
 def test_near_vectors(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(60, 16))
