@@ -15,7 +15,11 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose content is not text of the page.
-HIDDEN = frozenset("script style noscript template title textarea select svg iframe object".split())
+HIDDEN = frozenset("template select svg object".split())
+#: The same for tags whose content is no markup either: only their end tag counts in it.
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in "script style noscript title textarea iframe".split()}
+#: What tells where a script ends.
+SCRIPT_PARTS = re.compile(r"<!--(?!-?>)|-->|<script(?=[\s/>])|</script(?=[\s/>])[^>]*>", re.I)
 #: A start tag that ends an open one of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
@@ -28,6 +32,26 @@ class Block:
     linked: int  # characters of the text inside links
 
 
+def raw_end(page: str, tag: str, at: int) -> int:
+    """Where the page goes on after the content of ``tag`` that starts at ``at``; its end where no end tag follows.
+
+    Inside a comment in a script, a start and an end tag of a script belong together.
+    """
+    if tag != "script":
+        found = RAW_END[tag].search(page, at)
+        return found.end() if found else len(page)
+    comment = nested = False
+    for m in SCRIPT_PARTS.finditer(page, at):
+        part = m[0][:3].lower()
+        if part == "</s" and not nested:
+            return m.end()
+        if part in ("<!-", "-->"):
+            comment, nested = part == "<!-", nested and part == "<!-"
+        else:
+            nested = comment and part == "<sc"
+    return len(page)
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The visible text blocks of a page in order, with character references decoded and white space evened out."""
     blocks: list[Block] = []
@@ -43,7 +67,9 @@ def leaf_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for m in TOKEN.finditer(page):
+    at = 0
+    while m := TOKEN.match(page, at):
+        at = m.end()
         tag = m[2]
         if tag is None:
             if hidden is None and m[0][:2] not in ("<!", "<?"):
@@ -51,6 +77,10 @@ def leaf_blocks(page: str) -> list[Block]:
                 linked += len(m[0].strip()) if links else 0
             continue
         tag, closing = tag.lower(), bool(m[1])
+        if tag in RAW_END and hidden != "svg":
+            if not closing and not m[3].endswith("/"):
+                at = raw_end(page, tag, at)
+            continue
         if hidden is not None:
             if closing and tag == hidden:
                 hidden = None
@@ -67,9 +97,9 @@ def leaf_blocks(page: str) -> list[Block]:
         end()
         links = 0
         if closing:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if at is not None:
-                del stack[at:]
+            opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            if opened is not None:
+                del stack[opened:]
         elif tag not in VOID:
             if stack and (stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(tag, ())):
                 stack.pop()

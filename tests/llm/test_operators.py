@@ -194,6 +194,15 @@ def test_main_text_of_pages(spark):
     assert got[1] == "A & B\n\nFirst part of it.\n\nSecond part." and got[2] == got[3] == ""
 
 
+@pytest.mark.parametrize("before", [
+    "<script>for(i=0;i<n;i++){x()}</script>", "<SCRIPT>if(a<b)c='</p>'</Script >", "<style>a<b{}</style>", "<title>a <b</title>",
+    "<textarea>x <y</textarea>", "<script><!-- write('<script src=x></script>') --></script>", "<script><!-- a<b </script>",
+    "<template><script>i<n</script></template>", "<svg><title>x</svg>", "<script src=x />", "<noscript>a<b</noscript>"])
+def test_text_follows_raw_content(before):
+    blocks = page_blocks.leaf_blocks(f"<body>{before}<p>First part.</p><script>y()</script><p>Second part.</p></body>")
+    assert [b.text for b in blocks] == ["First part.", "Second part."]
+
+
 def test_budgets_follow_the_tree():
     leaves = {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "x"): 1000.0}
     assert mixing.leaf_budgets(leaves, {}, 100, 1) == {("a", "x"): 10, ("a", "y"): 40, ("b", "x"): 50}
