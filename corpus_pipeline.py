@@ -36,13 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 200 bytes that occur twice; those left empty go.
+    """Documents with one copy of each passage of 200 bytes that occurs twice or more; those left empty go.
 
-    A character cut in two goes as a whole.  Texts that were null or blank before stay.
+    What goes from one document stays in another, or elsewhere in the same one.
+    Texts that were null or blank before stay.
     """
-    cut = suffix_arrays.remove_repeats(docs)
-    rest = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\N{REPLACEMENT CHARACTER}", "")
-    text = F.when(F.size("removed") > 0, rest).otherwise(F.col("text"))
+    cut = suffix_arrays.remove_repeats(docs, keep_first=True)
+    text = F.when(F.size("removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     left = cut.withColumn("__rest", text).where((F.size("removed") == 0) | F.col("__rest").rlike(r"\S"))
     return left.withColumns({"text": F.col("__rest"), "n_chars": F.when(
         F.size("removed") > 0, F.length("__rest").cast("long")).otherwise(F.col("n_chars"))}).select(docs.columns)

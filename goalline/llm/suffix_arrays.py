@@ -169,6 +169,13 @@ class Shard:
         inside = order[own[order] > 0]
         first = np.concatenate([[True], self.group[inside[1:]] != self.group[inside[:-1]]]) if len(inside) else []
         self.sorted = inside[first]
+        self.ranks = self.first = None
+
+    def rank(self, ranks: np.ndarray) -> None:
+        """Order the contexts, and note for each string the first one that holds it."""
+        self.ranks = np.repeat(ranks, self.sizes - self.length + 1)
+        self.first = np.full(len(self.repeated), np.iinfo(np.int64).max)
+        np.minimum.at(self.first, self.group[self.place], self.ranks)
 
     def strings(self) -> np.ndarray:
         """The distinct strings in their order; no byte of a text is 255, so none becomes 0 here."""
@@ -180,12 +187,19 @@ class Shard:
         mine, theirs = self.strings(), other.strings()
         at = np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)
         hit = np.flatnonzero(mine[at] == theirs)
-        other.repeated[other.group[other.sorted[hit]]] = True
-        self.repeated[self.group[self.sorted[at[hit]]]] = True
-
-    def spans(self) -> list[list[int]]:
-        """For each context the bytes that repeated strings cover: start, end, start, end and so on."""
-        hits = self.place[self.repeated[self.group[self.place]]]
+        here, there = self.group[self.sorted[at[hit]]], other.group[other.sorted[hit]]
+        other.repeated[there] = True
+        self.repeated[here] = True
+        if self.first is not None:
+            self.first[here] = other.first[there] = np.minimum(self.first[here], other.first[there])
+
+    def spans(self, later: bool = False) -> list[list[int]]:
+        """For each context the bytes that repeated strings cover: start, end, start, end and so on.
+
+        With ``later``, only strings that a context before it holds too.
+        """
+        group = self.group[self.place]
+        hits = self.place[self.ranks > self.first[group] if later else self.repeated[group]]
         which = np.searchsorted(self.starts, hits, "right") - 1
         opens = np.concatenate([[True], (np.diff(hits) > self.length) | (np.diff(which) > 0)])[:len(hits)]
         begin = np.flatnonzero(opens)
@@ -197,19 +211,32 @@ class Shard:
         return out
 
 
-def _repeated_in_shards(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Spans of contexts that come sorted by anchor and by pair of shards."""
+def _repeated_in_shards(length: int, keep_first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Spans of contexts that come sorted by anchor and by pair of shards.
+
+    With ``keep_first``, also the first place of each context and the spans that are repeats there.
+    """
 
     def answer(rows: list[tuple], first: int, second: int) -> pa.RecordBatch:
         halves = [[r for r in rows if r[3] == s] for s in dict.fromkeys((first, second))]
-        shards = [Shard([r[5] for r in h], np.array([r[4] for r in h]), length) for h in halves if h]
+        halves = [h for h in halves if h]
+        shards = [Shard([r[5] for r in h], np.array([r[4] for r in h]), length) for h in halves]
+        if keep_first:
+            ranks = {place: k for k, place in enumerate(sorted(r[7:] for r in rows))}
+            for shard, half in zip(shards, halves, strict=True):
+                shard.rank(np.array([ranks[r[7:]] for r in half]))
         if len(shards) == 2:
             shards[0].look_up(shards[1])
         spans = [s for shard in shards for s in shard.spans()]
         rows = [r for h in halves for r in h]
-        return pa.RecordBatch.from_pydict({"anchor": pa.array([r[0] for r in rows], pa.int64()),
-                                           "whole": pa.array([r[6] for r in rows], pa.int64()),
-                                           "spans": pa.array(spans, pa.list_(pa.int64()))})
+        columns = {"anchor": pa.array([r[0] for r in rows], pa.int64()),
+                   "whole": pa.array([r[6] for r in rows], pa.int64()),
+                   "spans": pa.array(spans, pa.list_(pa.int64()))}
+        if keep_first:
+            columns |= {"first_id": pa.array([r[7] for r in rows], pa.int64()),
+                        "first_start": pa.array([r[8] for r in rows], pa.int64()),
+                        "later": pa.array([s for shard in shards for s in shard.spans(later=True)], pa.list_(pa.int64()))}
+        return pa.RecordBatch.from_pydict(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -228,7 +255,16 @@ def _repeated_in_shards(length: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
+def whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The run of UTF-8 bytes without characters that lie in it in part."""
+    while start < end and data[start] & 0xC0 == 0x80:
+        start += 1
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", keep_first: bool = False) -> DataFrame:
     """``docs`` with ``removed`` and ``kept``.
 
     ``removed`` lists the runs of bytes (start, end) covered by a string of
@@ -236,6 +272,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     ``kept`` is the rest as binary.  Strings are judged on the texts as given, and
     all copies go.  A null text counts as empty; texts shorter than ``length`` stay
     whole.  Other columns stay; columns named like the added ones are replaced.
+
+    With ``keep_first``, one copy of each string stays, so no text is lost: texts
+    have an order by their hash, and a string goes only where an earlier text, or an
+    earlier place of the same one, holds it too.  Rows with equal texts are then cut
+    alike, and characters that a run covers in part stay whole.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -264,15 +305,19 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
         F.col("one.start").cast("int").alias("start"), F.col("one.size").cast("int").alias("size"))).alias("contexts"))
     cut = bound(F.col("text").cast("binary"), lambda b: F.transform("contexts", lambda c: F.struct(
         c.alias("c"), F.substring(b, c["start"] + 1, c["size"]).alias("bytes"))))
-    pieces = texts.dropDuplicates(["id"]).join(wanted, "id").select(F.explode(cut).alias("x")).select(
-        "x.c.*", "x.bytes", F.explode(F.sequence(F.lit(0), F.col("x.c.shards") - 1)).alias("other"))
+    pieces = texts.dropDuplicates(["id"]).join(wanted, "id").select("id", F.explode(cut).alias("x")).select(
+        "id", "x.c.*", "x.bytes", F.explode(F.sequence(F.lit(0), F.col("x.c.shards") - 1)).alias("other"))
     pair = [F.least("shard", "other").alias("first"), F.greatest("shard", "other").alias("second")]
-    ordered = pieces.select("anchor", *pair, "shard", "copies", "bytes", "whole").repartition(
+    first_place = ["id", "start"] if keep_first else []
+    ordered = pieces.select("anchor", *pair, "shard", "copies", "bytes", "whole", *first_place).repartition(
         "anchor", "first", "second").sortWithinPartitions("anchor", "first", "second")
-    covered = ordered.mapInArrow(_repeated_in_shards(length), "anchor long, whole long, spans array<long>")
+    covered = ordered.mapInArrow(_repeated_in_shards(length, keep_first), "anchor long, whole long, spans array<long>" + (
+        ", first_id long, first_start long, later array<long>" if keep_first else ""))
+    here = F.when((F.col("id") == F.col("first_id")) & (F.col("start") == F.col("first_start")), F.col("later")).otherwise(
+        F.col("spans")) if keep_first else F.col("spans")
 
     spans = places.join(covered.where(F.size("spans") > 0), ["anchor", "whole"]).groupBy("id").agg(
-        F.flatten(F.collect_list(F.transform("spans", lambda s: s + F.col("start")))).alias("__spans"))
+        F.flatten(F.collect_list(F.transform(here, lambda s: s + F.col("start")))).alias("__spans"))
     marked = docs.withColumn("__id", F.xxhash64(value)).join(spans.withColumnRenamed("id", "__id"), "__id", "left").drop("__id")
 
     def cut_out() -> Callable[[list[str], list], list[pa.Array]]:
@@ -285,6 +330,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
                         runs[-1][1] = max(b, runs[-1][1])
                     else:
                         runs.append([a, b])
+                if keep_first:
+                    runs = [whole_characters(data, a, b) for a, b in runs]
                 for a, b in runs:
                     rest.append(data[done:a])
                     done = b

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from goalline import session
 from goalline.llm import (bpe, main_text, mixing, near_vectors, ngram_join, page_blocks, quality_classifier,
                           quality_rules, suffix_arrays, token_files, toxicity)
@@ -131,6 +132,41 @@ def test_repeated_strings_go(docs, empty, texts, monkeypatch, contexts):
     assert suffix_arrays.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("contexts", [2000, 2])
+def test_one_copy_of_repeated_strings_stays(spark, docs, texts, monkeypatch, contexts):
+    monkeypatch.setattr(suffix_arrays, "SHARD_CONTEXTS", contexts)
+    shared = _prose(7, 80)
+    more = [f"{_prose(20 + i, 30)} {shared}{'éèêë'[i % 4]} {_prose(40 + i, 30)}" for i in range(8)]
+    rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(enumerate(more, 100)), "doc_id long, text string"))
+    order = {r.text: r.h for r in rows.select("text", F.xxhash64("text").alias("h")).collect() if r.text}
+    first = {}
+    for t in sorted(order, key=order.get):
+        for i in range(len(d := t.encode()) - 199):
+            first.setdefault(d[i:i + 200], (t, i))
+    got = suffix_arrays.remove_repeats(rows, keep_first=True).collect()
+    assert len(got) == rows.count()
+    for r in got:
+        d = (r.text or "").encode()
+        gone = {k for i in range(len(d) - 199) if first[d[i:i + 200]] != (r.text, i) for k in range(i, i + 200)}
+        at = 0
+        for c in r.text or "":
+            size = len(c.encode())
+            if not gone.issuperset(range(at, at + size)):
+                gone.difference_update(range(at, at + size))
+            at += size
+        assert bytes(r.kept) == bytes(b for i, b in enumerate(d) if i not in gone)
+    assert sum(shared.encode() in bytes(r.kept) for r in got) == 1
+
+
+def test_the_corpus_keeps_a_shared_passage_once(spark):
+    shared = _prose(8, 100)
+    rows = [(0, f"{_prose(50, 60)} {shared}"), (1, f"{shared} {_prose(51, 60)}"), (2, shared)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert sum(shared in r.text for r in left) == 1
+    assert {0, 1} <= {r.doc_id for r in left} and all(r.n_chars == len(r.text) for r in left)
+
+
 def test_quality_rules(docs, empty, texts):
     for r in quality_rules.quality_verdicts(docs).where("doc_id is not null").collect():
         text = texts[r.doc_id] or ""
