@@ -27,11 +27,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group that shares four fifths of its five-word shingles.
 
-    Of rows with one id, one stays; rows without an id all stay.
+    Different texts under one id count as documents of their own; of rows with
+    equal id and text, one stays.  Rows without an id all stay.
     """
-    groups = ngram_join.ngram_components(docs, n=5, same=8, of=10)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.where("doc_id is not null").withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.ngram_components(keyed, n=5, same=8, of=10, doc_id="__key").select(
+        F.col("doc_id").alias("__key"), "component_id").distinct()
+    first = keyed.select("__key", "doc_id").join(groups, "__key").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "__key")).alias("first")).select("first.__key")
+    kept = keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
     return kept.unionByName(docs.where("doc_id is null"))
 
 

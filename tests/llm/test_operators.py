@@ -167,6 +167,14 @@ def test_the_corpus_keeps_a_shared_passage_once(spark):
     assert {0, 1} <= {r.doc_id for r in left} and all(r.n_chars == len(r.text) for r in left)
 
 
+def test_different_texts_under_one_id_stay(spark):
+    a, b, c = _prose(60, 100), _prose(61, 100), _prose(62, 100)
+    rows = [(1, a), (1, b), (1, b), (2, b + " end"), (3, c), (4, None), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(1, a), (1, b), (3, c), (4, None), (None, a)])
+
+
 def test_quality_rules(docs, empty, texts):
     for r in quality_rules.quality_verdicts(docs).where("doc_id is not null").collect():
         text = texts[r.doc_id] or ""
