@@ -182,17 +182,20 @@ class HourlyTicker(StatefulProcessor):
             self.handle.registerTimer(at)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _concat(rows)
-        df = df[df["timestamp"] > 0]
-        if df.empty:
-            return
-        tick = (df["timestamp"] // self.tick_ms + 1) * self.tick_ms
-        per = df.assign(tick=tick).groupby("tick").agg(n=("amount", "size"), s=("amount", "sum"))
-        for t, r in per.iterrows():
-            t = int(t)
+        # One frame at a time: a busy key may have more bets in a batch than fit in memory.
+        per: dict[int, tuple[int, int]] = {}
+        for df in rows:
+            df = df[df["timestamp"] > 0]
+            tick = (df["timestamp"] // self.tick_ms + 1) * self.tick_ms
+            for t, n, s in df.assign(tick=tick).groupby("tick").agg(n=("amount", "size"), s=("amount", "sum")).itertuples():
+                before = per.get(int(t), (0, 0))
+                per[int(t)] = (before[0] + int(n), before[1] + int(s))
+        if not per:
+            return iter(())
+        for t, (more, stake) in per.items():
             n, s = (self.pending.getValue((t,)) if self.pending.containsKey((t,)) else (0, 0))
-            self.pending.updateValue((t,), (int(n) + int(r["n"]), int(s) + int(r["s"])))
-        lo, hi = int(per.index.min()), int(per.index.max())
+            self.pending.updateValue((t,), (int(n) + more, int(s) + stake))
+        lo, hi = min(per), max(per)
         if self.span.exists():
             nxt, last = self.span.get()
             nxt, last = min(int(nxt), lo), max(int(last), hi)

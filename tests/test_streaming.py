@@ -2,14 +2,17 @@
 batches, and continue from their checkpoints after a stop."""
 
 import tempfile
+import weakref
+from unittest.mock import MagicMock
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from goalline.operators import betting, goals, ordered
 from goalline.plans.matches import find_frauds
 from goalline.sources import logs
-from goalline.streaming import apps
+from goalline.streaming import apps, state
 from tests.logs_builder import T, bet, bet_log, score, score_log
 
 
@@ -183,3 +186,22 @@ def test_changelog_retry_leaves_replay_unchanged(spark):
     replay = apps.latest_by_batch(spark.read.parquet(f"{work}/updates"), "bettor", ["total"])
     assert sorted(map(tuple, replay.collect())) == [("a", 5), ("b", 2)]
     assert spark.read.parquet(f"{work}/updates").count() == 3
+
+
+def test_hourly_ticks_hold_one_frame_at_a_time():
+    ticker, seen, alive = state.HourlyTicker(tick_ms=10), [], []
+    ticker.init(MagicMock())
+    ticker.pending.containsKey.return_value = ticker.span.exists.return_value = False
+
+    def frames():
+        for i in range(6):
+            alive.append(sum(r() is not None for r in seen))
+            df = pd.DataFrame({"timestamp": [0, 5, 15], "amount": [9, 1, i]})
+            seen.append(weakref.ref(df))
+            yield df
+            del df
+
+    assert list(ticker.handleInputRows(("m",), frames(), None)) == []
+    assert max(alive) <= 1
+    assert [c.args for c in ticker.pending.updateValue.call_args_list] == [((10,), (6, 6)), ((20,), (6, 15))]
+    ticker.span.update.assert_called_once_with((10, 20))
