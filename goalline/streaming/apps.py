@@ -7,8 +7,7 @@ tables as changelogs written batch by batch with ``foreachBatch``.  A rerun
 with the same checkpoint resumes where the last one stopped.
 
 Dump copies are removed by record identity, however far apart they arrive: the
-identities seen stay in the query's state store on disk, and no record counts
-as late.
+offsets seen stay in the query's state as ranges, and no record counts as late.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from goalline.functions.columns import bet_gain, bet_key
 from goalline.operators import betting
 from goalline.sources import logs, sinks
 from goalline.streaming import state
+from goalline.streaming.seen import unseen_records
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -82,15 +82,14 @@ def stream_bets(log: DataFrame, lateness: str | None = None) -> DataFrame:
     With ``lateness``, payload time carries a watermark for later steps that
     need one, such as timers or windows; removing copies needs none.
     """
-    bets = logs.classify_bets(log).where(F.col("reason").isNull()).select(
-        "topic", *schemas.BET_COLUMNS)
+    use_rocksdb(log.sparkSession)
+    bets = unseen_records(logs.classify_bets(log).where(F.col("reason").isNull()).select(
+        "topic", *schemas.BET_COLUMNS)).drop("topic")
     # Spark's first watermark counts rows at the epoch as late; a bet without
     # payload time (0) is kept by clamping only this column.
     bets = bets.withColumn("event_time",
                            F.timestamp_millis(F.greatest("timestamp", F.lit(1).cast("bigint"))))
-    if lateness:
-        bets = bets.withWatermark("event_time", lateness)
-    return bets.dropDuplicates(logs.RECORD_ID).drop("topic")
+    return bets.withWatermark("event_time", lateness) if lateness else bets
 
 
 def stream_scores(log: DataFrame) -> DataFrame:
@@ -107,8 +106,8 @@ def gain_app(log: DataFrame, out: str, checkpoint: str, once: bool = True):
     number text, keyed by the input key; fails on the first bad record."""
     c = logs.classify_bets(log).select(
         "key", "topic", "partition", "offset", "log_time", "amount", "odds", "reason")
-    checked = logs.fail_on_invalid(c)
-    rows = (checked.dropDuplicates(logs.RECORD_ID)
+    use_rocksdb(log.sparkSession)
+    rows = (unseen_records(logs.fail_on_invalid(c))
             .select("key", F.encode(bet_gain().cast("string"), "UTF-8").alias("value"),
                     F.col("partition").alias("input_partition"),
                     F.col("offset").alias("input_offset")))
