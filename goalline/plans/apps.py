@@ -18,7 +18,7 @@ from goalline.plans import betting as betting_sql
 from goalline.plans import inputs
 from goalline.plans import matches as matches_sql
 from goalline.sources import logs, sinks
-from goalline.streaming import apps, state
+from goalline.streaming import apps, service
 
 
 def _logs(spark, data_dir, **kw):
@@ -161,6 +161,15 @@ def read_back_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(F.col("name").alias("bettor"), "form", "total")
 
 
+def betting_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole betting service over a folder's logs, and its three topics read back."""
+    work = session.work_dir(spark, "betting-service")
+    target = service.Endpoint(f"{work}/topics")
+    bets, scores = (service.Endpoint(data_dir, options={"pathGlobFilter": f"{n}.parquet"}) for n in ("bet_log", "score_log"))
+    service.Service(bets, scores, target, f"{work}/checkpoint").run(spark)
+    return service.read_topics(spark, target)
+
+
 # Reference SQL (DuckDB): what the read-back job returns, bettor totals in
 # both encodings.
 READ_BACK_TOTALS_SQL = f"""
@@ -180,5 +189,11 @@ FROM ({matches_sql.POSSIBLE_FRAUDS_SQL})"""
 TABLES_APP_SQL = f"""
 SELECT * FROM ({matches_sql.GAIN_SCORE_LEFT_JOIN_SQL}) WHERE home IS NOT NULL"""
 
+BETTING_SERVICE_SQL = f"""
+SELECT 'bettor-amounts' AS topic, bettor AS key, total AS amount, NULL AS match, NULL AS outcome, NULL AS odds, NULL AS lag
+FROM ({betting_sql.BETTOR_AMOUNTS_SQL})
+UNION ALL SELECT 'team-amounts', team, total, NULL, NULL, NULL, NULL FROM ({betting_sql.TEAM_AMOUNTS_SQL})
+UNION ALL SELECT 'possible-frauds', bettor, amount, match, outcome, odds, lag FROM ({matches_sql.POSSIBLE_FRAUDS_SQL})"""
+
 UPSERT_LATEST_SCORES_SQL = f"""
 SELECT match, home, away, timestamp, "offset" FROM ({matches_sql.LATEST_SCORES_SQL})"""

@@ -57,7 +57,7 @@ def _trigger(writer, once: bool):
 STATE_PARTITIONS = "spark.goalline.statePartitions"
 
 
-def _start(spark: SparkSession, writer, path: str | None = None):
+def start(spark: SparkSession, writer, path: str | None = None):
     """Start a query with its state split into as many partitions as the
     cluster runs tasks at once (or ``spark.goalline.statePartitions``).
 
@@ -112,7 +112,7 @@ def gain_app(log: DataFrame, out: str, checkpoint: str, once: bool = True):
                     F.col("partition").alias("input_partition"),
                     F.col("offset").alias("input_offset")))
     w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _start(log.sparkSession, _trigger(w, once), out)
+    return start(log.sparkSession, _trigger(w, once), out)
 
 
 def totalling_app(log: DataFrame, out: str, checkpoint: str, once: bool = True):
@@ -128,7 +128,7 @@ def totalling_app(log: DataFrame, out: str, checkpoint: str, once: bool = True):
         statefulProcessor=state.RunningTotal(), outputStructType=state.RUNNING_TOTAL_OUT,
         outputMode="Append", timeMode="None")
     w = totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _start(log.sparkSession, _trigger(w, once), out)
+    return start(log.sparkSession, _trigger(w, once), out)
 
 
 def read_running_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +181,7 @@ def table_app(log: DataFrame, topic_dir: str, checkpoint: str, by: str,
     encode = (lambda b: sinks.total_records(b, by, "binary"))
     w = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(changelog_writer(topic_dir, by, encode)))
-    return _start(log.sparkSession, _trigger(w, once))
+    return start(log.sparkSession, _trigger(w, once))
 
 
 def read_table_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def totals_changelog_app(log: DataFrame, folder: str, checkpoint: str, once: boo
     totals = betting.bettor_amounts(stream_bets(log))
     w = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(changelog_writer(folder, "bettor", lambda b: b)))
-    return _start(log.sparkSession, _trigger(w, once))
+    return start(log.sparkSession, _trigger(w, once))
 
 
 def callback_app(log: DataFrame, callback: Callable[[DataFrame, int], None],
@@ -202,7 +202,7 @@ def callback_app(log: DataFrame, callback: Callable[[DataFrame, int], None],
     """Hand each batch of bet payouts to ``callback(rows, batch_id)``."""
     g = betting.gains(stream_bets(log))
     w = g.writeStream.option("checkpointLocation", checkpoint).foreachBatch(callback)
-    return _start(log.sparkSession, _trigger(w, once))
+    return start(log.sparkSession, _trigger(w, once))
 
 
 def goal_stream(scores: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def goal_events_app(score_log: DataFrame, out: str, checkpoint: str, once: bool
     """Goal detection as a restartable stream to a folder."""
     w = (goal_stream(stream_scores(score_log)).writeStream.format("parquet")
          .option("checkpointLocation", checkpoint))
-    return _start(score_log.sparkSession, _trigger(w, once), out)
+    return start(score_log.sparkSession, _trigger(w, once), out)
 
 
 def fraud_stream(bet_log: DataFrame, score_log: DataFrame, window_ms: int = 1000,
@@ -257,7 +257,7 @@ def fraud_topic_app(bet_log: DataFrame, score_log: DataFrame, out: str, checkpoi
     f = fraud_stream(bet_log, score_log, lateness=lateness)
     recs = sinks.fraud_records(f, keyed_by)
     w = recs.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _start(bet_log.sparkSession, _trigger(w, once), out)
+    return start(bet_log.sparkSession, _trigger(w, once), out)
 
 
 def tables_app(bet_log: DataFrame, score_log: DataFrame, folder: str, checkpoint: str,
@@ -291,7 +291,7 @@ def tables_app(bet_log: DataFrame, score_log: DataFrame, folder: str, checkpoint
     per_match = g.unionByName(s).groupBy("match").agg(*aggs, latest.alias("score"))
     w = (per_match.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(changelog_writer(folder, "match", lambda b: b)))
-    return _start(bet_log.sparkSession, _trigger(w, once))
+    return start(bet_log.sparkSession, _trigger(w, once))
 
 
 def read_tables_app(spark: SparkSession, folder: str, how: str = "inner") -> DataFrame:
@@ -327,7 +327,7 @@ def keyed_transform_app(log: DataFrame, fn: Callable, key_cols: list[str],
         statefulProcessor=state.KeyedTransform(fn, state_schema, list(order), state_name),
         outputStructType=state.KEYED_TRANSFORM_OUT, outputMode="Append", timeMode="None")
     w = res.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _start(log.sparkSession, _trigger(w, once), out)
+    return start(log.sparkSession, _trigger(w, once), out)
 
 
 def read_state(spark: SparkSession, checkpoint: str, state_name: str) -> DataFrame:
@@ -353,7 +353,7 @@ def hourly_ticks_app(log: DataFrame, out: str, checkpoint: str,
     w = (ticks.select("match", F.timestamp_millis("tick_ms").alias("tick"),
                       "bets_so_far", "stake_so_far")
          .writeStream.format("parquet").option("checkpointLocation", checkpoint))
-    return _start(log.sparkSession, _trigger(w, once), out)
+    return start(log.sparkSession, _trigger(w, once), out)
 
 
 
@@ -371,7 +371,7 @@ def retained_windows_app(log: DataFrame, out: str, checkpoint: str, size: str =
               .select("match", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "bets", "stake"))
     w = totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _start(log.sparkSession, _trigger(w, once), out)
+    return start(log.sparkSession, _trigger(w, once), out)
 
 
 def asof_app(bet_log: DataFrame, score_log: DataFrame, out: str, checkpoint: str,
@@ -401,4 +401,4 @@ def asof_app(bet_log: DataFrame, score_log: DataFrame, out: str, checkpoint: str
         statefulProcessor=state.AsOfEnricher(), outputStructType=state.ASOF_OUT,
         outputMode="Append", timeMode="EventTime")
     w = res.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _start(bet_log.sparkSession, _trigger(w, once), out)
+    return start(bet_log.sparkSession, _trigger(w, once), out)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-#: Offsets that share a key of the state.  It only decides how a log with very wide gaps is spread over tasks.
-SPAN = 1 << 44
+#: Offsets alike but for so many low bits share a key of the state.  It only spreads a log with very wide gaps over tasks.
+SPAN_BITS = 44
 
 
 class Ranges:
@@ -66,6 +66,6 @@ class UnseenRecords(StatefulProcessor):
 
 def unseen_records(log: DataFrame) -> DataFrame:
     """The rows of a stream with topic, partition and offset, one for each record whenever its copies arrive."""
-    ranged = log.withColumn("_span", F.floor(F.col("offset") / F.lit(SPAN)))
+    ranged = log.withColumn("_span", F.shiftright("offset", SPAN_BITS))
     return ranged.groupBy("topic", "partition", "_span").transformWithStateInPandas(
         statefulProcessor=UnseenRecords(), outputStructType=log.schema, outputMode="Append", timeMode="None")
