@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from goalline.functions.columns import score_result
+
 
 def _with_previous(scores: DataFrame) -> DataFrame:
     """Scores with the match's previous home and away (0:0 before the first)."""
@@ -88,3 +90,17 @@ def goal_corrections(scores: DataFrame) -> DataFrame:
     return fell.select("match", F.explode("sides").alias("s"), "timestamp", "partition",
                        "offset").select("match", "s.outcome", "timestamp", "partition",
                                         "offset", "s.before", "s.after")
+
+
+def result_corrections(scores: DataFrame) -> DataFrame:
+    """Scores with a lower count than the match's score before them by payload time.
+
+    Columns: match, timestamp, partition, offset, and the outcome that the score before
+    and the corrected one stand for (result_before, result_after).  Of scores at one
+    time, the greater (partition, offset) is the later one.
+    """
+    w = Window.partitionBy("match").orderBy("timestamp", "partition", "offset")
+    s = scores.withColumns({"prev_home": F.lag("home").over(w), "prev_away": F.lag("away").over(w)})
+    return s.where((F.col("home") < F.col("prev_home")) | (F.col("away") < F.col("prev_away"))).select(
+        "match", "timestamp", "partition", "offset", score_result("prev_home", "prev_away").alias("result_before"),
+        score_result().alias("result_after"))

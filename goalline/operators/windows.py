@@ -8,7 +8,7 @@ order over the whole log; it uses the ordered scans of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalline.operators.ordered import blocked_scan, minute_block
@@ -20,11 +20,17 @@ def event_time(ms: str = "timestamp"):
     return F.timestamp_millis(F.col(ms))
 
 
+def clock(source: str) -> Column:
+    """The time of a bet by its payload ('payload'), by the log ('log'), or the moment it is handled ('wall')."""
+    return {"payload": event_time, "log": lambda: F.col("log_time"), "wall": F.current_timestamp}[source]()
+
+
 def window_totals(bets: DataFrame, size: str, slide: str | None = None,
-                  key: str = "match") -> DataFrame:
+                  key: str = "match", time_source: str = "payload") -> DataFrame:
     """Bets and stake per key in fixed (``slide`` None) or hopping windows of
-    payload time; bounds are [start, end)."""
-    w = F.window(event_time(), size, slide) if slide else F.window(event_time(), size)
+    a clock (see :func:`clock`); bounds are [start, end)."""
+    t = clock(time_source)
+    w = F.window(t, size, slide) if slide else F.window(t, size)
     return (bets.groupBy(key, w.alias("w"))
             .agg(F.count(F.lit(1)).alias("bets"), F.sum("amount").alias("stake"))
             .select(key, F.col("w.start").alias("window_start"),

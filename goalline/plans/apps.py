@@ -18,7 +18,7 @@ from goalline.plans import betting as betting_sql
 from goalline.plans import inputs
 from goalline.plans import matches as matches_sql
 from goalline.sources import logs, sinks
-from goalline.streaming import apps, service
+from goalline.streaming import apps, board, service
 
 
 def _logs(spark, data_dir, **kw):
@@ -170,6 +170,14 @@ def betting_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.read_topics(spark, target)
 
 
+def live_match_board(spark: SparkSession, data_dir: str, interval_ms: int = 2000) -> DataFrame:
+    """Every match's stakes and score as last published by a board that runs on the wall clock."""
+    work = session.work_dir(spark, "match-board")
+    query = board.match_board_app(*_logs(spark, data_dir), f"{work}/board", f"{work}/checkpoint", interval_ms)
+    board.run_until_published(query, interval_ms)
+    return board.read_board(spark, f"{work}/board")
+
+
 # Reference SQL (DuckDB): what the read-back job returns, bettor totals in
 # both encodings.
 READ_BACK_TOTALS_SQL = f"""
@@ -195,5 +203,13 @@ FROM ({betting_sql.BETTOR_AMOUNTS_SQL})
 UNION ALL SELECT 'team-amounts', team, total, NULL, NULL, NULL, NULL FROM ({betting_sql.TEAM_AMOUNTS_SQL})
 UNION ALL SELECT 'possible-frauds', bettor, amount, match, outcome, odds, lag FROM ({matches_sql.POSSIBLE_FRAUDS_SQL})"""
 
+LIVE_MATCH_BOARD_SQL = f"""
+WITH b AS (
+  SELECT match, count(*) AS bets, CAST(coalesce(sum(amount) FILTER (outcome = 'H'), 0) AS BIGINT) AS stake_h,
+    CAST(coalesce(sum(amount) FILTER (outcome = 'D'), 0) AS BIGINT) AS stake_d,
+    CAST(coalesce(sum(amount) FILTER (outcome = 'A'), 0) AS BIGINT) AS stake_a
+  FROM ({inputs.VALID_BETS_SQL}) GROUP BY match)
+SELECT b.*, l.home, l.away FROM b LEFT JOIN ({matches_sql.LATEST_SCORES_SQL}) l USING (match)"""
+
 UPSERT_LATEST_SCORES_SQL = f"""
 SELECT match, home, away, timestamp, "offset" FROM ({matches_sql.LATEST_SCORES_SQL})"""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalline.operators import windows
 from goalline.plans import inputs
+from goalline.session import landed
 
 TUMBLING = "10 minutes"
 HOPPING_SIZE, HOPPING_SLIDE = "1 hour", "15 minutes"
@@ -18,6 +20,13 @@ def stake_tumbling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.window_totals(inputs.bets(spark, data_dir), TUMBLING)
 
 
+def stake_windows_by_time_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-minute stake windows by the bets' own time and by the log's, to compare the two."""
+    bets = landed(inputs.bets(spark, data_dir).select("match", "amount", "timestamp", "log_time"), "timed-bets")
+    by = [windows.window_totals(bets, TUMBLING, time_source=s).select(F.lit(s).alias("time_source"), "*") for s in ("payload", "log")]
+    return by[0].unionByName(by[1])
+
+
 def stake_hopping_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bets and stake per match in one-hour windows starting every 15 minutes."""
     return windows.window_totals(inputs.bets(spark, data_dir), HOPPING_SIZE, HOPPING_SLIDE)
@@ -51,6 +60,12 @@ SELECT match, make_timestamp(ws * 1000) AS window_start,
   CAST(sum(amount) AS BIGINT) AS stake
 FROM b GROUP BY match, ws"""
 
+STAKE_WINDOWS_BY_TIME_SOURCE_SQL = f"""
+SELECT 'payload' AS time_source, * FROM ({STAKE_TUMBLING_TOTALS_SQL})
+UNION ALL
+SELECT 'log', match, time_bucket(INTERVAL 10 MINUTES, log_time, TIMESTAMP '1970-01-01') AS ws,
+  ws + INTERVAL 10 MINUTES, count(*), CAST(sum(amount) AS BIGINT) FROM ({inputs.VALID_BETS_SQL}) GROUP BY match, ws"""
+
 STAKE_HOPPING_TOTALS_SQL = f"""
 WITH b AS (
   SELECT match, amount, CAST(floor(timestamp / 900000.0) AS BIGINT) * 900000 AS last_start

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from goalline import schemas
 from goalline.session import ship_package
 from goalline.functions.columns import bet_gain, bet_key
-from goalline.operators import betting
+from goalline.operators import betting, windows
 from goalline.sources import logs, sinks
 from goalline.streaming import state
 from goalline.streaming.seen import unseen_records
@@ -356,6 +356,15 @@ def hourly_ticks_app(log: DataFrame, out: str, checkpoint: str,
     return start(log.sparkSession, _trigger(w, once), out)
 
 
+def stake_windows_app(log: DataFrame, folder: str, checkpoint: str, size: str = "10 minutes",
+                      time_source: str = "payload", once: bool = True):
+    """Stake windows per match by a chosen clock (see :func:`windows.clock`), as a
+    changelog of window totals.  No bet is late: a window takes bets whenever they come."""
+    totals = windows.window_totals(stream_bets(log), size, time_source=time_source)
+    w = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(changelog_writer(folder, "match", lambda b: b)))
+    return start(log.sparkSession, _trigger(w, once))
+
 
 def retained_windows_app(log: DataFrame, out: str, checkpoint: str, size: str = "10 minutes",
                          retention: str = "1 hour", once: bool = True):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from goalline.plans import betting, inputs, logs, matches, windows
+from goalline.plans import betting, inputs, logs, matches, risk, windows
 from tests.helpers import duck_rows, rows
 
 CASES = [
@@ -51,6 +51,11 @@ CASES = [
     (logs.log_health_report, logs.LOG_HEALTH_REPORT_SQL),
     (matches.goal_corrections, matches.GOAL_CORRECTIONS_SQL),
     (betting.odds_movement_by_match, betting.ODDS_MOVEMENT_BY_MATCH_SQL),
+    (risk.fraud_rings, risk.FRAUD_RINGS_SQL),
+    (risk.liability_breaches, risk.LIABILITY_BREACHES_SQL),
+    (risk.fraud_alerts_dedup, risk.FRAUD_ALERTS_DEDUP_SQL),
+    (risk.settlements_after_corrections, risk.SETTLEMENTS_AFTER_CORRECTIONS_SQL),
+    (windows.stake_windows_by_time_source, windows.STAKE_WINDOWS_BY_TIME_SOURCE_SQL),
 ]
 
 
