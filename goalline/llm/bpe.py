@@ -40,6 +40,18 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def normalise(text: str) -> str:
+    """Composed characters in lower case; each capital sigma on its own, whatever follows it."""
+    if text.isascii():
+        return text.lower()
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
+def only_letters(text: str) -> bool:
+    """Whether a text is letters and stays so when normalised; some letters then gain marks, which are words of their own."""
+    return text.isalpha() and (text.isascii() or normalise(text).isalpha())
+
+
 class Runs:
     """Lists of ids kept end to end in one array; much smaller than Python lists."""
 
@@ -88,7 +100,7 @@ class ChunkIds:
         counts = []
         for chunk in chunks:
             stem = chunk.lower() if chunk.isascii() else chunk
-            if stem[-1] in ".," and stem[:-1].isalpha():
+            if stem[-1] in ".," and only_letters(stem[:-1]):
                 plan += stems.setdefault(stem[:-1], len(stems)), stems.setdefault(stem[-1], len(stems))
                 counts.append(2)
             else:
@@ -212,20 +224,14 @@ class Vocabulary:
         place = np.argsort(np.concatenate(order))
         return Runs(np.concatenate(flat), np.concatenate(length)).take(place)
 
-    def normalise(self, text: str) -> str:
-        """Composed characters in lower case; each capital sigma on its own, whatever follows it."""
-        if text.isascii():
-            return text.lower()
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-
     def encode_chunks(self, chunks: list[str]) -> Runs:
         """Token ids of chunks of text; a special token's own text gives its id."""
         index: dict[str, int] = {s: i for i, s in enumerate(self.special)}
         plan: list[int] = []
         counts = []
         for chunk in chunks:
-            if chunk.isalpha():
-                plan.append(index.setdefault(self.normalise(chunk), len(index)))
+            if only_letters(chunk):
+                plan.append(index.setdefault(normalise(chunk), len(index)))
                 counts.append(1)
                 continue
             before = len(plan)
@@ -233,7 +239,7 @@ class Vocabulary:
                 if piece in self.special:
                     plan.append(index[piece])
                 elif piece:
-                    plan += [index.setdefault(w, len(index)) for w in self.word.findall(self.normalise(piece))]
+                    plan += [index.setdefault(w, len(index)) for w in self.word.findall(normalise(piece))]
             counts.append(len(plan) - before)
         special = Runs(np.array(list(self.special.values()), np.int32), np.ones(len(self.special), np.int64))
         words = self.encode_words(list(index)[len(self.special):])
