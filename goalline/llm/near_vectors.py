@@ -105,22 +105,29 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.9, recall: float =
     Two vectors link if their cosine is at least ``cosine``, in double precision.
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the
     smallest id reachable, and a vector is kept if that is its own.  A vector that
-    is null, zero, holds a null or non-finite number, or has another length than
-    most links with nothing.  Equal vectors are compared once.  A row without an id
-    links with nothing, has no component and is kept.
+    is null, zero, or holds a null or non-finite number links with nothing.  Vectors
+    link only with others of their length; each length has an index of its own.
+    Equal vectors are compared once.  A row without an id links with nothing, has no
+    component and is kept.
     """
     spark = vectors.sparkSession
     prepare(spark)
     source = vectors.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"),
                             F.col(f"`{embedding}`").cast("array<double>").alias("v"))
     sound = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    usable = source.where(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & sound)
-    width = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = source.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                          F.lit(True).alias("kept"))
-    if width is None:
-        return alone
-    usable = usable.where(F.size("v") == width["n"])
+    sound = F.coalesce(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & sound, F.lit(False))
+    counts = source.where(sound).groupBy(F.size("v").alias("n")).count().where("count > 1")
+    lengths = sorted(r["n"] for r in counts.collect())
+    alone = source.where(~(sound & F.size("v").isin(lengths))).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    for n in lengths:
+        alone = alone.unionByName(_groups_of_length(source.where(sound & (F.size("v") == n)), cosine, recall))
+    return alone
+
+
+def _groups_of_length(usable: DataFrame, cosine: float, recall: float) -> DataFrame:
+    """The groups of sound vectors that all have one length."""
+    spark = usable.sparkSession
     distinct = stored(usable.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     sample = np.array([r["v"] for r in distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").collect()])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
@@ -185,10 +192,7 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.9, recall: float =
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     described = distinct.join(counts, "id", "left").join(groups, "id", "left").select(
         "v", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    linked = usable.join(described, "v").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
-    rest = source.where(~F.coalesce(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & sound & (F.size("v") == width["n"]), F.lit(False)))
-    return linked.unionByName(rest.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                                          F.lit(True).alias("kept")))
+    return usable.join(described, "v").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
