@@ -8,7 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>|[^<]+|<""", re.S)
+#: What follows the bracket of a tag or declaration.  One that is not complete never ends, and so no other does after it.
+MARKUP = re.compile(r"/?[a-zA-Z]|[!?]")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Tags inside a line of text; every other tag ends the block before it.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -17,9 +19,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Tags whose content is not text of the page.
 HIDDEN = frozenset("template select svg object".split())
 #: The same for tags whose content is no markup either: only their end tag counts in it.
-RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in "script style noscript title textarea iframe".split()}
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in "script style noscript title textarea iframe".split()}
 #: What tells where a script ends.
-SCRIPT_PARTS = re.compile(r"<!--(?!-?>)|-->|<script(?=[\s/>])|</script(?=[\s/>])[^>]*>", re.I)
+SCRIPT_PARTS = re.compile(r"<!--(?!-?>)|-->|<script(?=[\s/>])|</script(?=[\s/>])", re.I)
 #: A start tag that ends an open one of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
@@ -37,14 +39,16 @@ def raw_end(page: str, tag: str, at: int) -> int:
 
     Inside a comment in a script, a start and an end tag of a script belong together.
     """
+    def after(found: re.Match | None) -> int:
+        return (page.find(">", found.end()) + 1 if found else 0) or len(page)
+
     if tag != "script":
-        found = RAW_END[tag].search(page, at)
-        return found.end() if found else len(page)
+        return after(RAW_END[tag].search(page, at))
     comment = nested = False
     for m in SCRIPT_PARTS.finditer(page, at):
         part = m[0][:3].lower()
         if part == "</s" and not nested:
-            return m.end()
+            return after(m)
         if part in ("<!-", "-->"):
             comment, nested = part == "<!-", nested and part == "<!-"
         else:
@@ -70,11 +74,13 @@ def leaf_blocks(page: str) -> list[Block]:
     at = 0
     while m := TOKEN.match(page, at):
         at = m.end()
-        tag = m[2]
+        tag, text = m[2], m[0]
+        if text == "<" and MARKUP.match(page, at):
+            text, at = page[at - 1:], len(page)
         if tag is None:
-            if hidden is None and m[0][:2] not in ("<!", "<?"):
-                parts.append(m[0])
-                linked += len(m[0].strip()) if links else 0
+            if hidden is None and (text[:2] not in ("<!", "<?") or at == len(page) and text[-1] != ">"):
+                parts.append(text)
+                linked += len(text.strip()) if links else 0
             continue
         tag, closing = tag.lower(), bool(m[1])
         if tag in RAW_END and hidden != "svg":
