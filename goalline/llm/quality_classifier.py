@@ -23,8 +23,6 @@ from goalline.llm.samples import labelled_sample
 WIDTH, STRIDE, FILTERS = 6, 2, 16
 #: Filter positions in half a chunk; chunks overlap by half, and each position lies in two of them.
 HALF = 128
-#: Bytes of the crop that a training document gives.
-CROP = 1024
 #: Documents of either label in the training sample, at most.
 TRAINING_DOCUMENTS = 2000
 
@@ -59,8 +57,33 @@ class Network:
         return float(1 / (1 + np.exp(-np.clip(self.pooled(text.encode()) @ self.weights + self.offset, -30, 30))))
 
 
-def fit(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 50, seed: int = 7) -> Network:
-    """Fit the network on crops of the texts by Adam; classes weigh the same.
+def _halves(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes under each half chunk of a text, and how many filter positions it really has."""
+    steps = len(text) // STRIDE + 1
+    count = -(-steps // HALF)
+    data = np.frombuffer(text.ljust(count * HALF * STRIDE + WIDTH, b"\0"), np.uint8)
+    return (np.lib.stride_tricks.sliding_window_view(data, HALF * STRIDE + WIDTH - STRIDE)[::HALF * STRIDE][:count],
+            np.minimum(steps - HALF * np.arange(count), HALF))
+
+
+def _best(net: Network, x: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each filter answers most in each half chunk, and that answer."""
+    places, tops = [], []
+    for i in range(0, len(x), 2048):
+        part, real = x[i:i + 2048], steps[i:i + 2048]
+        answers = np.take(net.filters[0], part[:, 0:STRIDE * HALF:STRIDE], axis=0)
+        for k in range(1, WIDTH):
+            answers += np.take(net.filters[k], part[:, k:k + STRIDE * HALF:STRIDE], axis=0)
+        for row in np.flatnonzero(real < HALF):
+            answers[row, real[row]:] = -1e9
+        place = answers.argmax(1)
+        places.append(place)
+        tops.append(np.take_along_axis(answers, place[:, None], 1)[:, 0])
+    return np.concatenate(places), np.concatenate(tops)
+
+
+def fit(texts: list[str], labels: np.ndarray, epochs: int = 8, batch: int = 50, seed: int = 7) -> Network:
+    """Fit the network on whole texts, pooled as in scoring, by Adam; classes weigh the same.
 
     With no texts, or a single label, the network gives the share of label 1 (one half without texts).
     """
@@ -72,42 +95,37 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 50,
         net.weights[:] = 0
         net.offset = float(np.log(share / (1 - share)))
         return net
-    data = np.zeros((len(texts), CROP + WIDTH), np.uint8)
-    steps = np.zeros(len(texts), np.int64)
-    for i, t in enumerate(texts):
-        raw = t.encode()[:CROP]
-        data[i, :len(raw)] = np.frombuffer(raw, np.uint8)
-        steps[i] = max(1, -(-len(raw) // STRIDE))
+    data = [_halves(t.encode()) for t in texts]
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     state = [np.zeros_like(p, dtype=np.float64) for p in (net.filters, net.bias, net.weights, np.zeros(1)) for _ in (0, 1)]
     count = 0
-    halves = CROP // STRIDE // HALF
     for _ in range(epochs):
         for rows in np.array_split(random.permutation(len(texts)), max(1, len(texts) // batch)):
             count += 1
-            x, n = data[rows], len(rows)
-            answers = sum(np.take(net.filters[k], x[:, k:k + CROP:STRIDE], axis=0) for k in range(WIDTH))
-            answers[np.arange(CROP // STRIDE)[None, :] >= steps[rows][:, None]] = -1e9
-            blocks = answers.reshape(n, halves, HALF, FILTERS)
-            best = blocks.argmax(2) + np.arange(halves)[None, :, None] * HALF
-            top = np.take_along_axis(answers, best.reshape(n, halves, FILTERS), 1)
-            left = top[:, :-1] >= top[:, 1:]
-            at = np.where(left, best[:, :-1], best[:, 1:])
-            chunk = np.maximum(top[:, :-1], top[:, 1:]) + net.bias
-            real = np.maximum(-(-steps[rows] // HALF) - 1, 1)
-            live = (np.arange(halves - 1)[None, :] < real[:, None])[:, :, None]
-            active = (chunk > 0) & live
-            pooled = np.where(active, chunk, 0).sum(1) / real[:, None]
+            x, steps = (np.concatenate([data[r][i] for r in rows]) for i in (0, 1))
+            best, top = _best(net, x, steps)
+            # A chunk is two neighbouring halves of a text; a text of one half has just that.
+            size = np.array([len(data[r][1]) for r in rows])
+            chunks = np.maximum(size - 1, 1)
+            owner = np.repeat(np.arange(len(rows)), chunks)
+            first = np.arange(len(owner)) + np.repeat(np.cumsum(size - chunks) - (size - chunks), chunks)
+            second = first + (size > 1)[owner]
+            left = top[first] >= top[second]
+            half = np.where(left, first[:, None], second[:, None])
+            place = np.where(left, best[first], best[second]) * STRIDE
+            answer = np.maximum(top[first], top[second]) + net.bias
+            active = answer > 0
+            pooled = np.add.reduceat(np.where(active, answer, 0), np.cumsum(chunks) - chunks) / chunks[:, None]
             p = 1 / (1 + np.exp(-np.clip(pooled @ net.weights + net.offset, -30, 30)))
-            error = (p - labels[rows]) * weight[rows] / n
-            back = active * (error[:, None] * net.weights / real[:, None])[:, None, :]
+            error = (p - labels[rows]) * weight[rows] / len(rows)
+            back = active * ((error / chunks)[:, None] * net.weights)[owner]
             slope = np.zeros(net.filters.size)
-            who, _, which = np.nonzero(active)
-            place, amount = at[active] * STRIDE, back[active]
+            which = np.nonzero(active)[1]
+            half, place, amount = half[active], place[active], back[active]
             for k in range(WIDTH):
-                index = (k * 256 + x[who, place + k].astype(np.int64)) * FILTERS + which
+                index = (k * 256 + x[half, place + k].astype(np.int64)) * FILTERS + which
                 slope += np.bincount(index, amount, minlength=slope.size)
-            slopes = [slope.reshape(net.filters.shape) + 1e-5 * net.filters, back.sum((0, 1)),
+            slopes = [slope.reshape(net.filters.shape) + 1e-5 * net.filters, back.sum(0),
                       pooled.T @ error + 1e-4 * net.weights, np.array([error.sum()])]
             moves = []
             for j, g in enumerate(slopes):
@@ -127,13 +145,8 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def train_on(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS) -> Network:
-    """Fit on a bounded sample of labelled documents that are not held out.
-
-    A document gives a crop that starts at a place drawn from its id, so long texts are not known by their openings alone.
-    """
-    length = F.length("text")
-    start = F.pmod(F.xxhash64("doc_id", F.lit("crop")), F.greatest(length - CROP, F.lit(0)) + 1).cast("int") + 1
-    sample = labelled_sample(docs, labels, "quality", per_class, F.substr("text", start, F.lit(CROP)), ~held_out())
+    """Fit on the whole texts of at most ``per_class`` documents of either label that are not held out."""
+    sample = labelled_sample(docs, labels, "quality", per_class, F.col("text"), ~held_out())
     return fit(sample["text"].tolist(), sample["label"].to_numpy())
 
 
