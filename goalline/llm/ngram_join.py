@@ -22,10 +22,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from goalline.llm.batches import append_columns, prepare, read_table, stored
 from goalline.operators.graph import connected_components
@@ -44,6 +44,8 @@ SPARE = 1.4
 COUNTERS, COUNTER_SLICES = 1 << 24, 64
 COUNTER_SHIFT = np.uint64(64 - 24)
 ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Fragments that a task holds at once.
+HELD_KEYS = 1 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -225,22 +227,14 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
     content = ["n_shingles", "set_a", "set_b"]
     shared = spark.sparkContext.broadcast(fragment_counts(profiles))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [rarest(k.values.to_numpy().view(np.uint64), size, same, of, shared.value).view(np.int64)
-                    for k, size in zip(batch.column("keys"), batch.column("n_shingles").to_pylist(), strict=True)]
-            at = batch.schema.get_field_index("keys")
-            yield batch.set_column(at, "keys", pa.array(keys, pa.list_(pa.int64())))
-
-    one_each = profiles.mapInArrow(keep, profiles.schema).where("n_shingles > 0 and doc_id is not null").groupBy(*content).agg(
-        F.min("doc_id").alias("first_id"), F.min_by("keys", "doc_id").alias("keys"))
-    meeting = one_each.select("first_id", F.explode("keys").alias("key"))
-    leader = F.min("first_id").over(Window.partitionBy("key").orderBy("first_id"))
-    candidates = meeting.select(F.col("first_id").alias("a"), leader.alias("b")).where("a <> b")
+    some = profiles.where("n_shingles > 0 and doc_id is not null")
+    firsts = some.groupBy(*content).agg(F.min("doc_id").alias("first_id"))
+    ties = stored(some.select("doc_id", *content).join(firsts, content).select("doc_id", "first_id").distinct(), "equal-sets")
+    side = lambda c: ties.select(F.col("doc_id").alias(c), F.col("first_id").alias(f"first_{c}"))
+    candidates = _meetings(some.select("doc_id", "n_shingles", "keys"), shared, same, of).distinct().join(side("a"), "a").join(
+        side("b"), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
     links = connected_components(_links(source, connected_components(candidates), n, same, of))
     # Equal sets, and rows that share an id, belong together whatever else they link with.
-    ties = profiles.where("n_shingles > 0 and doc_id is not null").select("doc_id", *content).join(
-        one_each.drop("keys"), content).select("doc_id", "first_id").distinct()
     named = ties.join(links, ties["first_id"] == links["node"], "left").select(
         "doc_id", F.coalesce("component", "first_id").alias("component_id"))
     named = named.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
@@ -248,6 +242,89 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
         "component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers as steps from one to the next, all first bytes before all second ones, which compresses well."""
+    return np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _leaders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the smallest id that has each, and pairs of each other id with that one."""
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    leader = np.repeat(ids[starts], np.diff(np.append(starts, len(keys))))
+    led = ids != leader
+    return keys[starts], ids[starts], np.unique(np.stack([ids[led], leader[led]]), axis=1)
+
+
+def _meetings(profiles: DataFrame, seen: Broadcast, same: int, of: int) -> DataFrame:
+    """``a, b``: each document with the smallest id that keeps a fragment in common with it.
+
+    A task first ties the documents that it holds itself and passes on each fragment
+    once, so copies cost nothing.  Fragments are exchanged in ranges of about
+    ``HELD_KEYS``, packed.
+    """
+    total = profiles.agg(F.sum("n_shingles")).first()[0] or 1
+    shift = np.uint64(64 - max(6, int(total // HELD_KEYS).bit_length()))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, owners, size = [], [], 0
+
+        def packed() -> pa.RecordBatch:
+            keys, ids, pairs = _leaders(np.concatenate(held), np.repeat(*map(np.array, zip(*owners, strict=True))))
+            ranges = (keys >> shift).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(ranges)) + 1
+            rows = [(int(r[0]), False, _planes(k), _planes(i)) for r, k, i in zip(
+                np.split(ranges, cuts), np.split(keys, cuts), np.split(ids, cuts), strict=True)]
+            if pairs.size:
+                rows.append((int(ranges[0]), True, _planes(pairs[0]), _planes(pairs[1])))
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
+                zip(*rows, strict=True), (pa.int64(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
+                names=["range", "known", "keys", "ids"])
+
+        for batch in batches:
+            for doc, n, keys in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2), strict=True):
+                kept = rarest(keys.values.to_numpy().view(np.uint64), n, same, of, seen.value)
+                if len(kept):
+                    held.append(kept)
+                    owners.append((doc, len(kept)))
+                    size += len(kept)
+                if size > HELD_KEYS:
+                    yield packed()
+                    held, owners, size = [], [], 0
+        if held:
+            yield packed()
+
+    def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, keys, ids = None, [], []
+
+        def met() -> pa.RecordBatch:
+            pairs = _leaders(np.concatenate(keys), np.concatenate(ids))[2]
+            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+        for batch in batches:
+            for place, known, some_keys, some_ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if known:
+                    yield pa.RecordBatch.from_arrays([pa.array(_from_planes(x).view(np.int64)) for x in (some_keys, some_ids)],
+                                                     names=["a", "b"])
+                    continue
+                if place != now and keys:
+                    yield met()
+                    keys, ids = [], []
+                now = place
+                keys.append(_from_planes(some_keys))
+                ids.append(_from_planes(some_ids).view(np.int64))
+        if keys:
+            yield met()
+
+    return profiles.mapInArrow(near, "range long, known boolean, keys binary, ids binary").repartition("range").sortWithinPartitions(
+        "range").mapInArrow(far, "a long, b long")
+
+
 def _links(source: DataFrame, families: DataFrame, n: int, same: int, of: int) -> DataFrame:
     """Edges ``a, b`` that connect the similar documents within each family."""
     sizes = families.groupBy("component").agg(F.count("node").alias("members"))
