@@ -223,15 +223,16 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
 
     fields = [T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")]
     fields.append(T.StructField("keys", T.ArrayType(T.LongType())))
-    profiles = stored(append_columns(source, "text", fields, profile).drop("text"), "ngram-profiles")
+    profiles = stored(append_columns(source, "text", fields, profile).drop("text").withColumn(
+        "row", F.monotonically_increasing_id()), "ngram-profiles")
     content = ["n_shingles", "set_a", "set_b"]
     shared = spark.sparkContext.broadcast(fragment_counts(profiles))
 
     some = profiles.where("n_shingles > 0 and doc_id is not null")
     firsts = some.groupBy(*content).agg(F.min("doc_id").alias("first_id"))
-    ties = stored(some.select("doc_id", *content).join(firsts, content).select("doc_id", "first_id").distinct(), "equal-sets")
-    side = lambda c: ties.select(F.col("doc_id").alias(c), F.col("first_id").alias(f"first_{c}"))
-    candidates = _meetings(some.select("doc_id", "n_shingles", "keys"), shared, same, of).distinct().join(side("a"), "a").join(
+    ties = stored(some.select("row", "doc_id", *content).join(firsts, content).select("row", "doc_id", "first_id"), "equal-sets")
+    side = lambda c: ties.select(F.col("row").alias(c), F.col("first_id").alias(f"first_{c}"))
+    candidates = _meetings(some.select("row", "n_shingles", "keys"), shared, same, of).distinct().join(side("a"), "a").join(
         side("b"), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
     links = connected_components(_links(source, connected_components(candidates), n, same, of))
     # Equal sets, and rows that share an id, belong together whatever else they link with.
@@ -243,12 +244,22 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Numbers as steps from one to the next, all first bytes before all second ones, which compresses well."""
-    return np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers with all first bytes before all second ones, so that equal high bytes compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _pack(keys: np.ndarray, ids: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted keys as steps from one to the next, and ids as what they have over the smallest, which comes first."""
+    return _planes(np.diff(keys.view(np.int64), prepend=0)), _planes(np.append(ids.min(), ids - ids.min()))
+
+
+def _unpack(keys: bytes, ids: bytes) -> tuple[np.ndarray, np.ndarray]:
+    over = _from_planes(ids)
+    return np.cumsum(_from_planes(keys)), over[1:] + over[0]
 
 
 def _leaders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -262,7 +273,7 @@ def _leaders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _meetings(profiles: DataFrame, seen: Broadcast, same: int, of: int) -> DataFrame:
-    """``a, b``: each document with the smallest id that keeps a fragment in common with it.
+    """``a, b``: each row with the first row that keeps a fragment in common with it.
 
     A task first ties the documents that it holds itself and passes on each fragment
     once, so copies cost nothing.  Fragments are exchanged in ranges of about
@@ -278,10 +289,10 @@ def _meetings(profiles: DataFrame, seen: Broadcast, same: int, of: int) -> DataF
             keys, ids, pairs = _leaders(np.concatenate(held), np.repeat(*map(np.array, zip(*owners, strict=True))))
             ranges = (keys >> shift).astype(np.int64)
             cuts = np.flatnonzero(np.diff(ranges)) + 1
-            rows = [(int(r[0]), False, _planes(k), _planes(i)) for r, k, i in zip(
+            rows = [(int(r[0]), False, *_pack(k, i)) for r, k, i in zip(
                 np.split(ranges, cuts), np.split(keys, cuts), np.split(ids, cuts), strict=True)]
             if pairs.size:
-                rows.append((int(ranges[0]), True, _planes(pairs[0]), _planes(pairs[1])))
+                rows.append((int(ranges[0]), True, *_pack(*pairs)))
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
                 zip(*rows, strict=True), (pa.int64(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
                 names=["range", "known", "keys", "ids"])
@@ -308,16 +319,16 @@ def _meetings(profiles: DataFrame, seen: Broadcast, same: int, of: int) -> DataF
 
         for batch in batches:
             for place, known, some_keys, some_ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                more_keys, more_ids = _unpack(some_keys, some_ids)
                 if known:
-                    yield pa.RecordBatch.from_arrays([pa.array(_from_planes(x).view(np.int64)) for x in (some_keys, some_ids)],
-                                                     names=["a", "b"])
+                    yield pa.RecordBatch.from_arrays([pa.array(more_keys), pa.array(more_ids)], names=["a", "b"])
                     continue
                 if place != now and keys:
                     yield met()
                     keys, ids = [], []
                 now = place
-                keys.append(_from_planes(some_keys))
-                ids.append(_from_planes(some_ids).view(np.int64))
+                keys.append(more_keys)
+                ids.append(more_ids)
         if keys:
             yield met()
 
@@ -329,10 +340,11 @@ def _links(source: DataFrame, families: DataFrame, n: int, same: int, of: int) -
     """Edges ``a, b`` that connect the similar documents within each family."""
     sizes = families.groupBy("component").agg(F.count("node").alias("members"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = families.join(sizes, "component").select(
+    # Written first, so that Spark knows its size: where it is small, only the texts of families are moved.
+    placed = stored(families.join(sizes, "component").select(
         F.col("node").alias("doc_id"), blocks.alias("blocks"),
         F.col("component").alias("family"),
-        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")), "families")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams_of = Grams(n)
@@ -393,7 +405,7 @@ def _links(source: DataFrame, families: DataFrame, n: int, same: int, of: int) -
         if group is not None:
             yield linked()
 
-    texts = source.where("text is not null").dropDuplicates(["doc_id"]).join(placed, "doc_id")
+    texts = source.where("text is not null").join(placed, "doc_id").dropDuplicates(["doc_id"])
     pieces = texts.select("doc_id", "text", "family", "block", "blocks").mapInArrow(
         cut, "family long, first int, second int, fragment int, doc_id long, size long, grams binary")
     order = ["family", "first", "second"]
