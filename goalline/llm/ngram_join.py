@@ -5,7 +5,7 @@ N-grams are ordered by their hash, and that order is cut into fragments.
 1. Documents with the same set of n-grams become one.
 2. Two sets that are similar enough differ in few n-grams, and so in few
    fragments.  If each document keeps one fragment more than that, the rarest it
-   has, two similar ones keep at least one in common.  Documents are grouped by
+   has in the whole table, two similar ones keep at least one in common.  Documents are grouped by
    the fragments they keep: no similar pair is lost, and passages that many
    documents share seldom bring them together.
 3. Groups that touch form families.  Families are compared in blocks: overlaps
@@ -16,16 +16,15 @@ N-grams are ordered by their hash, and that order is cut into fragments.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from goalline.llm.batches import append_columns, prepare, read_table, stored
 from goalline.operators.graph import connected_components
@@ -40,12 +39,9 @@ FRAGMENTS = 8
 BAND = 1.5
 #: Fragments of a set for each one that it must keep; the others, the most frequent ones, go.
 SPARE = 1.4
-#: Counters for the frequency of fragments, and the slices in which they are summed.
-COUNTERS, COUNTER_SLICES = 1 << 24, 64
-COUNTER_SHIFT = np.uint64(64 - 24)
+#: More than any set has fragments to spare.
+SPARES = 1 << 40
 ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Fragments that a task holds at once.
-HELD_KEYS = 1 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -98,64 +94,17 @@ def bands(n: int, same: int, of: int) -> list[tuple[int, int, int]]:
     return result
 
 
-def fragment_keys(grams: np.ndarray, same: int, of: int) -> np.ndarray:
-    """Hashes of all fragments of a set, band after band."""
-    keys = [np.zeros(0, np.uint64)]
+def fragment_keys(grams: np.ndarray, same: int, of: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all fragments of a set, and their tags: the band, and how many fragments the set can spare in it."""
+    keys, tags = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(grams + ODD))])
-    for band, count, _ in bands(len(grams), same, of):
+    for band, count, keep in bands(len(grams), same, of):
         cuts = np.array([(i << 64) // count for i in range(1, count)], np.uint64)
         edges = np.concatenate([[0], np.searchsorted(grams, cuts), [len(grams)]])
         place = np.arange(count, dtype=np.uint64) + np.uint64(band << 32)
         keys.append(_mixed(sums[edges[1:]] - sums[edges[:-1]] + _mixed(place)))
-    return np.concatenate(keys)
-
-
-def rarest(keys: np.ndarray, n: int, same: int, of: int, seen: np.ndarray) -> np.ndarray:
-    """The fragments to keep of a set of ``n``: in each band those that the fewest documents have.
-
-    All documents rank fragments alike, so two similar sets keep at least one
-    fragment in common.
-    """
-    kept, start = [np.zeros(0, np.uint64)], 0
-    for _, count, keep in bands(n, same, of):
-        part = keys[start:start + count]
-        kept.append(part[np.lexsort((part, seen[part >> COUNTER_SHIFT]))[:keep]])
-        start += count
-    return np.concatenate(kept)
-
-
-def fragment_counts(profiles: DataFrame) -> np.ndarray:
-    """How often fragments occur in all documents, in a table of counters of fixed size.
-
-    Fragments that share a counter look more frequent than they are, which only costs time.
-    """
-    width = COUNTERS // COUNTER_SLICES
-    most = np.iinfo(np.uint16).max
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(COUNTERS, np.uint16)
-        for batch in batches:
-            keys = batch.column(0).flatten().to_numpy().view(np.uint64)
-            at, times = np.unique(keys >> COUNTER_SHIFT, return_counts=True)
-            seen[at] = np.minimum(seen[at] + times, most)
-        for i, part in enumerate(seen.reshape(COUNTER_SLICES, width)):
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "seen": [zlib.compress(part.tobytes(), 1)]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, part in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                more = np.frombuffer(zlib.decompress(part), np.uint16)
-                total[i] = np.minimum(total.get(i, np.zeros(width, np.int64)) + more, most)
-        for i, part in total.items():
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "seen": [part.astype(np.uint16).tobytes()]})
-
-    fields = "slice int, seen binary"
-    result = np.zeros((COUNTER_SLICES, width), np.uint16)
-    for row in profiles.select("keys").mapInArrow(tally, fields).repartition("slice").mapInArrow(add, fields).collect():
-        result[row["slice"]] = np.frombuffer(row["seen"], np.uint16)
-    return result.ravel()
+        tags.append(np.full(count, band * SPARES + max(count - keep, 0)))
+    return np.concatenate(keys), np.concatenate(tags)
 
 
 def overlaps(grams: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -216,24 +165,25 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
         def compute(texts: list[str]) -> list[pa.Array]:
             sets = [grams_of(t) for t in texts]
             sums = [[int(f(s).sum().astype(np.int64)) for s in sets] for f in (_mixed, lambda s: _mixed(s + ODD))]
+            fragments = [fragment_keys(s, same, of) for s in sets]
+            keys, tags = (np.concatenate(x) for x in zip(*fragments, strict=True))
+            ends = np.cumsum([0, *(len(k) for k, _ in fragments)])
+            pairs = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(tags)], names=["key", "tag"])
             return [pa.array(list(map(len, sets)), pa.int64()), *[pa.array(s, pa.int64()) for s in sums],
-                    pa.array([fragment_keys(s, same, of).view(np.int64) for s in sets], pa.list_(pa.int64()))]
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)]
 
         return compute
 
     fields = [T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")]
-    fields.append(T.StructField("keys", T.ArrayType(T.LongType())))
+    fields.append(T.StructField("keys", T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in ("key", "tag")]))))
     profiles = stored(append_columns(source, "text", fields, profile).drop("text").withColumn(
         "row", F.monotonically_increasing_id()), "ngram-profiles")
     content = ["n_shingles", "set_a", "set_b"]
-    shared = spark.sparkContext.broadcast(fragment_counts(profiles))
-
     some = profiles.where("n_shingles > 0 and doc_id is not null")
     firsts = some.groupBy(*content).agg(F.min("doc_id").alias("first_id"))
     ties = stored(some.select("row", "doc_id", *content).join(firsts, content).select("row", "doc_id", "first_id"), "equal-sets")
     side = lambda c: ties.select(F.col("row").alias(c), F.col("first_id").alias(f"first_{c}"))
-    candidates = _meetings(some.select("row", "n_shingles", "keys"), shared, same, of).distinct().join(side("a"), "a").join(
-        side("b"), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
+    candidates = meetings(some).join(side("a"), "a").join(side("b"), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
     links = connected_components(_links(source, connected_components(candidates), n, same, of))
     # Equal sets, and rows that share an id, belong together whatever else they link with.
     named = ties.join(links, ties["first_id"] == links["node"], "left").select(
@@ -243,97 +193,20 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
         "component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """64-bit numbers with all first bytes before all second ones, so that equal high bytes compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
-
-
-def _pack(keys: np.ndarray, ids: np.ndarray) -> tuple[bytes, bytes]:
-    """Sorted keys as steps from one to the next, and ids as what they have over the smallest, which comes first."""
-    return _planes(np.diff(keys.view(np.int64), prepend=0)), _planes(np.append(ids.min(), ids - ids.min()))
-
-
-def _unpack(keys: bytes, ids: bytes) -> tuple[np.ndarray, np.ndarray]:
-    over = _from_planes(ids)
-    return np.cumsum(_from_planes(keys)), over[1:] + over[0]
-
-
-def _leaders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the smallest id that has each, and pairs of each other id with that one."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-    leader = np.repeat(ids[starts], np.diff(np.append(starts, len(keys))))
-    led = ids != leader
-    return keys[starts], ids[starts], np.unique(np.stack([ids[led], leader[led]]), axis=1)
-
-
-def _meetings(profiles: DataFrame, seen: Broadcast, same: int, of: int) -> DataFrame:
+def meetings(profiles: DataFrame) -> DataFrame:
     """``a, b``: each row with the first row that keeps a fragment in common with it.
 
-    A task first ties the documents that it holds itself and passes on each fragment
-    once, so copies cost nothing.  Fragments are exchanged in ranges of about
-    ``HELD_KEYS``, packed.
+    ``profiles`` has ``row`` and ``keys``, its fragments with their tags.  In each band
+    a row gives up its most frequent fragments, as many as it can spare; those that
+    no other row has need no company and fall away first.  All rows rank fragments
+    alike, so two similar ones keep at least one in common.
     """
-    total = profiles.agg(F.sum("n_shingles")).first()[0] or 1
-    shift = np.uint64(64 - max(6, int(total // HELD_KEYS).bit_length()))
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, owners, size = [], [], 0
-
-        def packed() -> pa.RecordBatch:
-            keys, ids, pairs = _leaders(np.concatenate(held), np.repeat(*map(np.array, zip(*owners, strict=True))))
-            ranges = (keys >> shift).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(ranges)) + 1
-            rows = [(int(r[0]), False, *_pack(k, i)) for r, k, i in zip(
-                np.split(ranges, cuts), np.split(keys, cuts), np.split(ids, cuts), strict=True)]
-            if pairs.size:
-                rows.append((int(ranges[0]), True, *_pack(*pairs)))
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
-                zip(*rows, strict=True), (pa.int64(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
-                names=["range", "known", "keys", "ids"])
-
-        for batch in batches:
-            for doc, n, keys in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2), strict=True):
-                kept = rarest(keys.values.to_numpy().view(np.uint64), n, same, of, seen.value)
-                if len(kept):
-                    held.append(kept)
-                    owners.append((doc, len(kept)))
-                    size += len(kept)
-                if size > HELD_KEYS:
-                    yield packed()
-                    held, owners, size = [], [], 0
-        if held:
-            yield packed()
-
-    def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, keys, ids = None, [], []
-
-        def met() -> pa.RecordBatch:
-            pairs = _leaders(np.concatenate(keys), np.concatenate(ids))[2]
-            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-
-        for batch in batches:
-            for place, known, some_keys, some_ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                more_keys, more_ids = _unpack(some_keys, some_ids)
-                if known:
-                    yield pa.RecordBatch.from_arrays([pa.array(more_keys), pa.array(more_ids)], names=["a", "b"])
-                    continue
-                if place != now and keys:
-                    yield met()
-                    keys, ids = [], []
-                now = place
-                keys.append(more_keys)
-                ids.append(more_ids)
-        if keys:
-            yield met()
-
-    return profiles.mapInArrow(near, "range long, known boolean, keys binary, ids binary").repartition("range").sortWithinPartitions(
-        "range").mapInArrow(far, "a long, b long")
+    frequency = F.count("row").over(Window.partitionBy("key"))
+    shared = profiles.select("row", F.explode("keys").alias("k")).select("row", "k.*").withColumn("n", frequency).where("n > 1")
+    rank = F.row_number().over(Window.partitionBy("row", "tag").orderBy(F.desc("n"), "key"))
+    kept = shared.withColumn("rank", rank).where(F.col("rank") > F.col("tag") % SPARES)
+    leader = F.min("row").over(Window.partitionBy("key"))
+    return kept.select(F.col("row").alias("a"), leader.alias("b")).where("a <> b").distinct()
 
 
 def _links(source: DataFrame, families: DataFrame, n: int, same: int, of: int) -> DataFrame:

@@ -96,18 +96,35 @@ def test_similar_documents(docs, empty, texts, n, same, of):
 
 
 @pytest.mark.parametrize("same, of", [(90, 100), (8, 10)])
-def test_similar_sets_keep_a_common_fragment(same, of):
+def test_similar_sets_keep_a_common_fragment(spark, same, of):
     random = np.random.default_rng(3)
-    seen = random.integers(0, 5, ngram_join.COUNTERS).astype(np.uint16)
+    fresh = lambda n: random.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2)
+    sets, pairs = [], []
     for n in [*range(1, 60), 200, 1000, 5000]:
         for _ in range(10):
-            both = random.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2)
+            both = fresh(n)
             spare = n * (of - same) // same  # as many other n-grams as two similar sets may have
             left = random.integers(0, spare + 1)
-            more = random.integers(0, 1 << 63, spare).astype(np.uint64) * np.uint64(2)
-            sets = [np.unique(np.concatenate([both, m])) for m in (more[:left], more[left:])]
-            kept = [ngram_join.rarest(ngram_join.fragment_keys(s, same, of), len(s), same, of, seen) for s in sets]
-            assert np.array_equal(*sets) or np.intersect1d(*kept).size
+            more = fresh(spare)
+            two = [np.unique(np.concatenate([both, m])) for m in (more[:left], more[left:])]
+            if not np.array_equal(*two):
+                pairs.append((len(sets), len(sets) + 1))
+                # Others that have a part of the same order make some fragments more frequent.
+                parts = [two[0][two[0] < random.integers(0, 1 << 63) * 2] for _ in range(random.integers(0, 4))]
+                sets += [*two, *(np.concatenate([p, fresh(len(two[0]) - len(p))]) for p in parts)]
+    rows = [(i, [(int(k), int(t)) for k, t in zip(keys.view(np.int64), tags, strict=True)])
+            for i, (keys, tags) in enumerate(ngram_join.fragment_keys(np.sort(s), same, of) for s in sets)]
+    table = spark.createDataFrame(rows, "row long, keys array<struct<key: long, tag: long>>")
+    group = list(range(len(sets)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a, b in ngram_join.meetings(table).collect():
+        group[root(a)] = root(b)
+    assert pairs and all(root(a) == root(b) for a, b in pairs)
 
 
 def test_a_family_of_many_blocks(spark, monkeypatch):
