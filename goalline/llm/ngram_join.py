@@ -39,8 +39,8 @@ FRAGMENTS = 8
 BAND = 1.5
 #: Fragments of a set for each one that it must keep; the others, the most frequent ones, go.
 SPARE = 1.4
-#: More than any set has fragments to spare.
-SPARES = 1 << 40
+#: Bands that can be told apart, a power of two; a set takes part in no more unless very different ones count as similar.
+PHASES = 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,17 +94,21 @@ def bands(n: int, same: int, of: int) -> list[tuple[int, int, int]]:
     return result
 
 
-def fragment_keys(grams: np.ndarray, same: int, of: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all fragments of a set, and their tags: the band, and how many fragments the set can spare in it."""
-    keys, tags = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def fragment_keys(grams: np.ndarray, same: int, of: int) -> tuple[np.ndarray, list[int]]:
+    """Hashes of all fragments of a set, band after band, and how many it can spare in each band.
+
+    A set has a few neighbouring bands; the last bits of a hash tell which one it is of.
+    """
+    keys, spares = [np.zeros(0, np.uint64)], [0] * PHASES
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(grams + ODD))])
     for band, count, keep in bands(len(grams), same, of):
         cuts = np.array([(i << 64) // count for i in range(1, count)], np.uint64)
         edges = np.concatenate([[0], np.searchsorted(grams, cuts), [len(grams)]])
         place = np.arange(count, dtype=np.uint64) + np.uint64(band << 32)
-        keys.append(_mixed(sums[edges[1:]] - sums[edges[:-1]] + _mixed(place)))
-        tags.append(np.full(count, band * SPARES + max(count - keep, 0)))
-    return np.concatenate(keys), np.concatenate(tags)
+        key = _mixed(sums[edges[1:]] - sums[edges[:-1]] + _mixed(place))
+        keys.append(key & ~np.uint64(PHASES - 1) | np.uint64(band % PHASES))
+        spares[band % PHASES] = max(count - keep, 0)
+    return np.concatenate(keys), spares
 
 
 def overlaps(grams: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -155,6 +159,8 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
     link with nothing.  Rows that share an id count as one document in links; a
     row without an id links with nothing and has no component.
     """
+    if of > same * BAND ** (PHASES - 2):
+        raise ValueError(f"documents must share at least {BAND ** (2 - PHASES):.2f} of their n-grams to link")
     spark = docs.sparkSession
     prepare(spark)
     source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
@@ -165,17 +171,14 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
         def compute(texts: list[str]) -> list[pa.Array]:
             sets = [grams_of(t) for t in texts]
             sums = [[int(f(s).sum().astype(np.int64)) for s in sets] for f in (_mixed, lambda s: _mixed(s + ODD))]
-            fragments = [fragment_keys(s, same, of) for s in sets]
-            keys, tags = (np.concatenate(x) for x in zip(*fragments, strict=True))
-            ends = np.cumsum([0, *(len(k) for k, _ in fragments)])
-            pairs = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(tags)], names=["key", "tag"])
+            keys, spares = zip(*(fragment_keys(s, same, of) for s in sets), strict=True)
             return [pa.array(list(map(len, sets)), pa.int64()), *[pa.array(s, pa.int64()) for s in sums],
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)]
+                    pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64())), pa.array(spares, pa.list_(pa.int64()))]
 
         return compute
 
     fields = [T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")]
-    fields.append(T.StructField("keys", T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in ("key", "tag")]))))
+    fields += [T.StructField(c, T.ArrayType(T.LongType())) for c in ("keys", "spares")]
     profiles = stored(append_columns(source, "text", fields, profile).drop("text").withColumn(
         "row", F.monotonically_increasing_id()), "ngram-profiles")
     content = ["n_shingles", "set_a", "set_b"]
@@ -196,15 +199,17 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
 def meetings(profiles: DataFrame) -> DataFrame:
     """``a, b``: each row with the first row that keeps a fragment in common with it.
 
-    ``profiles`` has ``row`` and ``keys``, its fragments with their tags.  In each band
-    a row gives up its most frequent fragments, as many as it can spare; those that
-    no other row has need no company and fall away first.  All rows rank fragments
-    alike, so two similar ones keep at least one in common.
+    ``profiles`` has ``row``, ``keys`` (its fragments) and ``spares``: how many of them
+    it can give up in each band.  Those are its most frequent ones;
+    fragments that no other row has need no company and fall away first.  All rows
+    rank fragments alike, so two similar ones keep at least one in common.
     """
     frequency = F.count("row").over(Window.partitionBy("key"))
-    shared = profiles.select("row", F.explode("keys").alias("k")).select("row", "k.*").withColumn("n", frequency).where("n > 1")
-    rank = F.row_number().over(Window.partitionBy("row", "tag").orderBy(F.desc("n"), "key"))
-    kept = shared.withColumn("rank", rank).where(F.col("rank") > F.col("tag") % SPARES)
+    shared = profiles.select("row", F.explode("keys").alias("key")).withColumn("n", frequency).where("n > 1")
+    phase = F.col("key").bitwiseAND(PHASES - 1).cast("int")
+    rank = F.row_number().over(Window.partitionBy("row", "phase").orderBy(F.desc("n"), "key"))
+    kept = shared.withColumn("phase", phase).withColumn("rank", rank).join(profiles.select("row", "spares"), "row").where(
+        F.col("rank") > F.get("spares", "phase"))
     leader = F.min("row").over(Window.partitionBy("key"))
     return kept.select(F.col("row").alias("a"), leader.alias("b")).where("a <> b").distinct()
 

@@ -110,11 +110,11 @@ def test_similar_sets_keep_a_common_fragment(spark, same, of):
             if not np.array_equal(*two):
                 pairs.append((len(sets), len(sets) + 1))
                 # Others that have a part of the same order make some fragments more frequent.
-                parts = [two[0][two[0] < random.integers(0, 1 << 63) * 2] for _ in range(random.integers(0, 4))]
+                parts = [two[0][two[0] < 2 * int(random.integers(0, 1 << 63))] for _ in range(random.integers(0, 4))]
                 sets += [*two, *(np.concatenate([p, fresh(len(two[0]) - len(p))]) for p in parts)]
-    rows = [(i, [(int(k), int(t)) for k, t in zip(keys.view(np.int64), tags, strict=True)])
-            for i, (keys, tags) in enumerate(ngram_join.fragment_keys(np.sort(s), same, of) for s in sets)]
-    table = spark.createDataFrame(rows, "row long, keys array<struct<key: long, tag: long>>")
+    rows = [(i, keys.view(np.int64).tolist(), spares)
+            for i, (keys, spares) in enumerate(ngram_join.fragment_keys(np.sort(s), same, of) for s in sets)]
+    table = spark.createDataFrame(rows, "row long, keys array<long>, spares array<long>")
     group = list(range(len(sets)))
 
     def root(i):
