@@ -206,6 +206,8 @@ def meetings(profiles: DataFrame) -> DataFrame:
     """
     frequency = F.count("row").over(Window.partitionBy("key"))
     shared = profiles.select("row", F.explode("keys").alias("key")).withColumn("n", frequency).where("n > 1")
+    # Dealt by row alone, they need not move again to be ranked and joined.
+    shared = shared.repartition("row")
     phase = F.col("key").bitwiseAND(PHASES - 1).cast("int")
     rank = F.row_number().over(Window.partitionBy("row", "phase").orderBy(F.desc("n"), "key"))
     kept = shared.withColumn("phase", phase).withColumn("rank", rank).join(profiles.select("row", "spares"), "row").where(
