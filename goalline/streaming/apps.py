@@ -341,8 +341,10 @@ def hourly_ticks_app(log: DataFrame, out: str, checkpoint: str,
     """Each match's bets and stake so far at every whole hour of payload time,
     reported by event-time timers that re-arm after each firing.
 
-    A tick is reported once the watermark passes it; a bounded stream
-    therefore needs a later record (on any match) to release its last ticks.
+    A tick is reported once the watermark passes it, ``lateness`` behind the latest
+    bet, and bets later than that are dropped.  A bounded stream therefore needs a
+    later record (on any match) to release its last ticks, and a log that is not in
+    order of time needs a lateness that spans it.
     """
     use_rocksdb(log.sparkSession)
     bets = stream_bets(log, lateness).select(
