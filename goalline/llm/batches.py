@@ -15,6 +15,8 @@ from goalline.session import checkpoint_root, ship_package, work_dir
 
 #: Bytes of text handled at once inside a task; a longer single text makes a slice of its own.
 SLICE_BYTES = 4 << 20
+#: Spark setting that removes a query's shuffle files as soon as it ends, not when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,11 +26,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows of ``df`` written once to the shared checkpoint folder and read back.
 
-    Cuts the lineage, so a lost executor costs no recomputation of earlier steps.
+    Cuts the lineage, so a lost executor costs no recomputation of earlier steps,
+    and the shuffle files behind the rows are removed once they are written.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

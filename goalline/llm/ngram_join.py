@@ -186,8 +186,9 @@ def ngram_components(docs: DataFrame, n: int = 5, same: int = 8, of: int = 10,
     firsts = some.groupBy(*content).agg(F.min("doc_id").alias("first_id"))
     ties = stored(some.select("row", "doc_id", *content).join(firsts, content).select("row", "doc_id", "first_id"), "equal-sets")
     side = lambda c: ties.select(F.col("row").alias(c), F.col("first_id").alias(f"first_{c}"))
-    candidates = meetings(some).join(side("a"), "a").join(side("b"), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
-    links = connected_components(_links(source, connected_components(candidates), n, same, of))
+    met = stored(meetings(some), "meetings")
+    candidates = met.join(side("a"), "a").join(side("b"), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
+    links = connected_components(stored(_links(source, connected_components(candidates), n, same, of), "links"))
     # Equal sets, and rows that share an id, belong together whatever else they link with.
     named = ties.join(links, ties["first_id"] == links["node"], "left").select(
         "doc_id", F.coalesce("component", "first_id").alias("component_id"))
