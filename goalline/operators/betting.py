@@ -96,21 +96,23 @@ def match_liability(bets: DataFrame) -> DataFrame:
 
 def final_scores(scores: DataFrame) -> DataFrame:
     """Final score per match: greatest payload time, then (partition, offset)."""
-    last = F.max_by(F.struct("home", "away"),
+    last = F.max_by(F.struct("home", "away", F.col("timestamp").alias("final_time")),
                     F.struct("timestamp", "partition", "offset"))
-    return (scores.groupBy("match").agg(last.alias("s"))
-            .select("match", F.col("s.home").alias("home"), F.col("s.away").alias("away")))
+    return scores.groupBy("match").agg(last.alias("s")).select("match", "s.home", "s.away", "s.final_time")
 
 
-def settle(bets_with_final: DataFrame) -> DataFrame:
-    """Won or lost and the payout due, from bets joined with final home/away."""
+def settle(bets_with_final: DataFrame, *also: str) -> DataFrame:
+    """Won or lost and the payout due, from bets joined with final home/away.
+
+    Columns named in ``also`` are kept beside the usual ones.
+    """
     result = score_result("home", "away")
     won = F.col("outcome") == result
     return bets_with_final.select(
         "partition", "offset", "bettor", "match", "outcome", "amount",
         result.alias("result"), won.alias("won"),
         F.when(won, F.col("gain")).when(result.isNotNull(), F.lit(0).cast("bigint"))
-        .alias("payout"))
+        .alias("payout"), *also)
 
 
 def bettor_net_result(settled: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def asof_join(left: DataFrame, events: DataFrame, key: str, left_time: str,
     return joined.select(*left.columns, *[F.col(f"_ev_{c}").alias(c) for c in value_cols])
 
 
-def lookup_join(left: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Enrich ``left`` from a table with one row per ``key``.
+def lookup_join(left: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+    """Enrich ``left`` from a table with one row per ``key``, a column or several.
 
     A small table is broadcast, so the large side is never shuffled; a larger
     one is shuffle-joined with adaptive skew splitting.

@@ -18,7 +18,7 @@ from goalline.plans import betting as betting_sql
 from goalline.plans import inputs
 from goalline.plans import matches as matches_sql
 from goalline.sources import logs, sinks
-from goalline.streaming import apps, board, service
+from goalline.streaming import apps, board, service, switches
 
 
 def _logs(spark, data_dir, **kw):
@@ -178,6 +178,21 @@ def live_match_board(spark: SparkSession, data_dir: str, interval_ms: int = 2000
     return board.read_board(spark, f"{work}/board")
 
 
+def payout_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payout totals with the match score as a feed of changes; returns each key's last record."""
+    work = session.work_dir(spark, "payout-feed")
+    apps.run(apps.payout_feed_app(*_logs(spark, data_dir), f"{work}/topic", f"{work}/checkpoint"))
+    return apps.read_payout_feed(spark, f"{work}/topic")
+
+
+def bettor_side_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bets on another outcome than the bettor's previous bet on the same match, found as a stream."""
+    work = session.work_dir(spark, "side-switches")
+    bets, _ = _logs(spark, data_dir)
+    apps.run(apps.stored_function_app(bets, switches.SideSwitches(), "bettor", f"{work}/out", f"{work}/checkpoint"))
+    return switches.read_switches(spark, f"{work}/out")
+
+
 # Reference SQL (DuckDB): what the read-back job returns, bettor totals in
 # both encodings.
 READ_BACK_TOTALS_SQL = f"""
@@ -213,3 +228,20 @@ SELECT b.*, l.home, l.away FROM b LEFT JOIN ({matches_sql.LATEST_SCORES_SQL}) l
 
 UPSERT_LATEST_SCORES_SQL = f"""
 SELECT match, home, away, timestamp, "offset" FROM ({matches_sql.LATEST_SCORES_SQL})"""
+
+PAYOUT_SCORE_FEED_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT ON (k) k, del, home, away FROM (
+    SELECT decode(s.key) AS k, s.partition, s."offset", s.value IS NULL AS del, v.home, v.away
+    FROM score_log s LEFT JOIN ({inputs.VALID_SCORES_SQL}) v ON v.partition = s.partition AND v."offset" = s."offset"
+    WHERE s.key IS NOT NULL AND (s.value IS NULL OR v."offset" IS NOT NULL))
+  ORDER BY k, partition DESC, "offset" DESC)
+SELECT match || ':' || outcome AS key, del AS deleted, CASE WHEN NOT del THEN total_gain END AS total_gain, home, away
+FROM ({betting_sql.GAIN_TOTALS_SQL}) JOIN l ON k = match"""
+
+BETTOR_SIDE_SWITCHES_SQL = f"""
+SELECT partition, "offset", bettor, match, outcome, lag(partition) OVER w AS previous_partition,
+  lag("offset") OVER w AS previous_offset, lag(outcome) OVER w AS previous_outcome
+FROM ({inputs.VALID_BETS_SQL})
+WINDOW w AS (PARTITION BY bettor, match ORDER BY log_time, partition, "offset")
+QUALIFY previous_outcome <> outcome"""

@@ -178,11 +178,14 @@ def bet_score_window_join(spark: SparkSession, data_dir: str,
                         "home", "away")
 
 
-def settle_bets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bet settled against the final score of its match."""
+def settle_bets(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """Every bet settled against the final score of its match.
+
+    ``also`` names more columns to keep, of the bet or ``final_time``, that score's payload time.
+    """
     finals = betting.final_scores(inputs.scores(spark, data_dir))
     bets = betting.with_gain(inputs.bets(spark, data_dir))
-    return betting.settle(joins.lookup_join(bets, finals, "match"))
+    return betting.settle(joins.lookup_join(bets, finals, "match"), *also)
 
 
 def bettor_net_result(spark: SparkSession, data_dir: str) -> DataFrame:

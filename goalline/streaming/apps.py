@@ -23,7 +23,7 @@ from goalline.session import ship_package
 from goalline.functions.columns import bet_gain, bet_key
 from goalline.operators import betting, windows
 from goalline.sources import logs, sinks
-from goalline.streaming import state
+from goalline.streaming import state, stores
 from goalline.streaming.seen import unseen_records
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -260,16 +260,12 @@ def fraud_topic_app(bet_log: DataFrame, score_log: DataFrame, out: str, checkpoi
     return start(bet_log.sparkSession, _trigger(w, once), out)
 
 
-def tables_app(bet_log: DataFrame, score_log: DataFrame, folder: str, checkpoint: str,
-               once: bool = True):
-    """Payout totals per (match, outcome) joined with the latest score of the
-    match, both changing tables.
+def match_table(bet_log: DataFrame, score_log: DataFrame) -> DataFrame:
+    """Per match, the payout sum and bet count of each outcome and its latest score record.
 
     Spark cannot join two updating aggregates, so both streams are unioned
-    and folded by one aggregate per match: a payout sum and bet count per
-    outcome, and the latest score record (a delete included) by (partition,
-    offset).  Changed matches are written per batch; the joined table is the
-    replay of that changelog.
+    and folded by one aggregate per match; the latest score record (a delete
+    included) is the one with the greatest (partition, offset).
     """
     g = stream_bets(bet_log).select(
         "match", "outcome", bet_gain().alias("gain"),
@@ -288,8 +284,27 @@ def tables_app(bet_log: DataFrame, score_log: DataFrame, folder: str, checkpoint
     latest = F.max_by(F.struct("is_delete", "home", "away"),
                       F.when(F.col("s_offset").isNotNull(),
                              F.struct("s_partition", "s_offset")))
-    per_match = g.unionByName(s).groupBy("match").agg(*aggs, latest.alias("score"))
-    w = (per_match.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return g.unionByName(s).groupBy("match").agg(*aggs, latest.alias("score"))
+
+
+def match_outcomes(table: DataFrame) -> DataFrame:
+    """``match, outcome, total_gain, score`` for each outcome with bets, from rows of :func:`match_table`."""
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(o).alias("outcome"), F.col(f"gain_{o}").alias("total_gain"),
+                 F.col(f"bets_{o}").alias("bets")) for o in ("H", "D", "A")]))
+    return table.select("match", "score", rows.alias("r")).where(F.col("r.bets") > 0).select(
+        "match", "r.outcome", F.col("r.total_gain").cast("bigint").alias("total_gain"), "score")
+
+
+def tables_app(bet_log: DataFrame, score_log: DataFrame, folder: str, checkpoint: str,
+               once: bool = True):
+    """Payout totals per (match, outcome) joined with the latest score of the
+    match, both changing tables.
+
+    Changed matches are written per batch; the joined table is the replay of
+    that changelog.
+    """
+    w = (match_table(bet_log, score_log).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(changelog_writer(folder, "match", lambda b: b)))
     return start(bet_log.sparkSession, _trigger(w, once))
 
@@ -300,19 +315,49 @@ def read_tables_app(spark: SparkSession, folder: str, how: str = "inner") -> Dat
     null scores where the match has none (or was deleted)."""
     cols = [f"{k}_{o}" for o in ("H", "D", "A") for k in ("gain", "bets")] + ["score"]
     last = latest_by_batch(spark.read.parquet(folder), "match", cols)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(o).alias("outcome"), F.col(f"gain_{o}").alias("total_gain"),
-                 F.col(f"bets_{o}").alias("bets")) for o in ("H", "D", "A")]))
     current = F.col("score").isNotNull() & ~F.coalesce(F.col("score.is_delete"), F.lit(False))
     if how == "inner":
         last = last.where(current)
     elif how != "left":
         raise ValueError(f"unknown join {how!r}")
-    out = last.select("match", rows.alias("r"), F.when(current, F.col("score")).alias("score"))
-    return out.where(F.col("r.bets") > 0).select(
-        "match", F.col("r.outcome").alias("outcome"),
-        F.col("r.total_gain").cast("bigint").alias("total_gain"),
-        F.col("score.home").alias("home"), F.col("score.away").alias("away"))
+    return match_outcomes(last).withColumn("score", F.when(current, F.col("score"))).select(
+        "match", "outcome", "total_gain", "score.home", "score.away")
+
+
+def payout_feed_app(bet_log: DataFrame, score_log: DataFrame, topic_dir: str, checkpoint: str, once: bool = True):
+    """Payout totals with the score of the match as a keyed log of changes.
+
+    When a match changes while it has a score, each of its outcomes with bets gets
+    a record ``match:outcome`` with total and score; when its score is deleted, they
+    get records without a value.
+    """
+    def records(changed: DataFrame) -> DataFrame:
+        value = F.to_json(F.struct("total_gain", "score.home", "score.away"))
+        return match_outcomes(changed.where("score is not null")).select(
+            bet_key().cast("binary").alias("key"), F.when(~F.col("score.is_delete"), value).cast("binary").alias("value"))
+
+    w = (match_table(bet_log, score_log).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(changelog_writer(topic_dir, "key", records)))
+    return start(bet_log.sparkSession, _trigger(w, once))
+
+
+def read_payout_feed(spark: SparkSession, topic_dir: str) -> DataFrame:
+    """The last record of each key of the payout feed; ``deleted`` where it has no value."""
+    fields = F.from_json(F.col("value").cast("string"), "total_gain bigint, home int, away int")
+    return read_table_topic(spark, topic_dir).select(
+        F.col("key").cast("string").alias("key"), F.col("value").isNull().alias("deleted"), fields.alias("v")).select(
+        "key", "deleted", "v.total_gain", "v.home", "v.away")
+
+
+def stored_function_app(log: DataFrame, function: stores.StoredFunction, by: str, out: str, checkpoint: str,
+                        once: bool = True):
+    """Run a user function with a keyed store over the bets of each ``by``, to a folder of its rows."""
+    rows = stream_bets(log).withColumn("log_micros", F.unix_micros("log_time")).drop("event_time", "log_time")
+    res = rows.groupBy(by).transformWithStateInPandas(
+        statefulProcessor=stores.StoredFunctionProcessor(function), outputStructType=function.output,
+        outputMode="Append", timeMode="None")
+    w = res.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return start(log.sparkSession, _trigger(w, once), out)
 
 
 def keyed_transform_app(log: DataFrame, fn: Callable, key_cols: list[str],

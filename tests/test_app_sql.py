@@ -14,6 +14,8 @@ CASES = [
     (apps.goal_events_stream, matches.GOAL_EVENTS_SQL),
     (apps.gain_callback_sink, betting.BET_GAIN_SQL),
     (apps.read_back_totals, apps.READ_BACK_TOTALS_SQL),
+    (apps.payout_score_feed, apps.PAYOUT_SCORE_FEED_SQL),
+    (apps.bettor_side_switches, apps.BETTOR_SIDE_SWITCHES_SQL),
 ]
 
 

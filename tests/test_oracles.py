@@ -2,7 +2,7 @@
 
 import pytest
 
-from goalline.plans import betting, inputs, logs, matches, risk, windows
+from goalline.plans import accounts, betting, inputs, logs, matches, risk, windows
 from tests.helpers import duck_rows, rows
 
 CASES = [
@@ -55,6 +55,9 @@ CASES = [
     (risk.liability_breaches, risk.LIABILITY_BREACHES_SQL),
     (risk.fraud_alerts_dedup, risk.FRAUD_ALERTS_DEDUP_SQL),
     (risk.settlements_after_corrections, risk.SETTLEMENTS_AFTER_CORRECTIONS_SQL),
+    (accounts.account_statements, accounts.ACCOUNT_STATEMENTS_SQL),
+    (accounts.daily_book_result, accounts.DAILY_BOOK_RESULT_SQL),
+    (accounts.sharp_bettors, accounts.SHARP_BETTORS_SQL),
     (windows.stake_windows_by_time_source, windows.STAKE_WINDOWS_BY_TIME_SOURCE_SQL),
 ]
 
