@@ -1,14 +1,19 @@
-"""Jobs for bookkeeping: account statements, the daily books, and bettors who beat the closing odds."""
+"""Jobs for bookkeeping: account statements, the daily books, expected payouts, and bettors who beat the closing odds."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalline.operators import joins, ordered
+from goalline.operators import betting, forecast, joins, ordered
 from goalline.plans import inputs, matches
 from goalline.session import landed
 
+#: Matches that kick off earlier are history to learn from, the others are forecast.
+FORECAST_FROM = dt.datetime(2026, 4, 13, tzinfo=dt.timezone.utc)
+
 
 def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stake taken and payout credited, in time order, with the bettor's balance after it.
@@ -61,6 +66,21 @@ def sharp_bettors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("odds") / F.col("closing")).alias("mean_ratio"))
 
 
+def forecast_book(spark: SparkSession, data_dir: str, since: dt.datetime = FORECAST_FROM) -> DataFrame:
+    """Per coming match and outcome: its probability, the bets taken on it and the payout to expect.
+
+    Team strengths come from the final scores of matches that kicked off before ``since``.
+    """
+    fixtures = inputs.fixtures(spark, data_dir).select("match", "home_team", "away_team", "kickoff")
+    finals = betting.final_scores(inputs.scores(spark, data_dir))
+    strengths = forecast.fit_strengths(fixtures.where(F.col("kickoff") < F.lit(since)).join(finals, "match"))
+    coming = forecast.forecast_results(fixtures.where(F.col("kickoff") >= F.lit(since)), strengths)
+    taken = betting.with_gain(inputs.bets(spark, data_dir)).groupBy("match", "outcome").agg(
+        F.sum("amount").alias("stake"), F.sum("gain").alias("payout"))
+    return coming.join(taken, ["match", "outcome"], "left").fillna(0, ["stake", "payout"]).select(
+        "match", "outcome", "probability", "stake", "payout", (F.col("probability") * F.col("payout")).alias("expected_payout"))
+
+
 # Reference SQL (DuckDB) over views named after the tables.
 ACCOUNT_STATEMENTS_SQL = f"""
 WITH f AS (SELECT match, max(timestamp) AS final_time FROM ({inputs.VALID_SCORES_SQL}) GROUP BY match),
