@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goalline.llm.batches import append_columns, prepare, read_table
-from goalline.llm.samples import labelled_sample
+from goalline.llm.samples import held_out, labelled_sample
 
 WIDTH, STRIDE, FILTERS = 6, 2, 16
 #: Filter positions in half a chunk; chunks overlap by half, and each position lies in two of them.
@@ -139,11 +139,6 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 8, batch: int = 50,
     return net
 
 
-def held_out(doc_id: str = "doc_id"):
-    """Whether a document's label is kept from training: one id in five, by checksum."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
-
-
 def train_on(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS) -> Network:
     """Fit on the whole texts of at most ``per_class`` documents of either label that are not held out."""
     sample = labelled_sample(docs, labels, "quality", per_class, F.col("text"), ~held_out())

@@ -295,5 +295,5 @@ def test_models_learn_and_take_odd_tables(spark, docs, empty):
         [(1, _prose(99, 50), None, None, None, None), (2, _prose(98, 50) + " idiot trash", None, None, None, None), (3, None, None, None, None, None)],
         SCHEMA)), chain, ["score", "toxic"])
     assert [r.toxic > 0.5 for r in scored.orderBy("doc_id").collect()] == [False, True, False]
-    assert len(toxicity.train_on(empty, labels)) == 3
+    assert len(toxicity.train_on(empty, labels)) == toxicity.KINDS + 1
 
