@@ -165,7 +165,7 @@ def betting_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole betting service over a folder's logs, and its three topics read back."""
     work = session.work_dir(spark, "betting-service")
     target = service.Endpoint(f"{work}/topics")
-    bets, scores = (service.Endpoint(data_dir, options={"pathGlobFilter": f"{n}.parquet"}) for n in ("bet_log", "score_log"))
+    bets, scores = (service.Endpoint(logs.stream_path(data_dir, n)) for n in ("bet_log", "score_log"))
     service.Service(bets, scores, target, f"{work}/checkpoint").run(spark)
     return service.read_topics(spark, target)
 

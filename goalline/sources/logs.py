@@ -66,9 +66,17 @@ def stream_log(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Where to stream the ``<name>.parquet`` table of a data folder from, a file or a folder of files.
+
+    Written as a pattern, since a file stream takes a plain path for a folder.
+    """
+    return f"{data_dir}/{{{name}}}.parquet"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **kw) -> DataFrame:
     """Stream one ``<name>.parquet`` table of a data folder."""
-    return stream_log(spark, data_dir, file_glob=f"{name}.parquet", **kw)
+    return stream_log(spark, stream_path(data_dir, name), **kw)
 
 
 def distinct_records(log: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -34,17 +35,19 @@ def rows(df, cols=None):
     return Counter(tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect())
 
 
-def duck(data_dir: str, sql: str):
+def duck(data_dir: str, sql: str, files: str = ""):
+    """Names and rows of a statement over the tables there are; ``files`` follows the name of a table that is a folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        if os.path.exists(f"{data_dir}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet{files}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
 
 
-def duck_rows(data_dir: str, sql: str, cols):
-    names, data = duck(data_dir, sql)
+def duck_rows(data_dir: str, sql: str, cols, files: str = ""):
+    names, data = duck(data_dir, sql, files)
     idx = [names.index(c) for c in cols]
     return Counter(tuple(_norm(r[i]) for i in idx) for r in data)
