@@ -85,3 +85,32 @@ def test_a_deleted_score_retracts_its_totals(spark):
     gone = ("A-B:H", True, None, None, None)
     assert seen == [{("A-B:H", False, 20, 1, 0)}, {gone, ("C-D:D", False, 6, 0, 0)},
                     {gone, ("A-B:A", True, None, None, None), ("C-D:D", False, 6, 0, 0), ("E-F:A", False, 2, 2, 2)}]
+
+
+class Entries(dict):
+    """The state under one key, counting what is asked of it."""
+
+    asked = 0
+
+    def exists(self):
+        return bool(self)
+
+    def containsKey(self, key):
+        self.asked += 1
+        return key in self
+
+    getValue, updateValue = dict.__getitem__, dict.__setitem__
+
+
+def test_a_new_key_is_not_looked_up_entry_by_entry():
+    entries, function = Entries(), switches.SideSwitches()
+    store = stores.Store(entries)
+    function.init(store)
+    bets = pd.DataFrame({"log_micros": range(60), "partition": 0, "offset": range(60), "match": [f"m{i % 30}" for i in range(60)],
+                         "outcome": ["H"] * 30 + ["A"] * 30})
+    store.turn()
+    assert function.process(("u",), bets[:30]) is None and entries.asked == 0
+    store.turn()
+    made = function.process(("u",), bets[30:])
+    assert entries.asked == 30 and set(made["match"]) == set(bets["match"])
+    assert made["previous_offset"].tolist() == (made["offset"] - 30).tolist()
