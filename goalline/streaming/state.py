@@ -109,34 +109,41 @@ class KeyedTransform(StatefulProcessor):
     """Run a user function on each record of a key, in order, with typed state.
 
     ``fn(key, row, state) -> (out_key, out_value, new_state) | None`` gets the
-    grouping key tuple, the record as a dict and the state tuple (None at
-    first); returning None emits nothing but may still not change state.
+    key tuple, the record as a dict and the state tuple (None at first);
+    returning None emits nothing but may still not change state.
     ``state_schema`` is a DDL string; outputs are (out_key string, out_value
     bigint).  The user function runs once per record; keep it small.
+
+    Calling a processor costs far more than a record does, so the stream is grouped
+    by ``_share``, a hash of the key, and each share holds the states of its keys.
     """
 
-    def __init__(self, fn: Callable, state_schema: str, order: list[str],
+    def __init__(self, fn: Callable, key_schema: StructType, state_schema: str, order: list[str],
                  state_name: str = "user-state"):
-        self.fn, self.state_schema, self.order = fn, state_schema, order
+        self.fn, self.key_schema, self.state_schema, self.order = fn, key_schema, state_schema, order
         self.state_name = state_name
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(self.state_name, self.state_schema)
+        self.states = handle.getMapState(self.state_name, self.key_schema, self.state_schema)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _concat(rows).sort_values(self.order, kind="stable")
-        st = self.state.get() if self.state.exists() else None
-        keys, values = [], []
+        begun = self.states.exists()
+        held, keys, values = {}, [], []
         for rec in df.to_dict("records"):
-            res = self.fn(key, rec, st)
+            own = tuple(rec[c] for c in self.key_schema.names)
+            if own not in held:
+                held[own] = tuple(self.states.getValue(own)) if begun and self.states.containsKey(own) else None
+            res = self.fn(own, rec, held[own])
             if res is None:
                 continue
-            out_key, out_value, st = res
+            out_key, out_value, held[own] = res
             if out_key is not None:
                 keys.append(out_key)
                 values.append(out_value)
-        if st is not None:
-            self.state.update(tuple(st))
+        for own, st in held.items():
+            if st is not None:
+                self.states.updateValue(own, tuple(st))
         if keys:
             yield pd.DataFrame({"out_key": keys, "out_value": pd.array(values, dtype="Int64")})
 
