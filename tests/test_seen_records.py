@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from goalline import session
 from goalline.sources import logs
 from goalline.streaming import apps
-from goalline.streaming.seen import Ranges
+from goalline.streaming.seen import Ranges, _pack, _unpack
 from tests.logs_builder import T, bet, bet_log
 
 
@@ -37,3 +38,14 @@ def test_state_of_a_log_without_gaps_is_one_range(spark):
     stored = (spark.read.format("statestore").option("path", f"{work}/ck").option("operatorId", 1)
               .option("stateVarName", "seen-offsets").load().select(F.col("value.ranges").alias("r")).collect())
     assert [bytes(r.r) for r in stored] == [np.array([0, 600]).tobytes()]
+
+
+def test_records_are_sorted_as_packs():
+    rows = pa.table({"topic": ["bet"] * 900, "partition": pa.array([i % 3 for i in range(900)], pa.int32()),
+                     "offset": list(range(900)), "bettor": [f"u{i}" for i in range(900)]})
+    [packs] = _pack(iter(rows.to_batches(max_chunksize=100)))
+    assert packs["partition"].to_pylist() == [0, 1, 2] and packs.nbytes < rows.nbytes
+    new = pa.array([np.array([i % 2 == 0 for i in range(300)]).tobytes()] * 3)  # every other record is a copy
+    left = pa.Table.from_batches(_unpack([pa.RecordBatch.from_arrays([packs["records"], new], ["records", "new"])]))
+    assert sorted(left["offset"].to_pylist()) == [o for o in range(900) if o // 3 % 2 == 0]
+    assert left.schema == rows.schema
