@@ -8,7 +8,7 @@ time), and run in three distributed steps:
 
 1. aggregate each block (map-side combined, so a hot key costs little);
 2. prefix-aggregate the small per-block table per key;
-3. scan rows within their block and add the prefix of earlier blocks.
+3. scan rows within their block, after the prefix of earlier blocks.
 
 The input is written once and read by steps 1 and 3.  Blocks must be monotone
 in the order: a row in an earlier block must come earlier in the order.
@@ -43,19 +43,17 @@ def _scan(src: DataFrame, columns: Sequence[str], keys: Sequence[str], blocks: S
     per_block = src.groupBy(*keys, *blocks).agg(agg("_v").alias("_blk"))
     before = Window.partitionBy(*keys).orderBy(*blocks).rowsBetween(
         Window.unboundedPreceding, -1)
-    per_block = per_block.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys + blocks],
-        agg("_blk").over(before).alias("_base"))
-    within = Window.partitionBy(*keys, *blocks).orderBy(*order).rowsBetween(
+    earlier = per_block.select(*keys, *blocks, agg("_blk").over(before).alias("_v")).where("_v is not null")
+    # What earlier blocks hold comes first in each block as a row of its own, so the
+    # rows are exchanged once and never joined.
+    rows = src.withColumn("_row", F.lit(True)).unionByName(
+        earlier.withColumn("_row", F.lit(False)), allowMissingColumns=True)
+    within = Window.partitionBy(*keys, *blocks).orderBy("_row", *order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
-    local = src.withColumn("_local", agg("_v").over(within))
-    cond = [local[k].eqNullSafe(per_block[f"_k_{k}"]) for k in keys + blocks]
-    joined = local.join(per_block, on=cond, how="inner")
+    result = agg("_v").over(within)
     if how == "sum":
-        result = F.coalesce(F.col("_base"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-    else:
-        result = F.greatest(F.col("_base"), F.col("_local"))
-    return joined.select(*columns, result.alias(out))
+        result = F.coalesce(result, F.lit(0))
+    return rows.withColumn(out, result).where("_row").select(*columns, out)
 
 
 def offset_block_width(df: DataFrame, offset: str = "offset",

@@ -19,7 +19,7 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stake taken and payout credited, in time order, with the bettor's balance after it.
 
     A payout is credited at the payload time of the final score, or at the bet's
-    own time if that is later.  Accounts are summed minute by minute, so a busy
+    own time if that is later.  Accounts are summed day by day, so a busy
     bettor's entries spread over many tasks.
     """
     bets = matches.settle_bets(spark, data_dir, "timestamp", "final_time")
@@ -28,8 +28,8 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = F.array(entry(0, "stake", F.col("timestamp"), -F.col("amount")),
                       F.when(F.col("won"), entry(1, "payout", F.greatest("timestamp", "final_time"), F.col("payout"))))
     lines = bets.select("bettor", "partition", "offset", "match", F.explode(entries).alias("e")).where(
-        "e is not null").select("bettor", "partition", "offset", "match", "e.*").withColumn("minute", F.floor(F.col("time") / 60_000))
-    balanced = ordered.blocked_scan(lines, ["bettor"], ["minute"], ["time", "partition", "offset", "step"],
+        "e is not null").select("bettor", "partition", "offset", "match", "e.*").withColumn("day", F.floor(F.col("time") / 86_400_000))
+    balanced = ordered.blocked_scan(lines, ["bettor"], ["day"], ["time", "partition", "offset", "step"],
                                     F.col("change"), "sum", "balance")
     return balanced.select("bettor", "partition", "offset", "entry", "match", "time", "change", "balance")
 

@@ -20,6 +20,14 @@ def no_small_joins(spark, monkeypatch):
     spark.conf.set(name, before)
 
 
+def test_scans_in_blocks_join_nothing(spark, capsys, no_small_joins):
+    rows = spark.range(60).select((F.col("id") % 2).alias("k"), "id", F.floor(F.col("id") / 7).alias("b"))
+    sums = ordered.blocked_scan(rows, ["k"], ["b"], ["id"], F.col("id"), "sum", "total")
+    sums.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert {r.id: r.total for r in sums.collect()} == {i: sum(range(i % 2, i + 1, 2)) for i in range(60)}
+
+
 def test_distinct_records_take_more_tasks_for_more_splits(spark):
     log = bet_log(spark, [bet("u", "A-B", "H", i) for i in range(50)])
     large = log.union(log).repartition(40)
