@@ -85,3 +85,29 @@ def running_sum(df: DataFrame, keys: Sequence[str], value: Column, out: str,
 def minute_block(ts: str) -> Column:
     """Minute of a timestamp, a block that is monotone in time."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(60_000_000))
+
+
+def time_span(df: DataFrame, ts: str, spans: int, name: str) -> Column:
+    """Number of the span of time that timestamp ``name`` lies in, of about ``spans`` spans of equal length.
+
+    They cover all but the outermost hundredths of ``df``'s times ``ts``, which
+    join the first and last span, so stray times do not empty the others.
+    """
+    edges = df.select(F.unix_micros(ts).alias("_t")).approxQuantile("_t", [0.01, 0.99], 0.001) or [0, 0]
+    return F.width_bucket(F.unix_micros(name).cast("double"), F.lit(float(edges[0])),
+                          F.lit(float(max(edges[1], edges[0] + 1))), F.lit(spans))
+
+
+def numbered(df: DataFrame, key: str, block: str, order: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: the place from 0 of each row among those of its ``key`` in ``order``.
+
+    ``block`` is monotone in the order.  Rows that already lie together by key and
+    block are not exchanged; there should be few blocks.
+    """
+    within = Window.partitionBy(key, block).orderBy(*order)
+    src = landed(df.withColumn("_place", F.row_number().over(within).cast("bigint")), "numbered")
+    before = Window.partitionBy(key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = src.groupBy(key, block).agg(F.count(F.lit(1)).alias("_n")).select(
+        key, block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return src.join(F.broadcast(sizes), [key, block]).select(
+        *df.columns, (F.col("_before") + F.col("_place") - 1).alias(out))

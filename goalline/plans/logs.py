@@ -142,23 +142,24 @@ def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rekey_bets_by_bettor(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The valid bet records rewritten under the bettor as key into ``n``
-    partitions, each bettor's order kept, as a folder split by partition."""
-    c = logs.classify_bets(inputs.bet_log(spark, data_dir)).where(F.col("reason").isNull())
-    recs = c.select("topic", "bettor", "value", "log_time", "partition", "offset") \
-        .dropDuplicates(logs.RECORD_ID)
-    rekeyed = recs.select(
-        F.encode("bettor", "UTF-8").alias("key"), "value",
-        F.pmod(F.hash("bettor"), F.lit(n)).alias("new_partition"), "log_time",
+    partitions, each bettor's order kept, as a folder split by partition.
+
+    Records move once, to the span of log time of their new partition, which
+    brings copies together too.  Offsets then follow from the sizes of the spans.
+    """
+    log = inputs.bet_log(spark, data_dir)
+    tasks = logs.tasks_for(log)
+    c = logs.classify_bets(log).where(F.col("reason").isNull())
+    cell = ["partition", "_span"]
+    recs = c.select(
+        F.encode("bettor", "UTF-8").alias("key"), "value", "topic", "log_time",
+        F.pmod(F.hash("bettor"), F.lit(n)).alias("partition"),
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-        ordered.minute_block("log_time").alias("_minute"))
-    order = ["log_time", "source_partition", "source_offset"]
-    numbered = ordered.blocked_scan(rekeyed, ["new_partition"], ["_minute"], order,
-                                    F.lit(1), "sum", "new_offset", inclusive=False)
-    out = numbered.select("key", "value", F.col("new_partition").alias("partition"),
-                          F.col("new_offset").cast("bigint").alias("offset"),
-                          "source_partition", "source_offset", "log_time")
-    return sinks.write_log_folder(spark, out, "bet-by-bettor",
-                                  session.work_dir(spark, "bet-by-bettor")).select(
+        ordered.time_span(log, "timestamp", -(-4 * tasks // n), "log_time").alias("_span"))
+    moved = recs.repartition(tasks, *cell).dropDuplicates([*cell, "topic", "source_partition", "source_offset"])
+    out = ordered.numbered(moved, "partition", "_span", ["log_time", "source_partition", "source_offset"], "offset")
+    return sinks.write_log_folder(spark, out.drop("topic", "_span"), "bet-by-bettor",
+                                  session.work_dir(spark, "bet-by-bettor"), in_place=True).select(
         "key", "value", "partition", "offset", "source_partition", "source_offset")
 
 

@@ -41,13 +41,14 @@ def write_table(spark: SparkSession, df: DataFrame, path: str,
 
 
 def write_log_folder(spark: SparkSession, records: DataFrame, topic: str,
-                     path: str) -> DataFrame:
+                     path: str, in_place: bool = False) -> DataFrame:
     """Write records as a keyed log folder split by partition.
 
     ``records`` has key, value, partition, offset, and optionally timestamp
     (or log_time) and other columns kept beside the envelope.  Ranges of
     offsets are written by tasks of their own, so a large partition has several
-    files, each sorted by offset.
+    files, each sorted by offset.  With ``in_place``, records that lie in such
+    ranges already are written where they are.
     """
     ts = "timestamp" if "timestamp" in records.columns else "log_time"
     extra = [c for c in records.columns
@@ -55,7 +56,8 @@ def write_log_folder(spark: SparkSession, records: DataFrame, topic: str,
     out = records.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
                          F.col(ts).cast("timestamp").alias("timestamp"), *extra)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (out.repartitionByRange(tasks, "partition", "offset").sortWithinPartitions("partition", "offset")
+    ranged = out if in_place else out.repartitionByRange(tasks, "partition", "offset")
+    (ranged.sortWithinPartitions("partition", "offset")
      .write.mode("overwrite").partitionBy("partition").parquet(path))
     return spark.read.parquet(path)
 

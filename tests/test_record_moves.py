@@ -20,6 +20,24 @@ def no_small_joins(spark, monkeypatch):
     spark.conf.set(name, before)
 
 
+def test_rekeyed_records_are_numbered_where_they_are(spark, monkeypatch, capsys, no_small_joins):
+    folder = session.work_dir(spark, "rekey")
+    log = bet_log(spark, [bet(f"u{i % 5}", "A-B", "H", i, 2.0, T + i) for i in range(90)])
+    log.union(log.where("offset < 40")).write.parquet(f"{folder}/bet_log.parquet")  # made-up copies
+    write = sinks.write_log_folder
+
+    def explained(spark, records, *args, **kw):
+        records.explain()
+        return write(spark, records, *args, **kw)
+
+    monkeypatch.setattr(sinks, "write_log_folder", explained)
+    found = jobs.rekey_bets_by_bettor(spark, folder, 3).orderBy("source_offset").collect()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert [r.source_offset for r in found] == list(range(90))
+    for p in range(3):
+        assert [r.offset for r in found if r.partition == p] == list(range(sum(r.partition == p for r in found)))
+
+
 def test_scans_in_blocks_join_nothing(spark, capsys, no_small_joins):
     rows = spark.range(60).select((F.col("id") % 2).alias("k"), "id", F.floor(F.col("id") / 7).alias("b"))
     sums = ordered.blocked_scan(rows, ["k"], ["b"], ["id"], F.col("id"), "sum", "total")
