@@ -21,7 +21,10 @@ def stored(spark):
 
 
 @pytest.mark.parametrize("job", [
-    "payout_score_feed", "tables_app", "gain_callback_sink", "possible_frauds_app", "totalling_app", "totalling_state_snapshot", "windows_app", "team_amounts_app", "live_match_board", "bettor_amounts_changelog", "read_back_totals",
+    "payout_score_feed", "tables_app", "gain_callback_sink", "possible_frauds_app", "totalling_app",
+    "totalling_state_snapshot", "windows_app", "team_amounts_app", "live_match_board", "bettor_amounts_changelog",
+    "read_back_totals", "gain_app", "bettor_amounts_app", "keyed_state_transform", "betting_service",
+    "bettor_side_switches",
 ])
 def test_a_larger_log_gets_more_state_partitions(spark, stored, monkeypatch, job):
     numbers = []
