@@ -51,3 +51,9 @@ def test_distinct_records_take_more_tasks_for_more_splits(spark):
     large = log.union(log).repartition(40)
     found = logs.distinct_records(large)
     assert found.rdd.getNumPartitions() == 80 and found.count() == 50
+
+
+def test_inspected_records_take_more_tasks_for_more_splits(spark):
+    log = bet_log(spark, [bet("u", "A-B", "H", i) for i in range(50)])
+    seen = logs.inspect_records(log.union(log).repartition(40))
+    assert seen.rdd.getNumPartitions() == 80 and seen.count() == 50
