@@ -5,8 +5,9 @@
 Bets and scores are read as streams.  ``bettor-amounts`` and ``team-amounts`` get
 each changed total as 8 bytes, ``possible-frauds`` an alert for each suspicious
 bet.  Source and target are folders of files or brokers, as their formats say
-(any that Spark can stream from and write to).  A query that fails is started
-again from its checkpoint; if it keeps failing, the program stops the other and
+(any that Spark can stream from and write to).  Bets are decoded once, by a query
+that keeps them beside the checkpoints for the others.  A query that fails is started
+again from its checkpoint; if it keeps failing, the program stops the others and
 ends with an error.  SIGTERM and SIGINT stop it after the batches in progress are cut
 off; a later start with the same checkpoint continues there.
 """
@@ -95,11 +96,25 @@ class Service:
     def _start(self, spark: SparkSession, rows: DataFrame, name: str, mode: str, topics: Callable) -> object:
         writer = (rows.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/{name}")
                   .foreachBatch(self.target.writer(topics)))
-        return apps.start(spark, writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True))
+        return self._triggered(spark, writer)
+
+    def _triggered(self, spark: SparkSession, writer: object, path: str | None = None) -> object:
+        return apps.start(spark, writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True), path)
+
+    @property
+    def decoded(self) -> str:
+        """Folder of the decoded bets."""
+        return f"{self.checkpoint}/decoded-bets"
+
+    def decoding(self, spark: SparkSession) -> object:
+        """The valid bets, each record once, for the other queries."""
+        writer = (apps.stream_bets(self.bets.stream(spark)).select(*schemas.BET_COLUMNS).writeStream.queryName("bets")
+                  .format("parquet").option("checkpointLocation", f"{self.checkpoint}/bets"))
+        return self._triggered(spark, writer, self.decoded)
 
     def totals(self, spark: SparkSession) -> object:
         """Both total topics from one pass over the bets: each bet counts for its bettor and for the team it backs."""
-        bets = apps.stream_bets(self.bets.stream(spark))
+        bets = apps.stream_bets(apps.decoded_bets(spark, self.decoded))
         owners = F.array(F.struct(F.lit(BETTORS).alias("topic"), F.col("bettor").alias("name")),
                          F.struct(F.lit(TEAMS).alias("topic"), backed_team().alias("name")))
         sums = (bets.select(F.explode(owners).alias("o"), "amount").where("o.name is not null")
@@ -108,16 +123,26 @@ class Service:
             t: sinks.total_records(batch.where(F.col("topic") == t), "name") for t in (BETTORS, TEAMS)})
 
     def frauds(self, spark: SparkSession) -> object:
-        alerts = sinks.fraud_records(apps.fraud_stream(self.bets.stream(spark), self.scores.stream(spark), lateness=self.lateness))
+        alerts = sinks.fraud_records(apps.fraud_stream(
+            apps.decoded_bets(spark, self.decoded), self.scores.stream(spark), lateness=self.lateness))
         return self._start(spark, alerts, "frauds", "append", lambda batch: {FRAUDS: batch})
 
     def run(self, spark: SparkSession) -> None:
-        """Keep both queries running until they end, :meth:`stop` is called, or one fails too often."""
-        starts = {"totals": self.totals, "frauds": self.frauds}
-        running = {name: start(spark) for name, start in starts.items()}
-        since = dict.fromkeys(running, time.monotonic())
-        failures = dict.fromkeys(running, 0)
+        """Keep the queries running until they end, :meth:`stop` is called, or one fails too often.
+
+        If they end by themselves, the topics follow when all bets are decoded.
+        """
+        decoding, topics = {"bets": self.decoding}, {"totals": self.totals, "frauds": self.frauds}
+        for starts in [decoding | topics] if self.every else [decoding, topics]:
+            self._keep(spark, starts)
+
+    def _keep(self, spark: SparkSession, starts: dict[str, Callable]) -> None:
+        if self.stopping.is_set():
+            return
+        running, since, failures = {}, {}, dict.fromkeys(starts, 0)
         try:
+            for name, start in starts.items():
+                running[name], since[name] = start(spark), time.monotonic()
             while running and not self.stopping.wait(0.2):
                 for name, query in list(running.items()):
                     if query.isActive:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from goalline import session
 from goalline.plans import apps as jobs
+from goalline.sources import logs as sources
 from goalline.streaming.service import Endpoint, Service, read_topics
 from tests.helpers import duck_rows, rows
 
@@ -65,3 +66,17 @@ def test_failing_query_is_started_again_and_then_ends_the_service(spark, data_ro
     with pytest.raises(PySparkException, match="made-up failure"):
         service.run(spark)
     assert len(starts) == 2 and not spark.streams.active
+
+
+def test_bets_are_decoded_once_for_all_topics(spark, data_root, monkeypatch):
+    decode, decoded = sources.classify_bets, []
+
+    def counted(log):
+        decoded.append(log)
+        return decode(log)
+
+    monkeypatch.setattr(sources, "classify_bets", counted)
+    data = os.path.join(data_root, "sf0.001")
+    got = jobs.betting_service(spark, data)
+    assert len(decoded) == 1
+    assert rows(got) == duck_rows(data, jobs.BETTING_SERVICE_SQL, got.columns)
