@@ -14,6 +14,10 @@ from goalline.sources import landing, logs, sinks
 COMMIT_COLUMNS = ["group_id", "topic", "partition", "committed_offset", "commit_time"]
 
 
+def _stored(spark: SparkSession, data_dir: str) -> int:
+    return logs.stored_bytes(spark, logs.table_path(data_dir, "bet_log"))
+
+
 def read_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct valid record of the bet log as a typed bet."""
     return inputs.bets(spark, data_dir)
@@ -53,19 +57,19 @@ def validate_bets_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspect_bet_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record as text with partition and value size."""
-    return logs.inspect_records(inputs.bet_log(spark, data_dir))
+    return logs.inspect_records(inputs.bet_log(spark, data_dir), _stored(spark, data_dir))
 
 
 def dedupe_bet_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bet log without dump copies, written as a table and read back."""
-    deduped = logs.distinct_records(inputs.bet_log(spark, data_dir))
+    deduped = logs.distinct_records(inputs.bet_log(spark, data_dir), _stored(spark, data_dir))
     return sinks.write_table(spark, deduped, session.work_dir(spark, "bet-log-deduped"))
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per record key of the bet log; copies count once."""
     records = logs.distinct_records(inputs.bet_log(spark, data_dir).select(
-        "key", "topic", "partition", "offset"))
+        "key", "topic", "partition", "offset"), _stored(spark, data_dir))
     return betting.count_by_key(records)
 
 
@@ -148,7 +152,7 @@ def rekey_bets_by_bettor(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     brings copies together too.  Offsets then follow from the sizes of the spans.
     """
     log = inputs.bet_log(spark, data_dir)
-    tasks = logs.tasks_for(log)
+    tasks = logs.tasks_for(log, _stored(spark, data_dir))
     c = logs.classify_bets(log).where(F.col("reason").isNull())
     cell = ["partition", "_span"]
     recs = c.select(

@@ -57,3 +57,15 @@ def test_inspected_records_take_more_tasks_for_more_splits(spark):
     log = bet_log(spark, [bet("u", "A-B", "H", i) for i in range(50)])
     seen = logs.inspect_records(log.union(log).repartition(40))
     assert seen.rdd.getNumPartitions() == 80 and seen.count() == 50
+
+
+def test_inspected_records_take_more_tasks_for_larger_files(spark, monkeypatch):
+    folder = session.work_dir(spark, "inspect")
+    bet_log(spark, [bet(f"u{i}", "A-B", "H", i) for i in range(300)]).coalesce(1).write.parquet(f"{folder}/bet_log.parquet")
+    tasks = []
+    for size in (1 << 30, 200, 100):
+        monkeypatch.setattr(logs, "TASK_BYTES", size)
+        seen = jobs.inspect_bet_log(spark, folder)
+        tasks.append(seen.rdd.getNumPartitions())
+        assert seen.count() == 300
+    assert tasks[0] < tasks[1] < tasks[2]
